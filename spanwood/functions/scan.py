@@ -2,10 +2,10 @@
 
 A window partitioned by a group key sends the whole group to one task, which
 fails when one graph or library holds a large share of the rows. These
-helpers instead range-partition by (group, order), so a hot group spans
-many tasks, compute the scan inside each (group, partition) segment, and
-carry each segment's total into later segments through a small table of
-per-segment aggregates (one row per segment).
+helpers instead cut every group into segments by ranges of the first order
+column, so a hot group spans many tasks, compute the scan inside each
+(group, segment), and carry each segment's total into later segments
+through a small table of per-segment aggregates (one row per segment).
 """
 
 from __future__ import annotations
@@ -29,9 +29,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def _segments(df: DataFrame, group: list[str], order: list[Column | str],
               partitions: int | None) -> DataFrame:
+    """Adds ``_seg``: the bucket of the first order column among ``n`` ranges.
+
+    Bucket bounds are approximate quantiles of that column (``n`` numbers on
+    the driver), so the assignment is a pure function of the row and a group
+    holding many rows spreads over many segments.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
-    return df.repartitionByRange(n, *cols).withColumn("_seg", F.spark_partition_id())
+    first = order[0]
+    if not isinstance(first, str):
+        raise TypeError("the first order column must be given by name")
+    dtype = df.schema[first].dataType.simpleString()
+    key = F.unix_micros(first) if dtype.startswith("timestamp") else F.col(first)
+    keyed = df.withColumn("_segkey", key.cast("double"))
+    bounds = [] if n <= 1 else keyed.approxQuantile("_segkey", [i / n for i in range(1, n)], 0.001)
+    arr = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<double>")
+    seg = F.size(F.filter(arr, lambda b: b <= F.col("_segkey")))
+    return keyed.withColumn("_seg", seg).drop("_segkey")
 
 
 def running_aggregate(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
