@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,3 +30,7 @@ def fixed_decimals(value, digits: int) -> Column:
     """Fixed-point text with ``digits`` decimals, half-up, no grouping."""
     v = F.col(value) if isinstance(value, str) else value
     return F.format_string(f"%.{digits}f", v)
+
+
+# Ship this module's code with the UDF so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,9 +9,11 @@ bisection, all on NumPy arrays of degrees of freedom.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,3 +108,7 @@ def t_critical_975(dof) -> Column:
     """t(0.975, dof): the two-sided 95% critical value; NULL when dof < 1."""
     c = F.col(dof) if isinstance(dof, str) else dof
     return F.when(c >= 1, _t975(c.cast("double")))
+
+
+# Ship this module's code with the UDF so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,7 +40,7 @@ from spanwood.operators.edges import forest_edges
 from spanwood.session import scratch_dir
 
 MAX_ROUNDS = 64
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -123,19 +123,24 @@ def _jump(table: DataFrame, keys: list[str], n: int, limit: int) -> DataFrame:
             .withColumns({"_prev": F.col("p"), "p": F.col("_pp")}).drop("_pp"))
 
 
-JUMPS_PER_JOB = 3
+JUMPS_PER_JOB = 2
 
 
 def _resolve(table: DataFrame, keys: list[str], n: int, mat: Materializer,
-             tag: str, limit: int) -> DataFrame:
+             tag: str, limit: int) -> tuple[DataFrame, DataFrame]:
     """Pointer jumping until every ``p`` is a root; ``table`` holds (keys, c, p, ...).
 
-    Each saved step applies three jumps (depth x8) and counts the rows whose
-    pointer still moved in the last jump; zero means all pointers are roots,
-    so most rounds resolve in one job. Depth is logarithmic in tree height.
+    The pick table is written first (it also yields the round's forest
+    edges). Each step applies two jumps to the previous step's written
+    table, counts the rows whose pointer moved in the last jump (zero means
+    all pointers are roots) and is written in turn. Writing every step cuts
+    the plan: a self-join of an unwritten step would carry, and re-analyse,
+    the whole jump history. Each step covers four times the depth of the
+    previous one. Returns (written pick table, written root table).
     """
+    current, _ = mat.save(table, f"{tag}-picks", count=False)
+    picks = current
     step = 0
-    current = table
     while True:
         step += 1
         nxt = current
@@ -146,7 +151,7 @@ def _resolve(table: DataFrame, keys: list[str], n: int, mat: Materializer,
                .drop("_prev"))
         current, _ = mat.save(nxt, f"{tag}-{step}", count=False, reuse=False)
         if not (obs.get["moved"] or 0):
-            return current
+            return picks, current
         if step > MAX_ROUNDS:
             raise RoundLimitExceeded(f"pointer jumping did not converge in {tag}")
 
@@ -162,29 +167,31 @@ def _relabel(live: DataFrame, roots: DataFrame, keys: list[str], n: int,
         .drop("_ra", "_rb")
 
 
-def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
-                            state_dir: str | None = None,
-                            broadcast_rows: int = BROADCAST_ROWS,
-                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """The unique minimum spanning forest under the order (weight, src, dst).
+def rank_edges(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``k``: a long that orders each graph's edges by (weight, src, dst).
 
-    ``edges`` holds one row per unordered pair: keys, ``src`` < ``dst`` and a
-    non-null ``weight`` (see :func:`spanwood.operators.edges.forest_edges`).
-    Returns (keys, src, dst, weight, round) where ``round`` is the 1-based
-    contraction round in which the edge was picked. A graph without edges
-    has no rows. Raises :class:`RoundLimitExceeded` rather than returning a
-    partial forest.
+    One global sort (range-partitioned, so no single task sees a whole
+    graph), then a monotonically increasing id, which follows the sorted
+    order across partitions. Every later arg-min is a hash aggregate on
+    this long instead of a sort-based aggregate on a struct.
+    """
+    return (edges.orderBy("weight", "src", "dst", *keys)
+            .withColumn("k", F.monotonically_increasing_id()))
 
-    Per round, one job aggregates the picks, detects mutual pairs and jumps
-    pointers (written with the pick details, so the round's forest edges are
-    a filter of it), and one job relabels and collapses the live edges.
+
+def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
+                 broadcast_rows: int, max_rounds: int) -> DataFrame:
+    """Forest rounds over edges keyed by one long group id.
+
+    Edges are ranked once; the live table then carries only (keys, a, b, k).
+    Per round, one job aggregates the picks and detects mutual pairs
+    (written, so the round's forest edges are a filter of it), pointer
+    jumping resolves roots, and one job relabels and collapses the live
+    edges. The picked ranks are joined back to the edges at the end.
     """
-    spark = edges.sparkSession
-    keys = list(keys)
-    mat = Materializer(spark, state_dir)
-    live0 = edges.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"),
-                         F.col("weight").alias("w"), F.col("src").alias("s"),
-                         F.col("dst").alias("d"))
+    ranked, _ = mat.save(rank_edges(edges.select(*keys, "src", "dst", "weight"), keys), "ranked",
+                         count=False)
+    live0 = ranked.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "k")
     live, n_live = mat.save(live0, "live-0")
     rounds: list[DataFrame] = []
     r = 0
@@ -201,30 +208,21 @@ def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
         if r > max_rounds:
             raise RoundLimitExceeded(f"spanning forest needs more than {max_rounds} rounds")
         bound = 2 * n_live  # components with a live edge: a proven size bound
-        best = F.min(F.struct("w", "s", "d", "o")).alias("m")
-        picks = (_both_directions(live, keys, ["w", "s", "d"])
-                 .groupBy(*keys, "c").agg(best)
-                 .select(*keys, "c", "m.o", "m.w", "m.s", "m.d"))
-        resolved = _resolve(_parents(picks, keys, bound, broadcast_rows), keys, bound,
+        picks = (_both_directions(live, keys, ["k"])
+                 .groupBy(*keys, "c").agg(F.min("k").alias("k"), F.min_by("o", "k").alias("o")))
+        saved_picks, resolved = _resolve(_parents(picks, keys, bound, broadcast_rows), keys, bound,
                             mat, f"roots-{r}", broadcast_rows)
-        chosen = (resolved.where("chosen")
-                  .select(*keys, F.col("s").alias("src"), F.col("d").alias("dst"),
-                          F.col("w").alias("weight"), F.lit(r).cast("int").alias("round")))
+        chosen = saved_picks.where("chosen").select(*keys, "k", F.lit(r).cast("int").alias("round"))
         if mat.resumable:
             chosen, _ = mat.save(chosen, f"forest-{r}", count=False)
         rounds.append(chosen)
-        collapse = F.min(F.struct("w", "s", "d")).alias("m")
         nxt = (_relabel(live, resolved.select(*keys, "c", "p"), keys, bound, broadcast_rows)
-               .groupBy(*keys, "a", "b").agg(collapse)
-               .select(*keys, "a", "b", "m.w", "m.s", "m.d"))
+               .groupBy(*keys, "a", "b").agg(F.min("k").alias("k")))
         live, n_live = mat.save(nxt, f"live-{r}")
-    if not rounds:
-        return edges.select(*keys, "src", "dst", "weight",
-                            F.lit(0).cast("int").alias("round")).limit(0)
-    out = rounds[0]
+    picked = rounds[0] if rounds else ranked.select(*keys, "k", F.lit(0).cast("int").alias("round")).limit(0)
     for part in rounds[1:]:
-        out = out.unionByName(part)
-    return out
+        picked = picked.unionByName(part)
+    return ranked.join(picked, [*keys, "k"], "inner").select(*keys, "src", "dst", "weight", "round")
 
 
 def msf_of_entries(entries: DataFrame, keys: Sequence[str] = ("graph",),
@@ -234,11 +232,8 @@ def msf_of_entries(entries: DataFrame, keys: Sequence[str] = ("graph",),
     return minimum_spanning_forest(forest_edges(entries, keys), keys, state_dir)
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         keys: Sequence[str] = ("graph",),
-                         state_dir: str | None = None,
-                         broadcast_rows: int = BROADCAST_ROWS,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[str],
+                     mat: Materializer, broadcast_rows: int, max_rounds: int) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
     ``edges`` has (keys, src, dst); direction and repeats do not matter and
@@ -246,9 +241,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     vertices; by default the vertex set is the edge endpoints. Returns
     (keys, vertex, component).
     """
-    spark = edges.sparkSession
-    keys = list(keys)
-    mat = Materializer(spark, state_dir)
     pairs = (edges.where(F.col("src") != F.col("dst"))
              .select(*keys, F.least("src", "dst").alias("a"),
                      F.greatest("src", "dst").alias("b"))
@@ -263,8 +255,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         bound = 2 * n_live
         picks = (_both_directions(live, keys, [])
                  .groupBy(*keys, "c").agg(F.min("o").alias("o")))
-        roots = _resolve(_parents(picks, keys, bound, broadcast_rows).select(*keys, "c", "p"),
-                         keys, bound, mat, f"cc-roots-{r}", broadcast_rows)
+        _, resolved = _resolve(_parents(picks, keys, bound, broadcast_rows).select(*keys, "c", "p"),
+                               keys, bound, mat, f"cc-roots-{r}", broadcast_rows)
+        roots = resolved.select(*keys, "c", "p")
         maps.append(roots)
         nxt = _relabel(live, roots, keys, bound, broadcast_rows).distinct()
         live, n_live = mat.save(nxt, f"cc-live-{r}")
@@ -289,6 +282,64 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     return labels.unionByName(alone)
 
 
+GROUP_ID = "_gid"
+
+
+def _group_ids(frames: list[DataFrame], keys: list[str], mat: Materializer) -> DataFrame:
+    """A dense long id per distinct key tuple, written once per run, so the
+    loop joins and aggregates on (long, long) instead of on the key columns."""
+    distinct = frames[0].select(*keys)
+    for f in frames[1:]:
+        distinct = distinct.unionByName(f.select(*keys))
+    ids = distinct.distinct().withColumn(GROUP_ID, F.monotonically_increasing_id())
+    saved, _ = mat.save(ids, "group-ids", count=False)
+    return saved
+
+
+def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
+                            state_dir: str | None = None,
+                            broadcast_rows: int = BROADCAST_ROWS,
+                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The unique minimum spanning forest under the order (weight, src, dst).
+
+    ``edges`` holds one row per unordered pair: keys, ``src`` < ``dst`` and a
+    non-null ``weight`` (see :func:`spanwood.operators.edges.forest_edges`).
+    Returns (keys, src, dst, weight, round) where ``round`` is the 1-based
+    contraction round in which the edge was picked. A graph without edges
+    has no rows. Raises :class:`RoundLimitExceeded` rather than returning a
+    partial forest. With ``state_dir`` a stopped run resumes from its last
+    completed round.
+    """
+    keys = list(keys)
+    mat = Materializer(edges.sparkSession, state_dir)
+    ids = _group_ids([edges], keys, mat)
+    inner = edges.join(ids, keys, "inner").drop(*keys)
+    out = _forest_core(inner, [GROUP_ID], mat, broadcast_rows, max_rounds)
+    return out.join(ids, GROUP_ID, "inner").select(*keys, "src", "dst", "weight", "round")
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
+                         keys: Sequence[str] = ("graph",),
+                         state_dir: str | None = None,
+                         broadcast_rows: int = BROADCAST_ROWS,
+                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Weakly connected components labelled by their smallest vertex id.
+
+    ``edges`` has (keys, src, dst); direction and repeats do not matter and
+    loops connect nothing. ``vertices`` (keys, vertex) adds isolated
+    vertices; by default the vertex set is the edge endpoints. Returns
+    (keys, vertex, component).
+    """
+    keys = list(keys)
+    mat = Materializer(edges.sparkSession, state_dir)
+    ids = _group_ids([edges] if vertices is None else [edges, vertices], keys, mat)
+    inner_edges = edges.join(ids, keys, "inner").select(GROUP_ID, "src", "dst")
+    inner_vertices = (None if vertices is None
+                      else vertices.join(ids, keys, "inner").select(GROUP_ID, "vertex"))
+    out = _components_core(inner_edges, inner_vertices, [GROUP_ID], mat, broadcast_rows, max_rounds)
+    return out.join(ids, GROUP_ID, "inner").select(*keys, "vertex", "component")
+
+
 def component_sizes(labels: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
     """Per graph: number of components and the size of the largest."""
     keys = list(keys)

@@ -10,6 +10,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, float) and v == 0.0:
+        return 0.0  # -0.0 and 0.0 are the same value; Spark's grouping folds them
     return v
 
 
