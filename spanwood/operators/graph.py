@@ -76,3 +76,58 @@ def forest_rounds(forest: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFr
     per_round = forest.groupBy(*keys, "round").agg(F.count(F.lit(1)).alias("edges_added"))
     w = Window.partitionBy(*keys).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
     return per_round.withColumn("edges_total", F.sum("edges_added").over(w))
+
+
+def size_bucket(size: str = "size"):
+    """Power-of-two bucket k of a positive count: 2^k <= size < 2^(k+1).
+
+    ``log2`` is a float, so the exponent is corrected by one step where
+    rounding lands it next to an exact power of two.
+    """
+    k0 = F.floor(F.log2(F.col(size))).cast("int")
+    return (F.when(power_of_two(k0 + 1) <= F.col(size), k0 + 1)
+            .when(power_of_two(k0) > F.col(size), k0 - 1)
+            .otherwise(k0))
+
+
+def power_of_two(k):
+    """2^k as a long (exact: a double holds every power of two)."""
+    return F.pow(F.lit(2.0), k).cast("long")
+
+
+def component_size_histogram(labels: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
+    """Components per power-of-two size bucket, per graph.
+
+    ``labels`` is one row per (vertex, component). Sizes are a grouped
+    count (map-side combined, so a giant component is one partial row per
+    task) and buckets a second small aggregate over the sizes.
+    """
+    keys = list(keys)
+    sizes = labels.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("size"))
+    bucketed = sizes.withColumn("bucket", size_bucket("size"))
+    return (bucketed.groupBy(*keys, "bucket")
+            .agg(F.count(F.lit(1)).alias("components"), F.sum("size").alias("vertices"),
+                 F.max("size").alias("largest"))
+            .select(*keys, power_of_two(F.col("bucket")).alias("size_from"),
+                    (power_of_two(F.col("bucket") + 1) - 1).alias("size_to"),
+                    F.col("components").cast("bigint"), F.col("vertices").cast("bigint"),
+                    F.col("largest").cast("bigint")))
+
+
+def round_shrink_profile(forest: DataFrame, vertices: DataFrame,
+                         keys: Sequence[str] = ("graph",)) -> DataFrame:
+    """Components before and after each forest round, per graph.
+
+    Every forest edge joins two components, so after a round the graph has
+    ``vertices - edges so far`` components. ``vertices`` holds one row per
+    graph with its vertex count (the endpoints the forest ran on).
+    """
+    keys = list(keys)
+    rounds = forest_rounds(forest, keys)
+    out = rounds.join(vertices, keys, "inner")
+    before = F.col("vertices") - F.col("edges_total") + F.col("edges_added")
+    after = F.col("vertices") - F.col("edges_total")
+    return out.select(*keys, F.col("round").cast("int"), before.cast("bigint").alias("components_before"),
+                      F.col("edges_added").cast("bigint").alias("merges"),
+                      after.cast("bigint").alias("components_after"),
+                      (after / before).alias("shrink"))

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwood.functions.scan import exact_quantiles, join_on, running_aggregate
+from spanwood.functions.scan import exact_quantiles, join_on, ordered_rank, running_aggregate
 from spanwood.functions.stats import t_critical_975
 
 UNKNOWN_FAMILY = "Unknown"
@@ -131,3 +131,36 @@ def predict(model: DataFrame, rows: DataFrame, keys: Sequence[str], x: str,
     keys = list(keys)
     return join_on(rows, model.select(*keys, "intercept", "slope"), keys, "left") \
         .withColumn(out, F.col("intercept") + F.col("slope") * F.col(x)).drop("intercept", "slope")
+
+
+def regression_alerts(runs: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      window: int = 15, widths: float = 3.0) -> DataFrame:
+    """Runs slower than the mean of their group's previous ``window`` runs
+    by more than ``widths`` Student-t 95% half-widths of those runs.
+
+    Each run is ranked within its group by ``order`` (a segmented scan, so a
+    hot group spans many tasks), then cut into blocks of ``window`` ranks.
+    The previous ``window`` runs of a run lie in its own block and the one
+    before, so every run meets at most ``2 * window`` candidates through an
+    equi-join on (group, block): bounded fan-out, no pairs of whole groups.
+    A run needs at least two previous runs for a half-width.
+    """
+    keys = list(keys)
+    ranked = ordered_rank(runs, keys, list(order), "pos")
+    cur = ranked.withColumn("_blk", F.floor(F.col("pos") / window).cast("long"))
+    prev = ranked.select(*keys, F.col("pos").alias("_ppos"), F.col("time_ms").alias("_pt"),
+                         F.explode(F.array(F.floor(F.col("pos") / window).cast("long"),
+                                           F.floor(F.col("pos") / window).cast("long") + 1))
+                         .alias("_blk"))
+    pairs = join_on(cur, prev, [*keys, "_blk"]).where(
+        (F.col("_ppos") < F.col("pos")) & (F.col("_ppos") >= F.col("pos") - window))
+    stats = pairs.groupBy(*keys, "pos", "run_id", *[c for c in order if c != "run_id"], "time_ms").agg(
+        F.count(F.lit(1)).alias("prev_runs"), F.avg("_pt").alias("prev_mean_ms"),
+        F.stddev_samp("_pt").alias("_psd"))
+    slower = stats.where((F.col("prev_runs") >= 2) & (F.col("time_ms") > F.col("prev_mean_ms")))
+    half = t_critical_975(F.col("prev_runs") - 1) * F.col("_psd") / F.sqrt(F.col("prev_runs"))
+    scored = slower.withColumn("prev_half_ms", half)
+    return (scored.where(F.col("time_ms") > F.col("prev_mean_ms") + widths * F.col("prev_half_ms"))
+            .withColumn("excess_ms", F.col("time_ms") - F.col("prev_mean_ms"))
+            .withColumn("prev_runs", F.col("prev_runs").cast("int"))
+            .drop("_psd", "pos"))

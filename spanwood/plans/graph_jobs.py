@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.operators import checks, edges as E, graph as G
+from spanwood.operators.runs import tag_family
 from spanwood.operators.forest import (
     component_sizes,
     connected_components,
     minimum_spanning_forest,
 )
-from spanwood.sources.tables import graph_entries, graph_meta, normalized_runs
+from spanwood.sources.tables import graph_entries, graph_families, graph_meta, normalized_runs
 
 K = ["graph"]
 
@@ -141,6 +142,33 @@ def forest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         "graph", "round", "edges_added", "edges_total")
 
 
+def forest_weight_per_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest weight, edges and mean rounds summed over each graph family.
+
+    Graphs outside the family catalogue form the ``Unknown`` family; the
+    per-graph summary is one row per graph, so the family roll-up is small.
+    """
+    entries = graph_entries(spark, data_dir)
+    summary = checks.forest_summary(forest_of(entries), entries.select("graph").distinct())
+    tagged = tag_family(summary, graph_families(spark, data_dir))
+    return tagged.groupBy("family").agg(
+        F.count(F.lit(1)).alias("graphs"), F.sum("mst_weight").alias("forest_weight"),
+        F.sum("mst_edges").cast("bigint").alias("forest_edges"),
+        F.avg("iterations").alias("mean_rounds"))
+
+
+def round_shrink_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per graph and forest round: components before, merges, components after.
+
+    Vertices are the endpoints of the simple graph the forest runs on, so
+    the last round ends at the graph's number of trees.
+    """
+    simple = E.forest_edges(graph_entries(spark, data_dir))
+    forest = minimum_spanning_forest(simple, K)
+    vertices = E.endpoints(simple).groupBy("graph").agg(F.count(F.lit(1)).alias("vertices"))
+    return G.round_shrink_profile(forest, vertices)
+
+
 def covered_vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vertices touched by each graph's forest."""
     entries = graph_entries(spark, data_dir)
@@ -170,6 +198,12 @@ def write_components_table(spark: SparkSession, data_dir: str, out_path: str,
     return spark.read.parquet(out_path)
 
 
+def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per graph, components and vertices in each power-of-two size bucket."""
+    entries = graph_entries(spark, data_dir).select("graph", "src", "dst")
+    return G.component_size_histogram(connected_components(entries))
+
+
 def component_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and weak components per graph, isolated declared ids included.
 

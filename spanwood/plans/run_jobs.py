@@ -39,6 +39,17 @@ def timing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.timing_stats(_timed(spark, data_dir), [*GROUP, "cores"])
 
 
+def runs_regression_alerts(spark: SparkSession, data_dir: str, window: int = 15,
+                           widths: float = 3.0) -> DataFrame:
+    """Timed runs slower than the mean of their library, backend and graph's
+    previous ``window`` timed runs (by start time) by more than ``widths``
+    95% half-widths of those runs."""
+    alerts = R.regression_alerts(_timed(spark, data_dir), GROUP, ["started_at", "run_id"],
+                                 window, widths)
+    return alerts.select("run_id", *GROUP, "started_at", "time_ms", "prev_runs", "prev_mean_ms",
+                         "prev_half_ms", "excess_ms")
+
+
 def last_run_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest totals reported by the latest run of each group."""
     return R.last_result(normalized_runs(spark, data_dir), GROUP, ["started_at", "run_id"],
