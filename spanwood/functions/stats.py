@@ -42,7 +42,11 @@ def _betacf(a, b, x, iters: int = 300):
         c = 1.0 + aa / c
         c = np.where(np.abs(c) < tiny, tiny, c)
         d = 1.0 / d
-        h = h * d * c
+        step = d * c
+        h = h * step
+        # Stop once every fraction has converged to double precision.
+        if np.all(np.abs(step - 1.0) < 1e-15):
+            break
     return h
 
 
@@ -90,6 +94,10 @@ def t_quantile(p: float, df) -> np.ndarray:
     return 0.5 * (lo + hi)
 
 
+# Critical values already solved in this worker, by degrees of freedom.
+_T975_SOLVED: dict[float, float] = {}
+
+
 @F.pandas_udf(T.DoubleType())
 def _t975(dof: pd.Series) -> pd.Series:
     vals = dof.to_numpy(dtype=float, na_value=np.nan)
@@ -98,7 +106,12 @@ def _t975(dof: pd.Series) -> pd.Series:
     small = ok & (vals <= 200)
     large = ok & (vals > 200)
     if small.any():
-        out[small] = t_quantile(0.975, vals[small])
+        # Degrees of freedom repeat across rows: solve each distinct value once.
+        uniq, inverse = np.unique(vals[small], return_inverse=True)
+        missing = [u for u in uniq.tolist() if u not in _T975_SOLVED]
+        if missing:
+            _T975_SOLVED.update(zip(missing, t_quantile(0.975, missing).tolist()))
+        out[small] = np.array([_T975_SOLVED[u] for u in uniq.tolist()])[inverse]
     if large.any():
         out[large] = _t975_asymptotic(vals[large])
     return pd.Series(out).where(ok, None)

@@ -1,4 +1,5 @@
 import datetime as dt
+import functools
 import math
 import random
 import statistics
@@ -70,6 +71,11 @@ def test_round_shrink_profile_counts(spark):
         assert r.components_after <= r.components_before / 2 + 3
 
 
+@functools.lru_cache(maxsize=None)
+def _t975(dof):
+    return float(t_quantile(0.975, dof))
+
+
 def _brute_alerts(runs, window, widths):
     groups = {}
     for r in runs:
@@ -82,7 +88,7 @@ def _brute_alerts(runs, window, widths):
             if len(prev) < 2:
                 continue
             mean = statistics.fmean(prev)
-            half = float(t_quantile(0.975, len(prev) - 1)) * statistics.stdev(prev) / math.sqrt(len(prev))
+            half = _t975(len(prev) - 1) * statistics.stdev(prev) / math.sqrt(len(prev))
             if r[5] > mean + widths * half:
                 out.add(r[0])
     return out
