@@ -117,10 +117,15 @@ def _t975(dof: pd.Series) -> pd.Series:
     return pd.Series(out).where(ok, None)
 
 
+# Marked non-deterministic only so that the optimizer never copies the call
+# into a pushed-down filter, which would run the Python worker twice.
+_t975_once = _t975.asNondeterministic()
+
+
 def t_critical_975(dof) -> Column:
     """t(0.975, dof): the two-sided 95% critical value; NULL when dof < 1."""
     c = F.col(dof) if isinstance(dof, str) else dof
-    return F.when(c >= 1, _t975(c.cast("double")))
+    return F.when(c >= 1, _t975_once(c.cast("double")))
 
 
 # Ship this module's code with the UDF so executors need not install the package.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanwood.functions.scan import exact_quantiles, join_on, ordered_rank, running_aggregate
 from spanwood.functions.stats import t_critical_975
+from spanwood.session import checkpoint_dir
 
 UNKNOWN_FAMILY = "Unknown"
 
@@ -143,10 +144,13 @@ def regression_alerts(runs: DataFrame, keys: Sequence[str], order: Sequence[str]
     The previous ``window`` runs of a run lie in its own block and the one
     before, so every run meets at most ``2 * window`` candidates through an
     equi-join on (group, block): bounded fan-out, no pairs of whole groups.
-    A run needs at least two previous runs for a half-width.
+    A run needs at least two previous runs for a half-width. The ranks feed
+    both sides of the join, so they are checkpointed once to the session's
+    reliable checkpoint folder instead of being computed twice.
     """
     keys = list(keys)
-    ranked = ordered_rank(runs, keys, list(order), "pos")
+    checkpoint_dir(runs.sparkSession)
+    ranked = ordered_rank(runs, keys, list(order), "pos").checkpoint()
     cur = ranked.withColumn("_blk", F.floor(F.col("pos") / window).cast("long"))
     prev = ranked.select(*keys, F.col("pos").alias("_ppos"), F.col("time_ms").alias("_pt"),
                          F.explode(F.array(F.floor(F.col("pos") / window).cast("long"),
