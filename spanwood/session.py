@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -34,9 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of this session.
 
-    Uses ``spark.checkpoint.dir`` (or a directory already set on the
-    context) so that checkpoints land in the cluster's shared storage. Only
-    when neither is set, as in local tests, a fresh folder is created.
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``,
+    so that checkpoints land in the cluster's shared storage. A local session
+    without either gets a fresh folder; on a cluster that is an error, since
+    other machines could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,15 +46,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="spanwood-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for written tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, name)
-    return path
+    """A path for written tables under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in shared storage and read it back.
+
+    This cuts the lineage, so a lost executor never repeats the steps before
+    it. The table is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
