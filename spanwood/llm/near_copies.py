@@ -20,6 +20,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ CODE_BITS = np.uint64(12)  # a shingle is known by the upper 52 bits of its hash
 CROWDED = 32
 BLOCK_SHINGLES = 1 << 18
 COMPARE = 18  # signature values compared before each look at the posterior
+SPOTS = 1 << 26
+SPOT = f"pmod(xxhash64(id), {SPOTS}L)"
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 
 
@@ -137,6 +140,23 @@ def _family_links(percent: int, needed: list[int]):
     return link
 
 
+def _spot_filter(ids: DataFrame) -> Broadcast:
+    """A bit table of fixed size that marks the places of ``ids``.
+
+    It lets tasks pass over nearly all other documents before a shuffle. With
+    very many ids it lets more through; the join that follows stays exact.
+    """
+    words = ids.groupBy(F.expr(f"shiftright({SPOT}, 6)").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({SPOT} % 64 as int))")).alias("bits")).toPandas()
+    table = np.zeros(SPOTS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return ids.sparkSession.sparkContext.broadcast(table)
+
+
+def _marked(table: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    return (table[spots >> 6] >> (spots & 63) & 1).astype(bool)
+
+
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                      percent: int = 80, miss_probability: float = 1e-5) -> DataFrame:
     """One row per document: its id, n_shingles, component_id and kept.
@@ -154,7 +174,6 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                                        "bands array<long>, marks binary"), "signatures")
     usable = signed.where("n_shingles > 0 and id is not null")
     classes = stage(usable.groupBy("set_a", "set_b").agg(F.min("id").alias("b")), "shingle-classes")
-    copies = usable.join(classes, ["set_a", "set_b"]).select(F.col("id").alias("a"), "b").where("a != b")
     heads = usable.join(classes.select(F.col("b").alias("id")), "id")
 
     members = heads.select("id", F.explode("bands").alias("band"))
@@ -182,15 +201,19 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         pairs = pairs.join(marks.select(F.col("id").alias(side), F.col("marks").alias(f"marks_{side}")), side)
     pairs = stage(pairs.mapInArrow(prune, "a long, b long"), "plausible-pairs")
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(families.select("id")).distinct()
+    spots = _spot_filter(wanted)
+
     def collect_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(_marked(spots.value, batch["spot"].to_numpy())))
             for at, codes, first in _sets(batch["text"], width):
                 sets = [codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(at, len(sets)), pa.array(sets, pa.binary())],
                                                  names=["id", "codes"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(families.select("id")).distinct()
-    sets = stage(docs.join(wanted, "id").mapInArrow(collect_codes, "id long, codes binary"), "shingle-sets")
+    likely = docs.withColumn("spot", F.expr(SPOT)).mapInArrow(collect_codes, "id long, codes binary")
+    sets = stage(likely.join(wanted, "id"), "shingle-sets")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,9 +237,10 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     inside = (relatives.select(*block_pair, "id", "codes", "marks").groupBy("component", "i", "j")
               .applyInPandas(_family_links(percent, needed), "a long, b long"))
 
-    found = components(copies.union(confirmed).union(inside)).withColumnRenamed("component", "component_id")
-    component = F.coalesce("component_id", "id")
-    return signed.select("id", "n_shingles").join(found, "id", "left").select(
+    found = components(confirmed.union(inside)).select(F.col("id").alias("b"), "component")
+    classed = signed.select("id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "b", "id"))
+    return classed.join(found, "b", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"))
 

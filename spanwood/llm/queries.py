@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.llm.exact_copies import find_copies
+from spanwood.llm.maxent_lm import score_texts
 from spanwood.llm.near_copies import link_near_copies
 from spanwood.llm.piece_tokens import encode_documents
 from spanwood.llm.quality_trees import score_quality
 from spanwood.llm.shuffled_shards import shuffle_into_shards
 from spanwood.llm.source_mix import mix_sources, words_taken
+from spanwood.llm.vector_search import nearest
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a language model finds each document; a seventh of them is held out of its training."""
+    return score_texts(_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, searched among all."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text that they decode to."""
     encoded = encode_documents(_documents(spark, data_dir))
