@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.llm.exact_copies import find_copies
+from spanwood.llm.license_notices import scan_notices
 from spanwood.llm.maxent_lm import score_texts
 from spanwood.llm.near_copies import link_near_copies
 from spanwood.llm.piece_tokens import encode_documents
@@ -37,6 +38,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, and where it stands."""
+    return scan_notices(_documents(spark, data_dir))
+
+
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable a language model finds each document; a seventh of them is held out of its training."""
     return score_texts(_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
