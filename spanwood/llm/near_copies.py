@@ -20,11 +20,11 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.llm.links import components
+from spanwood.llm.spots import ID_SPOT, is_marked, mark_spots
 from spanwood.llm.text_arrays import mix, shingles, texts
 from spanwood.session import stage
 
@@ -33,8 +33,6 @@ CODE_BITS = np.uint64(12)  # a shingle is known by the upper 52 bits of its hash
 CROWDED = 32
 BLOCK_SHINGLES = 1 << 18
 COMPARE = 18  # signature values compared before each look at the posterior
-SPOTS = 1 << 26
-SPOT = f"pmod(xxhash64(id), {SPOTS}L)"
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 
 
@@ -140,23 +138,6 @@ def _family_links(percent: int, needed: list[int]):
     return link
 
 
-def _spot_filter(ids: DataFrame) -> Broadcast:
-    """A bit table of fixed size that marks the places of ``ids``.
-
-    It lets tasks pass over nearly all other documents before a shuffle. With
-    very many ids it lets more through; the join that follows stays exact.
-    """
-    words = ids.groupBy(F.expr(f"shiftright({SPOT}, 6)").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({SPOT} % 64 as int))")).alias("bits")).toPandas()
-    table = np.zeros(SPOTS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return ids.sparkSession.sparkContext.broadcast(table)
-
-
-def _marked(table: np.ndarray, spots: np.ndarray) -> np.ndarray:
-    return (table[spots >> 6] >> (spots & 63) & 1).astype(bool)
-
-
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                      percent: int = 80, miss_probability: float = 1e-5) -> DataFrame:
     """One row per document: its id, n_shingles, component_id and kept.
@@ -202,17 +183,17 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = stage(pairs.mapInArrow(prune, "a long, b long"), "plausible-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(families.select("id")).distinct()
-    spots = _spot_filter(wanted)
+    spots = mark_spots(wanted.select(F.expr(ID_SPOT).alias("spot")))
 
     def collect_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(_marked(spots.value, batch["spot"].to_numpy())))
+            batch = batch.filter(pa.array(is_marked(spots.value, batch["spot"].to_numpy())))
             for at, codes, first in _sets(batch["text"], width):
                 sets = [codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(at, len(sets)), pa.array(sets, pa.binary())],
                                                  names=["id", "codes"])
 
-    likely = docs.withColumn("spot", F.expr(SPOT)).mapInArrow(collect_codes, "id long, codes binary")
+    likely = docs.withColumn("spot", F.expr(ID_SPOT)).mapInArrow(collect_codes, "id long, codes binary")
     sets = stage(likely.join(wanted, "id"), "shingle-sets")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

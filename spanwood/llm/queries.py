@@ -11,6 +11,7 @@ from spanwood.llm.maxent_lm import score_texts
 from spanwood.llm.near_copies import link_near_copies
 from spanwood.llm.piece_tokens import encode_documents
 from spanwood.llm.quality_trees import score_quality
+from spanwood.llm.repeated_spans import cut_repeats
 from spanwood.llm.shuffled_shards import shuffle_into_shards
 from spanwood.llm.source_mix import mix_sources, words_taken
 from spanwood.llm.vector_search import nearest
@@ -65,6 +66,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_near_copies(_documents(spark, data_dir), width=3, percent=85)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    return cut_repeats(_documents(spark, data_dir)).drop("kept")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document in 40 globally shuffled shards."""
     placed = shuffle_into_shards(_documents(spark, data_dir), 40)
