@@ -154,53 +154,62 @@ def part_suffixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     return parted
 
 
-def first_holders(pieces: list[bytes], least: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each window of each piece, the smallest of ``least`` among the pieces that hold it."""
-    size = np.array([len(piece) for piece in pieces])
-    data = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int16) + 1
-    ends = np.cumsum(size + 1)
-    data[ends - 1] = 0
-    order = sort_suffixes(data, length)
-    group = np.flatnonzero(part_suffixes(data, order, length))
+def first_holders(data: np.ndarray, size: np.ndarray, least: np.ndarray, length: int) -> np.ndarray:
+    """For each byte, the smallest of ``least`` among the pieces that hold the ``length`` bytes from there.
+
+    ``data`` holds pieces of the given sizes one after the other. The last
+    ``length - 1`` values of each piece have no meaning.
+    """
+    spread = np.arange(len(data)) + np.repeat(np.arange(len(size)), size)  # leaves a gap after each piece
+    symbols = np.zeros(len(data) + len(size), np.int16)
+    symbols[spread] = data.astype(np.int16) + 1
+    order = sort_suffixes(symbols, length)
+    group = np.flatnonzero(part_suffixes(symbols, order, length))
     holder = np.repeat(least, size + 1)
-    found = np.empty(len(data), np.int64)
-    found[order] = np.repeat(np.minimum.reduceat(holder[order], group), np.diff(np.r_[group, len(data)]))
-    return [found[end - n - 1:end - length] for end, n in zip(ends, size)]
+    found = np.empty(len(symbols), np.int64)
+    found[order] = np.repeat(np.minimum.reduceat(holder[order], group), np.diff(np.r_[group, len(symbols)]))
+    return found[spread]
 
 
 def _answer(length: int):
-    """Runs of windows with one first holder, for each different stretch."""
-    def solve(rows: list[tuple]) -> pa.RecordBatch:
-        leads, names, least, most, pieces = zip(*rows)
-        leads, least = np.array(leads), np.array(least)
-        alone = np.r_[True, leads[1:] != leads[:-1]] & np.r_[leads[1:] != leads[:-1], True]
-        holders = [np.full(1, value) for value in least]
-        several = np.flatnonzero(~alone)
-        if len(several):
-            for i, found in zip(several, first_holders([pieces[i] for i in several], least[several], length)):
-                holders[i] = found
-        out = []
-        for i, found in enumerate(holders):
-            if found.min() < most[i]:  # else no document with this stretch comes after a holder
-                cut = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-                ends = np.r_[cut[1:], len(pieces[i]) - length + 1]
-                out.append((leads[i], names[i], [dict(low=a, high=b + length - 1, holder=found[a]) for a, b in zip(cut, ends)]))
-        columns = zip(*out) if out else ((), (), ())
-        run = pa.struct([("low", pa.int64()), ("high", pa.int64()), ("holder", pa.int64())])
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.list_(run)))],
+    """Runs of windows with one first holder, for each different stretch that a later document repeats."""
+    def solve(rows: pa.Table) -> pa.RecordBatch:
+        lead, least, most = (rows[name].to_numpy() for name in ("lead", "least", "most"))
+        pieces = rows["bytes"].combine_chunks().cast(pa.large_binary())
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
+        data, size = np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.diff(ends)
+        new = np.r_[True, lead[1:] != lead[:-1]]
+        several = ~(new & np.r_[new[1:], True])  # stretches that are not the only one with their lead
+        holder, inside = np.repeat(least, size), np.repeat(several, size)
+        if several.any():
+            holder[inside] = first_holders(data[inside], size[several], least[several], length)
+        owner = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(data)) - (ends[:-1] - ends[0])[owner]
+        window = at <= size[owner] - length
+        holder, owner, at = holder[window], owner[window], at[window]
+        cut = np.flatnonzero(np.r_[True, (holder[1:] != holder[:-1]) | (owner[1:] != owner[:-1])])
+        high = at[np.r_[cut[1:], len(at)] - 1] + length
+        keep = holder[cut] < most[owner[cut]]
+        cut, high = cut[keep], high[keep]
+        asked, first = np.unique(owner[cut], return_index=True)
+        runs = pa.StructArray.from_arrays([pa.array(at[cut]), pa.array(high), pa.array(holder[cut])], ["low", "high", "holder"])
+        lists = pa.ListArray.from_arrays(np.r_[first, len(cut)].astype(np.int32), runs)
+        return pa.RecordBatch.from_arrays([pa.array(lead[asked]), pa.array(rows["name"].to_numpy()[asked]), lists],
                                           names=["lead", "name", "runs"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+        waiting = None
         for batch in batches:  # sorted by lead
-            for row in zip(*(batch[c].to_pylist() for c in ("lead", "name", "least", "most", "bytes"))):
-                if size >= PORTION_BYTES and row[0] != rows[-1][0]:
-                    yield solve(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[4])
-        if rows:
-            yield solve(rows)
+            rows = pa.Table.from_batches([batch])
+            waiting = pa.concat_tables([waiting, rows]) if waiting else rows
+            if waiting["bytes"].nbytes >= PORTION_BYTES:
+                lead = waiting["lead"].to_numpy()
+                whole = int(np.searchsorted(lead, lead[-1]))  # the last lead may go on in the next batch
+                if whole:
+                    yield solve(waiting.slice(0, whole))
+                    waiting = waiting.slice(whole)
+        if waiting:
+            yield solve(waiting)
     return answer
 
 
