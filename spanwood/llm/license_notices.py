@@ -51,8 +51,12 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
         if a == a_end or b == b_end:
             continue
         counts, other = Counter(text[a:a_end]), Counter(template[b:b_end])
-        place = {word: i for i, word in enumerate(template[b:b_end], b) if other[word] == 1 and counts[word] == 1}
-        anchors = _longest_rise([(i, place[word]) for i, word in enumerate(text[a:a_end], a) if word in place])
+        place = {word: i for i, word in enumerate(template[b:b_end], b) if other[word] == 1 and counts[word]}
+        if any(counts[word] == 1 for word in place):
+            place = {word: i for word, i in place.items() if counts[word] == 1}
+        # without such words the notice may stand there twice; then its first copy is aligned
+        first = {word: i for i, word in reversed([*enumerate(text[a:a_end], a)]) if word in place}
+        anchors = _longest_rise(sorted((i, place[word]) for word, i in first.items()))
         found += anchors
         for (i, j), (i_end, j_end) in zip([(a - 1, b - 1), *anchors], [*anchors, (a_end, b_end)]) if anchors else ():
             todo.append((i + 1, i_end, j + 1, j_end))

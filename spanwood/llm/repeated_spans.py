@@ -3,12 +3,12 @@
 A byte goes when a string of ``length`` bytes covers it that also starts in a
 document with a smaller id. The search runs on sorted suffixes:
 
-1. Every window of ``length`` bytes is led by its least 16-byte gram. Windows
+1. Every window of ``length`` bytes is led by its least 24-byte gram. Windows
    in a row with the same lead form a stretch, so equal windows always lie in
    stretches of the same lead.
 2. Leads seen once are passed over. The other stretches are grouped by lead;
-   equal ones collapse before the shuffle, so a passage that stands in a third
-   of all documents is looked at once.
+   equal ones of many texts collapse before the shuffle and again after it, so a
+   passage that stands in a third of all documents is looked at once.
 3. A task sorts the suffixes of its stretches and derives their common
    prefixes by increasing length: an interval of suffixes that start with W
    gives, one character further back in the Burrows-Wheeler order, those that
@@ -30,7 +30,7 @@ from spanwood.llm.spots import SPOT_BITS, is_marked, mark_spots
 from spanwood.llm.text_arrays import Texts, prefix_codes, substring_hashes, texts
 from spanwood.session import stage
 
-GRAM = 16
+GRAM = 24
 PORTION_BYTES = 1 << 20
 RANGE_BYTES = 256 << 20  # of text for each range of leads
 
@@ -98,20 +98,25 @@ def _shared_stretches(length: int, marked, with_bytes: bool):
     """Stretches whose lead several texts may have."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch["text"]):
+            for part in texts(batch["text"], 4 << 20):
                 owner, start, windows, lead, codes = _stretches(part, length)
                 keep = is_marked(marked.value, lead % np.uint64(1 << SPOT_BITS))
                 owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep]
                 size = windows + length - 1
                 name = substring_hashes(codes, start, start + size)
-                columns = [pa.array(lead.view(np.int64)), pa.array(name.view(np.int64)),
-                           batch["id"].take(pa.array(owner + part.first))]
-                if with_bytes:
-                    yield pa.RecordBatch.from_arrays([*columns, _gather(part.data, start, size)],
-                                                     names=["lead", "name", "id", "bytes"])
-                else:
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(start - part.offsets[owner])],
-                                                     names=["lead", "name", "id", "start"])
+                ids = batch["id"].to_numpy()[owner + part.first]
+                if with_bytes and len(name):
+                    order = np.argsort(name, kind="stable")
+                    first = np.flatnonzero(np.r_[True, np.diff(name[order]) != 0])
+                    one = order[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(lead[one].view(np.int64)), pa.array(name[one].view(np.int64)),
+                         pa.array(np.minimum.reduceat(ids[order], first)), pa.array(np.maximum.reduceat(ids[order], first)),
+                         _gather(part.data, start[one], size[one])], names=["lead", "name", "least", "most", "bytes"])
+                elif not with_bytes:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(lead.view(np.int64)), pa.array(name.view(np.int64)), pa.array(ids),
+                         pa.array(start - part.offsets[owner])], names=["lead", "name", "id", "start"])
     return collect
 
 
@@ -174,7 +179,10 @@ def first_holders(data: np.ndarray, size: np.ndarray, least: np.ndarray, length:
 def _answer(length: int):
     """Runs of windows with one first holder, for each different stretch that a later document repeats."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        lead, least, most = (rows[name].to_numpy() for name in ("lead", "least", "most"))
+        lead, name, least, most = (rows[column].to_numpy() for column in ("lead", "name", "least", "most"))
+        first = np.flatnonzero(np.r_[True, (lead[1:] != lead[:-1]) | (name[1:] != name[:-1])])
+        rows, lead, name = rows.take(pa.array(first)), lead[first], name[first]
+        least, most = np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)
         pieces = rows["bytes"].combine_chunks().cast(pa.large_binary())
         ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
         data, size = np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.diff(ends)
@@ -194,12 +202,12 @@ def _answer(length: int):
         asked, first = np.unique(owner[cut], return_index=True)
         runs = pa.StructArray.from_arrays([pa.array(at[cut]), pa.array(high), pa.array(holder[cut])], ["low", "high", "holder"])
         lists = pa.ListArray.from_arrays(np.r_[first, len(cut)].astype(np.int32), runs)
-        return pa.RecordBatch.from_arrays([pa.array(lead[asked]), pa.array(rows["name"].to_numpy()[asked]), lists],
+        return pa.RecordBatch.from_arrays([pa.array(lead[asked]), pa.array(name[asked]), lists],
                                           names=["lead", "name", "runs"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in batches:  # sorted by lead
+        for batch in batches:  # sorted by lead and name
             rows = pa.Table.from_batches([batch])
             waiting = pa.concat_tables([waiting, rows]) if waiting else rows
             if waiting["bytes"].nbytes >= PORTION_BYTES:
@@ -245,13 +253,12 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // RANGE_BYTES
     leads = docs.select("text").mapInArrow(_leads(length, ranges), "range long, leads binary")
     marked = mark_spots(leads.repartition(ranges, "range").mapInArrow(_repeated, "spot long"))
-    kind = "lead long, name long, id long"
-    pieces = docs.mapInArrow(_shared_stretches(length, marked, True), f"{kind}, bytes binary")
-    distinct = pieces.groupBy("lead", "name", "bytes").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    grouped = distinct.repartition("lead").sortWithinPartitions("lead")
+    pieces = docs.mapInArrow(_shared_stretches(length, marked, True),
+                             "lead long, name long, least long, most long, bytes binary")
+    grouped = pieces.repartition("lead").sortWithinPartitions("lead", "name")
     answers = stage(grouped.mapInArrow(
         _answer(length), "lead long, name long, runs array<struct<low: long, high: long, holder: long>>"), "first-holders")
-    places = docs.mapInArrow(_shared_stretches(length, marked, False), f"{kind}, start long")
+    places = docs.mapInArrow(_shared_stretches(length, marked, False), "lead long, name long, id long, start long")
     found = places.join(answers, ["lead", "name"]).select("id", "start", F.inline("runs")).where("holder < id")
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     return found.groupBy("id").agg(F.collect_list(span).alias("spans"))
