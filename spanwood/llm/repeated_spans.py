@@ -32,7 +32,7 @@ from spanwood.session import stage
 
 GRAM = 24
 PORTION_BYTES = 1 << 20
-RANGE_BYTES = 256 << 20  # of text for each range of leads
+RANGE_BYTES = 48 << 20  # of text for each range of leads
 
 
 def _slide(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,7 +66,7 @@ def _leads(length: int, ranges: int):
     """The leads of each text, by range."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch["text"], 4 << 20):
+            for part in texts(batch["text"], 2 << 20):
                 owner, _, _, lead, _ = _stretches(part, length)
                 order = np.argsort(lead, kind="stable")
                 lead, owner = lead[order], owner[order]
@@ -98,7 +98,7 @@ def _shared_stretches(length: int, marked, with_bytes: bool):
     """Stretches whose lead several texts may have."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch["text"], 4 << 20):
+            for part in texts(batch["text"], 2 << 20):
                 owner, start, windows, lead, codes = _stretches(part, length)
                 keep = is_marked(marked.value, lead % np.uint64(1 << SPOT_BITS))
                 owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep]
