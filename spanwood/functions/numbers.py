@@ -14,15 +14,15 @@ from pyspark.sql import types as T
 @F.pandas_udf(T.StringType())
 def _repr_double(v: pd.Series) -> pd.Series:
     # Python's repr is the shortest decimal that reads back to the same double.
-    return v.map(lambda x: None if pd.isna(x) else repr(float(x)))
+    return v.map(lambda x: None if pd.isna(x) else str(int(x)) if float(x).is_integer() else repr(float(x)))
 
 
 def shortest_decimal(value) -> Column:
     """Integral values as integers, others as the shortest round-trip decimal."""
     v = F.col(value) if isinstance(value, str) else value
-    integral = (v == F.floor(v)) & (F.abs(v) < F.lit(9.0e18))
+    fits = (v == F.floor(v)) & (F.abs(v) < F.lit(9.0e18))  # beyond that the function above writes all digits
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
-        integral, v.cast("decimal(38,0)").cast("string")
+        fits, v.cast("decimal(38,0)").cast("string")
     ).otherwise(_repr_double(v))
 
 

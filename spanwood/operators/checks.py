@@ -16,14 +16,14 @@ def _graphs(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 def forest_summary(forest: DataFrame, graphs: DataFrame,
                    keys: Sequence[str] = ("graph",)) -> DataFrame:
-    """Total weight (0 if empty), edge count and rounds (at least 1) per graph."""
+    """Total weight in the sum's own type (0 if empty), edge count and rounds (at least 1) per graph."""
     keys = list(keys)
     agg = forest.groupBy(*keys).agg(F.sum("weight").alias("mst_weight"),
                                     F.count(F.lit(1)).alias("mst_edges"),
                                     F.max("round").alias("iterations"))
     return graphs.join(agg, keys, "left").select(
         *keys,
-        F.coalesce("mst_weight", F.lit(0.0)).cast("double").alias("mst_weight"),
+        F.coalesce("mst_weight", F.lit(0)).alias("mst_weight"),
         F.coalesce("mst_edges", F.lit(0)).cast("bigint").alias("mst_edges"),
         F.greatest(F.coalesce("iterations", F.lit(1)), F.lit(1)).cast("int").alias("iterations"))
 

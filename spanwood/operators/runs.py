@@ -20,11 +20,8 @@ UNKNOWN_FAMILY = "Unknown"
 
 
 def tag_family(runs: DataFrame, families: DataFrame) -> DataFrame:
-    """Family of each run's graph by exact name, else ``Unknown``.
-
-    The family lookup is a fixed, small catalogue, so it is broadcast.
-    """
-    fam = F.broadcast(families.select("graph", F.col("family").alias("_family")))
+    """Family of each run's graph by exact name, else ``Unknown``."""
+    fam = families.select("graph", F.col("family").alias("_family"))
     return (runs.join(fam, "graph", "left")
             .withColumn("family", F.coalesce("_family", F.lit(UNKNOWN_FAMILY))).drop("_family"))
 

@@ -180,7 +180,7 @@ def write_mtx_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = E.symmetrize_min(entries.where(F.col("weight").isNotNull()))
     stats = pairs.groupBy("graph").agg(
         F.max("dst").alias("n"), F.count(F.lit(1)).alias("k"),
-        F.bool_and(F.col("weight") == F.floor("weight")).alias("integral"))
+        F.bool_and(F.col("weight") == F.rint("weight")).alias("integral"))
     files = graphs.join(stats, "graph", "left").select(
         F.concat("graph", F.lit(".mtx")).alias("file_name"),
         F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("k", F.lit(0)).alias("k"),

@@ -100,7 +100,7 @@ def core_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.avg("time_ms").alias("mean_ms"))
     base = per.groupBy("graph").agg(F.min_by("mean_ms", "cores").alias("_base"))
     return per.join(base, "graph").select(
-        "graph", "cores", "runs", "mean_ms", (F.col("_base") / F.col("mean_ms")).alias("speedup"))
+        "graph", "cores", "runs", "mean_ms", F.try_divide("_base", "mean_ms").alias("speedup"))
 
 
 def edge_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

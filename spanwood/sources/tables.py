@@ -26,8 +26,8 @@ def graph_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw graph-file lines; rows repeated in (file_name, line_no) are copies."""
-    return table(spark, data_dir, "graph_file_lines").dropDuplicates(["file_name", "line_no"])
+    """Raw graph-file lines; (file_name, line_no) is unique."""
+    return table(spark, data_dir, "graph_file_lines")
 
 
 def run_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
