@@ -38,8 +38,8 @@ class Router(NamedTuple):
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """Indexes of the ``k`` other rows with the largest inner products, for each row."""
     found = []
-    for low in range(0, len(vectors), 1024):
-        near = vectors[low:low + 1024] @ vectors.T
+    for low in range(0, len(vectors), 128):  # the driver holds few rows of the product at once
+        near = vectors[low:low + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(low, low + len(near))] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
