@@ -105,11 +105,33 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     steps += [normalizers.Prepend(MARK)] * model.add_prefix + [normalizers.Replace(" ", MARK)]
     tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.decoder = decoders.Sequence(
-        [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
+        [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARK, " ")]
         + [decoders.Strip(" ", 1, 0)] * model.add_prefix)
     return tokenizer
 
 
+def _prepared(data: bytes) -> tuple[str, str | None]:
+    """The tokenizer of a serialized model as text, and what each text starts with once its marks are set.
+
+    A model that changes nothing but spaces gets its marks from plain string
+    replacement, which is cheaper than a normaliser that keeps track of every
+    character. For other models the normaliser sets them: the start is None.
+    """
+    model = read_model(data)
+    tokenizer = build_tokenizer(model)
+    if model.chars_map or model.squeeze_spaces:
+        return tokenizer.to_str(), None
+    tokenizer.normalizer = normalizers.Sequence([])
+    return tokenizer.to_str(), MARK * model.add_prefix
+
+
+def _encode(tokenizer: Tokenizer, start: str | None, texts: list[str]) -> list[list[int]]:
+    """Ids of each text; an empty text has none."""
+    marked = texts if start is None else [start + text.replace(" ", MARK) for text in texts]
+    found = tokenizer.encode_batch_fast(marked, add_special_tokens=False)
+    return [encoding.ids if text else [] for encoding, text in zip(found, texts)]
+
+
 @lru_cache(maxsize=4)
 def _loaded(tokenizer: str, threads: int) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "true"
@@ -144,15 +166,14 @@ def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "do
     control symbols are ordinary text.
     """
     with open(path or model_path(), "rb") as file:
-        ready = build_tokenizer(read_model(file.read())).to_str()
+        ready, start = _prepared(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(ready, threads)
         for batch in batches:
             at = 0
             for run in _portions([text or "" for text in batch["text"].to_pylist()]):
-                ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
-                ids = [found if text else [] for found, text in zip(ids, run)]
+                ids = _encode(tokenizer, start, run)
                 decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(at, len(run)), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded)],
@@ -170,7 +191,7 @@ def encoding_differences(docs: DataFrame, path: str | None = None, id_col: str =
     """Documents that the SentencePiece library encodes otherwise: id and both lists of ids."""
     with open(path or model_path(), "rb") as file:
         data = file.read()
-    ready = build_tokenizer(read_model(data)).to_str()
+    ready, start = _prepared(data)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -179,7 +200,7 @@ def encoding_differences(docs: DataFrame, path: str | None = None, id_col: str =
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = tokenizer.encode(text, add_special_tokens=False).ids if text else []
+                ids, = _encode(tokenizer, start, [text or ""])
                 if ids != (expected := other.encode(text or "")):
                     rows.append((key, ids, expected))
             columns = list(zip(*rows)) or [(), (), ()]
