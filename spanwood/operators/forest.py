@@ -29,6 +29,7 @@ Nothing is collected to the driver except counts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from typing import Sequence
@@ -50,34 +51,39 @@ class RoundLimitExceeded(RuntimeError):
 class Materializer:
     """Cuts lineage once per step by writing a parquet table.
 
-    Tables go to ``state_dir`` when given, else to a fresh folder under the
-    session's shared checkpoint folder. Reading a written table back also
-    resets the optimizer's size estimate to the real file size; a plain
-    ``checkpoint()`` would carry over estimates that multiply with every
-    self-join of the loop. With ``state_dir`` a table whose ``_SUCCESS``
-    marker exists is reused, so a stopped run resumes from its last
-    completed round.
+    Tables go to a fresh folder under the session's shared checkpoint folder,
+    or below ``state_dir`` in a folder named for ``state_of``, the frames that
+    the run computes from. A stopped run over the same rows thus resumes from
+    its last completed round, and other rows never meet its tables. Every run
+    writes its own copy of a table and nothing is overwritten or deleted; who
+    gave ``state_dir`` removes it once the result is stored.
+
+    Reading a written table back also resets the optimizer's size estimate to
+    the real file size; a plain ``checkpoint()`` would carry over estimates
+    that multiply with every self-join of the loop.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str | None = None,
+                 state_of: Sequence[DataFrame] = ()):
         self.spark = spark
+        self.run = uuid.uuid4().hex
         self.resumable = state_dir is not None
-        if state_dir is None:
-            state_dir = scratch_dir(spark, f"spanwood-{uuid.uuid4().hex}")
-        self.state_dir = state_dir
+        self.state_dir = (os.path.join(state_dir, fingerprint(state_of)) if self.resumable
+                          else scratch_dir(spark, f"spanwood-{self.run}"))
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+    def _finished(self, name: str) -> str | None:
+        """Path of a completely written copy of the table, by this or an earlier run."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = path(os.path.join(self.state_dir, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        copies = fs.listStatus(folder) if fs.exists(folder) else []
+        return next((c.getPath().toString() for c in copies if fs.exists(path(c.getPath(), "_SUCCESS"))), None)
 
     def done(self, name: str) -> bool:
-        return (self.resumable
-                and self._fs_exists(os.path.join(self.state_dir, name, "_SUCCESS")))
+        return self.resumable and self._finished(name) is not None
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.state_dir, name))
+        return self.spark.read.parquet(self._finished(name))
 
     def save(self, df: DataFrame, name: str, count: bool = True, reuse: bool = True):
         """Materialise ``df``; return (saved frame, row count or None)."""
@@ -86,8 +92,19 @@ class Materializer:
             return saved, (saved.count() if count else None)
         obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n")) if count else df
-        observed.write.mode("overwrite").parquet(os.path.join(self.state_dir, name))
-        return self.load(name), (obs.get["n"] if count else None)
+        path = os.path.join(self.state_dir, name, self.run)
+        observed.write.parquet(path)
+        return self.spark.read.parquet(path), (obs.get["n"] if count else None)
+
+
+def fingerprint(frames: Sequence[DataFrame]) -> str:
+    """A name for the rows of ``frames``, whatever their order and partitioning."""
+    seen = []
+    for df in frames:
+        row = F.xxhash64(*df.columns)
+        seen.append((df.dtypes, tuple(df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")),
+                                             F.bit_xor(row)).first())))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:32]
 
 
 def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
@@ -248,6 +265,12 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     live, n_live = mat.save(pairs, "cc-live-0")
     maps: list[DataFrame] = []
     r = 0
+    while mat.done(f"cc-live-{r + 1}"):  # written after the round's root map
+        r += 1
+        maps.append(mat.load(f"cc-map-{r}"))
+    if r:
+        live = mat.load(f"cc-live-{r}")
+        n_live = live.count()
     while n_live > 0:
         r += 1
         if r > max_rounds:
@@ -258,6 +281,8 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
         _, resolved = _resolve(_parents(picks, keys, bound, broadcast_rows).select(*keys, "c", "p"),
                                keys, bound, mat, f"cc-roots-{r}", broadcast_rows)
         roots = resolved.select(*keys, "c", "p")
+        if mat.resumable:
+            roots, _ = mat.save(roots, f"cc-map-{r}", count=False)
         maps.append(roots)
         nxt = _relabel(live, roots, keys, bound, broadcast_rows).distinct()
         live, n_live = mat.save(nxt, f"cc-live-{r}")
@@ -307,11 +332,12 @@ def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
     Returns (keys, src, dst, weight, round) where ``round`` is the 1-based
     contraction round in which the edge was picked. A graph without edges
     has no rows. Raises :class:`RoundLimitExceeded` rather than returning a
-    partial forest. With ``state_dir`` a stopped run resumes from its last
-    completed round.
+    partial forest. With ``state_dir`` a stopped run over the same edges
+    resumes from its last completed round.
     """
     keys = list(keys)
-    mat = Materializer(edges.sparkSession, state_dir)
+    edges = edges.select(*keys, "src", "dst", "weight")
+    mat = Materializer(edges.sparkSession, state_dir, [edges])
     ids = _group_ids([edges], keys, mat)
     inner = edges.join(ids, keys, "inner").drop(*keys)
     out = _forest_core(inner, [GROUP_ID], mat, broadcast_rows, max_rounds)
@@ -328,11 +354,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``edges`` has (keys, src, dst); direction and repeats do not matter and
     loops connect nothing. ``vertices`` (keys, vertex) adds isolated
     vertices; by default the vertex set is the edge endpoints. Returns
-    (keys, vertex, component).
+    (keys, vertex, component). With ``state_dir`` a stopped run over the same
+    rows resumes from its last completed round.
     """
     keys = list(keys)
-    mat = Materializer(edges.sparkSession, state_dir)
-    ids = _group_ids([edges] if vertices is None else [edges, vertices], keys, mat)
+    edges = edges.select(*keys, "src", "dst")
+    frames = [edges] if vertices is None else [edges, vertices.select(*keys, "vertex")]
+    mat = Materializer(edges.sparkSession, state_dir, frames)
+    ids = _group_ids(frames, keys, mat)
     inner_edges = edges.join(ids, keys, "inner").select(GROUP_ID, "src", "dst")
     inner_vertices = (None if vertices is None
                       else vertices.join(ids, keys, "inner").select(GROUP_ID, "vertex"))

@@ -1,6 +1,9 @@
 import random
+from pathlib import Path
 
-from spanwood.operators.forest import connected_components
+import pytest
+
+from spanwood.operators.forest import RoundLimitExceeded, connected_components
 from tests.brute import components
 
 
@@ -31,3 +34,17 @@ def test_isolated_vertices_and_loops(spark):
     verts = spark.createDataFrame([("g", v) for v in range(1, 7)], "graph string, vertex bigint")
     got = {r.vertex: r.component for r in connected_components(edges, verts).collect()}
     assert got == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6}
+
+
+def test_stopped_run_resumes_and_other_edges_start_anew(spark, scratch):
+    def labels(pairs, **options):
+        edges = spark.createDataFrame([("g", a, b) for a, b in pairs], "graph string, src bigint, dst bigint")
+        return {r.vertex: r.component for r in connected_components(edges, state_dir=scratch, **options).collect()}
+
+    # Each of two pairs picks its own edge first; the edge between them needs a second round.
+    pairs = [(1, 5), (2, 3), (3, 5), (7, 8)]
+    with pytest.raises(RoundLimitExceeded):
+        labels(pairs, max_rounds=1)
+    assert labels(pairs) == {1: 1, 2: 1, 3: 1, 5: 1, 7: 7, 8: 7}
+    assert len(list(Path(scratch).glob("*/cc-roots-1-1/*/_SUCCESS"))) == 1
+    assert labels([*pairs, (5, 7)]) == dict.fromkeys([1, 2, 3, 5, 7, 8], 1)

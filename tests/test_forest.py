@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,11 +104,25 @@ def test_empty_and_loop_only_graphs(spark):
     assert forest_rows(spark, rows) == []
 
 
-def test_resume_from_state_dir(spark, scratch):
+def copies_written(folder, table):
+    """How often runs that share the state folder wrote a table."""
+    return len(list(Path(folder).glob(f"*/{table}/*/_SUCCESS")))
+
+
+def test_stopped_forest_resumes_after_its_last_round(spark, scratch):
     rows = random_graphs(11, graphs=3)
-    first = forest_rows(spark, rows, state_dir=scratch)
-    again = forest_rows(spark, rows, state_dir=scratch)
-    assert first == again == expected(rows)
+    with pytest.raises(RoundLimitExceeded):
+        forest_rows(spark, rows, state_dir=scratch, max_rounds=1)
+    assert copies_written(scratch, "live-1") == 1 and copies_written(scratch, "live-2") == 0
+    assert forest_rows(spark, rows[::-1], state_dir=scratch) == expected(rows)
+    assert copies_written(scratch, "live-1") == copies_written(scratch, "roots-1-1") == 1
+
+
+def test_saved_state_is_not_used_for_other_edges(spark, scratch):
+    rows = [("g", 1, 2, 1.0), ("g", 2, 3, 2.0), ("g", 1, 3, 3.0)]
+    changed = [*rows[:2], ("g", 1, 3, 0.5)]
+    assert forest_rows(spark, rows, state_dir=scratch) == expected(rows)
+    assert forest_rows(spark, changed, state_dir=scratch) == expected(changed) != expected(rows)
 
 
 def test_round_limit_fails_instead_of_partial_forest(spark):
