@@ -38,6 +38,23 @@ def covered_vertices(forest: DataFrame, graphs: DataFrame,
         *keys, F.coalesce("covered", F.lit(0)).cast("bigint").alias("covered"))
 
 
+def approx_vertices(entries: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
+    """Distinct endpoints per graph within about 1%, exact up to 1000.
+
+    The sketch keeps the largest rank seen in each register, so the estimate
+    depends on the set of ids only, not on order, repeats or partitioning.
+    Graphs whose estimate may stand for 1000 ids or fewer are counted.
+    """
+    keys = list(keys)
+    ids = entries.select(*keys, F.explode(F.array("src", "dst")).alias("v"))
+    rough = ids.groupBy(*keys).agg(F.approx_count_distinct("v", 0.01).alias("estimate"))
+    small = rough.where(F.col("estimate") <= 1200).select(*keys)
+    exact = (ids.join(small, keys, "left_semi").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
+    return rough.join(exact, keys, "left").select(
+        *keys, F.coalesce("exact", "estimate").cast("double").alias("approx_vertices"))
+
+
 def graph_dimensions(entries: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
     """Smallest and largest id, entries, undirected pairs, loop vertices and
     stored directed entries (both directions, a loop once)."""

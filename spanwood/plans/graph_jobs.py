@@ -327,15 +327,8 @@ def prepared_forest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertex count per graph from a mergeable HLL sketch of its endpoints.
-
-    The sketch is built map-side and merged per graph; for small graphs it
-    is still in its exact list or set mode.
-    """
-    entries = graph_entries(spark, data_dir)
-    ids = entries.select("graph", F.explode(F.array("src", "dst")).alias("v"))
-    return (ids.groupBy("graph").agg(F.hll_sketch_agg("v", 16).alias("sk"))
-            .select("graph", F.hll_sketch_estimate("sk").cast("double").alias("approx_vertices")))
+    """Estimated vertex count of every graph, exact for small ones."""
+    return checks.approx_vertices(graph_entries(spark, data_dir))
 
 
 # ------------------------------------------------------------------- audits
