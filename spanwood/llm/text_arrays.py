@@ -37,7 +37,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def texts(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Texts]:
+def texts(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[Texts]:
     """Cut a string column into runs of whole texts of about ``max_bytes``; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
