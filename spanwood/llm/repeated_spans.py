@@ -66,12 +66,13 @@ def _leads(length: int, ranges: int):
     """The leads of each text, by range."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch["text"], 2 << 20):
+            for part in texts(batch["text"], 1 << 20):
                 owner, _, _, lead, _ = _stretches(part, length)
                 order = np.argsort(lead, kind="stable")
                 lead, owner = lead[order], owner[order]
                 lead = lead[np.r_[True, (lead[1:] != lead[:-1]) | (owner[1:] != owner[:-1])]] if len(lead) else lead
                 bounds = np.searchsorted((lead >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+                lead = lead.astype(np.uint32)  # range and lower half tell leads apart well enough
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(ranges), pa.int64()), pa.array([lead[a:b].tobytes() for a, b in zip(bounds, bounds[1:])])],
                     names=["range", "leads"])
@@ -79,10 +80,10 @@ def _leads(length: int, ranges: int):
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the leads that several texts have."""
-    leads = [np.frombuffer(blob.as_buffer(), np.uint64) for batch in batches for blob in batch["leads"]]
-    leads = np.sort(np.concatenate(leads)) if leads else np.zeros(0, np.uint64)
-    spots = np.unique(leads[1:][leads[1:] == leads[:-1]] % np.uint64(1 << SPOT_BITS)).astype(np.int64)
+    """Places of the leads that several texts have; two leads that agree in their lower half count as one."""
+    leads = [np.frombuffer(blob.as_buffer(), np.uint32) for batch in batches for blob in batch["leads"]]
+    leads = np.sort(np.concatenate(leads)) if leads else np.zeros(0, np.uint32)
+    spots = np.unique(leads[1:][leads[1:] == leads[:-1]] % np.uint32(1 << SPOT_BITS)).astype(np.int64)
     for low in range(0, len(spots), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(spots[low:low + 100_000])], names=["spot"])
 
@@ -98,10 +99,10 @@ def _shared_stretches(length: int, marked, with_bytes: bool):
     """Stretches whose lead several texts may have."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch["text"], 2 << 20):
+            for part in texts(batch["text"], 1 << 20):
                 owner, start, windows, lead, codes = _stretches(part, length)
                 keep = is_marked(marked.value, lead % np.uint64(1 << SPOT_BITS))
-                owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep]
+                owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep].astype(np.uint32).view(np.int32)
                 size = windows + length - 1
                 name = substring_hashes(codes, start, start + size)
                 ids = batch["id"].to_numpy()[owner + part.first]
@@ -110,12 +111,12 @@ def _shared_stretches(length: int, marked, with_bytes: bool):
                     first = np.flatnonzero(np.r_[True, np.diff(name[order]) != 0])
                     one = order[first]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lead[one].view(np.int64)), pa.array(name[one].view(np.int64)),
-                         pa.array(np.minimum.reduceat(ids[order], first)), pa.array(np.maximum.reduceat(ids[order], first)),
-                         _gather(part.data, start[one], size[one])], names=["lead", "name", "least", "most", "bytes"])
+                        [pa.array(lead[one]), pa.array(np.minimum.reduceat(ids[order], first)),
+                         pa.array(np.maximum.reduceat(ids[order], first)), _gather(part.data, start[one], size[one])],
+                        names=["lead", "least", "most", "bytes"])
                 elif not with_bytes:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lead.view(np.int64)), pa.array(name.view(np.int64)), pa.array(ids),
+                        [pa.array(lead), pa.array(name.view(np.int64)), pa.array(ids),
                          pa.array(start - part.offsets[owner])], names=["lead", "name", "id", "start"])
     return collect
 
@@ -176,23 +177,32 @@ def first_holders(data: np.ndarray, size: np.ndarray, least: np.ndarray, length:
     return found[spread]
 
 
+def _flat(pieces: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces, and where each piece starts and the last one ends."""
+    pieces = pieces.cast(pa.large_binary()).combine_chunks()
+    ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
+    return np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
 def _answer(length: int):
     """Runs of windows with one first holder, for each different stretch that a later document repeats."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        lead, name, least, most = (rows[column].to_numpy() for column in ("lead", "name", "least", "most"))
+        lead, least, most = (rows[column].to_numpy() for column in ("lead", "least", "most"))
+        data, ends = _flat(rows["bytes"])
+        name = substring_hashes(prefix_codes(data), ends[:-1], ends[1:]).view(np.int64)
+        order = np.lexsort((name, lead))
+        lead, name = lead[order], name[order]
         first = np.flatnonzero(np.r_[True, (lead[1:] != lead[:-1]) | (name[1:] != name[:-1])])
-        rows, lead, name = rows.take(pa.array(first)), lead[first], name[first]
-        least, most = np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)
-        pieces = rows["bytes"].combine_chunks().cast(pa.large_binary())
-        ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
-        data, size = np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.diff(ends)
+        data, ends = _flat(rows["bytes"].take(pa.array(order[first])))
+        size, lead, name = np.diff(ends), lead[first], name[first]
+        least, most = np.minimum.reduceat(least[order], first), np.maximum.reduceat(most[order], first)
         new = np.r_[True, lead[1:] != lead[:-1]]
         several = ~(new & np.r_[new[1:], True])  # stretches that are not the only one with their lead
         holder, inside = np.repeat(least, size), np.repeat(several, size)
         if several.any():
             holder[inside] = first_holders(data[inside], size[several], least[several], length)
         owner = np.repeat(np.arange(len(size)), size)
-        at = np.arange(len(data)) - (ends[:-1] - ends[0])[owner]
+        at = np.arange(len(data)) - ends[:-1][owner]
         window = at <= size[owner] - length
         holder, owner, at = holder[window], owner[window], at[window]
         cut = np.flatnonzero(np.r_[True, (holder[1:] != holder[:-1]) | (owner[1:] != owner[:-1])])
@@ -207,7 +217,7 @@ def _answer(length: int):
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in batches:  # sorted by lead and name
+        for batch in batches:  # sorted by lead
             rows = pa.Table.from_batches([batch])
             waiting = pa.concat_tables([waiting, rows]) if waiting else rows
             if waiting["bytes"].nbytes >= PORTION_BYTES:
@@ -254,11 +264,11 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     leads = docs.select("text").mapInArrow(_leads(length, ranges), "range long, leads binary")
     marked = mark_spots(leads.repartition(ranges, "range").mapInArrow(_repeated, "spot long"))
     pieces = docs.mapInArrow(_shared_stretches(length, marked, True),
-                             "lead long, name long, least long, most long, bytes binary")
-    grouped = pieces.repartition("lead").sortWithinPartitions("lead", "name")
+                             "lead int, least long, most long, bytes binary")
+    grouped = pieces.repartition("lead").sortWithinPartitions("lead")
     answers = stage(grouped.mapInArrow(
-        _answer(length), "lead long, name long, runs array<struct<low: long, high: long, holder: long>>"), "first-holders")
-    places = docs.mapInArrow(_shared_stretches(length, marked, False), "lead long, name long, id long, start long")
+        _answer(length), "lead int, name long, runs array<struct<low: long, high: long, holder: long>>"), "first-holders")
+    places = docs.mapInArrow(_shared_stretches(length, marked, False), "lead int, name long, id long, start long")
     found = places.join(answers, ["lead", "name"]).select("id", "start", F.inline("runs")).where("holder < id")
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     return found.groupBy("id").agg(F.collect_list(span).alias("spans"))
