@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwood.functions.scan import ordered_rank
+
 KEYS = ("graph",)
 
 
@@ -188,6 +190,22 @@ def vertex_set(entries: DataFrame, meta: DataFrame | None = None,
     return declared.unionByName(outside)
 
 
+def vertex_numbers(entries: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """``vertex`` and its ``number``: 1 to the graph's vertex count in ascending order of id."""
+    k = _keys(keys)
+    ranked = ordered_rank(endpoints(entries, k), k, ["vertex"], "_r")
+    return ranked.select(*k, "vertex", (F.col("_r") + 1).cast("bigint").alias("number"))
+
+
+def renumber(entries: DataFrame, numbers: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """``entries`` with both endpoints replaced by their ``vertex_numbers``."""
+    k = _keys(keys)
+    for end in ("src", "dst"):
+        new = numbers.select(*k, F.col("vertex").alias(end), F.col("number").alias("_number"))
+        entries = entries.join(new, [*k, end]).withColumn(end, F.col("_number")).drop("_number")
+    return entries
+
+
 def block_of(col) -> "F.Column":
     """Id block of a vertex: floor(id / 1024)."""
     c = F.col(col) if isinstance(col, str) else col

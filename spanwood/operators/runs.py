@@ -165,3 +165,38 @@ def regression_alerts(runs: DataFrame, keys: Sequence[str], order: Sequence[str]
             .withColumn("excess_ms", F.col("time_ms") - F.col("prev_mean_ms"))
             .withColumn("prev_runs", F.col("prev_runs").cast("int"))
             .drop("_psd", "pos"))
+
+
+def speedup_ranges(times: DataFrame) -> DataFrame:
+    """Range over graphs of each library's speedup over every other one.
+
+    ``times`` has one row per graph and library with ``time_mean_ms``; times
+    that are null or not above 0 take no part. Among equal speedups the first
+    graph by name is reported.
+    """
+    times = times.where("time_mean_ms > 0")
+    base = times.select("graph", F.col("library").alias("baseline"), F.col("time_mean_ms").alias("base_ms"))
+    pairs = (base.join(times, "graph").where(F.col("baseline") != F.col("library"))
+             .withColumn("speedup", F.col("base_ms") / F.col("time_mean_ms")))
+    ends = pairs.groupBy("baseline", "library").agg(
+        F.count(F.lit(1)).alias("graphs"),
+        F.min(F.struct("speedup", "graph")).alias("low"),
+        F.min(F.struct((-F.col("speedup")).alias("minus"), "graph")).alias("high"))
+    return ends.select("baseline", "library", "graphs", F.col("low.speedup").alias("min_speedup"),
+                       F.col("low.graph").alias("min_graph"), (-F.col("high.minus")).alias("max_speedup"),
+                       F.col("high.graph").alias("max_graph"))
+
+
+def correlations(rows: DataFrame, target: str, measures: Sequence[str]) -> DataFrame:
+    """Pearson correlation of ``target`` with each measure over the rows, one row per measure.
+
+    It is null with fewer than two rows or when either side never changes.
+    """
+    def correlation(measure: str):
+        spread = F.stddev_pop(measure) * F.stddev_pop(target)
+        varies = (F.min(measure) < F.max(measure)) & (F.min(target) < F.max(target))
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(measure, target), spread))))
+
+    found = [F.struct(F.lit(m).alias("measure"), F.count(F.lit(1)).alias("graphs"), correlation(m).alias("correlation"))
+             for m in measures]
+    return rows.agg(F.array(*found).alias("found")).select(F.inline("found"))

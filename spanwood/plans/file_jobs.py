@@ -19,6 +19,7 @@ from spanwood.functions.text import to_finite_double, to_int64
 from spanwood.operators import checks, edges as E
 from spanwood.operators import runs as R
 from spanwood.operators.forest import connected_components, minimum_spanning_forest
+from spanwood.session import stage
 from spanwood.sources import graph_files as gf
 from spanwood.sources import run_logs as rl
 from spanwood.sources import writers as W
@@ -113,8 +114,8 @@ def mtx_file_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- converters
 
-def _mtx_name(col: str, suffix: str):
-    return F.regexp_replace(F.col(col), f"\\{suffix}$", ".mtx")
+def _mtx_name(col: str, suffix: str, new: str = ".mtx"):
+    return F.regexp_replace(F.col(col), f"\\{suffix}$", new)
 
 
 def edge_list_to_mtx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,31 +142,50 @@ def _dimacs_sizes(arcs: DataFrame, files: DataFrame, count_col: DataFrame) -> Da
                     F.coalesce("k", F.lit(0)).alias("k")))
 
 
+def _dimacs_text(arcs: DataFrame, files: DataFrame, rows: DataFrame, field: str, symmetry: str,
+                 order: list[str], values: list[str], suffix: str = ".mtx") -> DataFrame:
+    """One Matrix Market file per good DIMACS file: banner, size line, then ``rows`` by ``order``."""
+    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("k"))
+    sizes = _dimacs_sizes(arcs, files, counts)
+    head = W.header_lines(sizes, [W.mtx_banner(field, symmetry), W.size_line(F.col("n"), F.col("k"))])
+    body = W.number_lines(rows, "file_name", order, F.concat_ws(" ", *values), 3)
+    return head.unionByName(body).select(_mtx_name("file_name", ".gr", suffix).alias("file_name"),
+                                         "line_no", "text")
+
+
+def _dimacs_pairs(arcs: DataFrame) -> DataFrame:
+    """The lightest arc of each unordered pair, a <= b."""
+    return (arcs.groupBy("file_name", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+            .agg(F.min("weight").alias("w")))
+
+
 def dimacs_directed_to_mtx(spark: SparkSession, data_dir: str) -> DataFrame:
     """DIMACS files as integer general Matrix Market text keeping every arc."""
     arcs, files = gf.dimacs_read(_lines(spark, data_dir))
-    counts = arcs.groupBy("file_name").agg(F.count(F.lit(1)).alias("k"))
-    sizes = _dimacs_sizes(arcs, files, counts)
-    head = W.header_lines(sizes, [W.mtx_banner("integer", "general"),
-                                  W.size_line(F.col("n"), F.col("k"))])
-    body = W.number_lines(arcs, "file_name", ["ord"], F.concat_ws(" ", "src", "dst", "weight"), 3)
-    return head.unionByName(body).select(_mtx_name("file_name", ".gr").alias("file_name"),
-                                         "line_no", "text")
+    return _dimacs_text(arcs, files, arcs, "integer", "general", ["ord"], ["src", "dst", "weight"])
 
 
 def dimacs_to_mtx(spark: SparkSession, data_dir: str) -> DataFrame:
     """DIMACS files as integer symmetric Matrix Market text, lightest arc per pair."""
     arcs, files = gf.dimacs_read(_lines(spark, data_dir))
-    pairs = (arcs.groupBy("file_name", F.least("src", "dst").alias("a"),
-                          F.greatest("src", "dst").alias("b"))
-             .agg(F.min("weight").alias("w")))
-    counts = pairs.groupBy("file_name").agg(F.count(F.lit(1)).alias("k"))
-    sizes = _dimacs_sizes(arcs, files, counts)
-    head = W.header_lines(sizes, [W.mtx_banner("integer", "symmetric"),
-                                  W.size_line(F.col("n"), F.col("k"))])
-    body = W.number_lines(pairs, "file_name", ["a", "b"], F.concat_ws(" ", "b", "a", "w"), 3)
-    return head.unionByName(body).select(_mtx_name("file_name", ".gr").alias("file_name"),
-                                         "line_no", "text")
+    return _dimacs_text(arcs, files, _dimacs_pairs(arcs), "integer", "symmetric", ["a", "b"], ["b", "a", "w"])
+
+
+def dimacs_patterns(lines: DataFrame) -> DataFrame:
+    """DIMACS lines as unweighted Matrix Market text in two files per source:
+    distinct pairs in ``.mtx`` and every arc in ``.directed.mtx``. Loops stay."""
+    arcs, files = gf.dimacs_read(lines)
+    pairs = _dimacs_text(arcs, files, _dimacs_pairs(arcs), "pattern", "symmetric", ["a", "b"], ["b", "a"])
+    return pairs.unionByName(
+        _dimacs_text(arcs, files, arcs, "pattern", "general", ["ord"], ["src", "dst"], ".directed.mtx"))
+
+
+def dimacs_pattern_to_mtx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted Matrix Market text of every DIMACS file, undirected and directed.
+
+    ``write_converted`` writes the files; ``dimacs_errors`` names the sources left out.
+    """
+    return dimacs_patterns(_lines(spark, data_dir))
 
 
 def write_converted(lines: DataFrame, out_dir: str) -> None:
@@ -310,12 +330,7 @@ def strict_mtx_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = gf.mtx_header_meta(lines)
     valid = gf.valid_files(gf.mtx_validation(lines, meta))
     good = meta.join(valid.where("valid"), "file_name", "left_semi")
-    data = gf.mtx_data_lines(lines, good)
-    from spanwood.functions.scan import ordered_rank
-    ranked = ordered_rank(data.select("file_name", "line_no", "src", "dst", "weight_raw", "nnz"),
-                          FK, ["line_no"], "_k")
-    rows = (ranked.where(F.col("_k") < F.col("nnz"))
-            .withColumn("weight", gf.leading_digit_weight("weight_raw")))
+    rows = gf.declared_entries(lines, good).withColumn("weight", gf.leading_digit_weight("weight_raw"))
     pairs = E.symmetrize_min(rows.select("file_name", "src", "dst", "weight"), FK)
     forest = minimum_spanning_forest(pairs, FK)
     files = good.select("file_name")
@@ -333,6 +348,37 @@ def strict_mtx_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
+def packed_fit(lines: DataFrame) -> DataFrame:
+    """Whether each Matrix Market file's edges fit 32 bits that hold an id and a weight.
+
+    Ids 0 to n_rows - 1 take ``id_bits`` bits, so weights may reach
+    ``max_weight``. The greatest weight together with the id 2 ** id_bits
+    means "no edge" and is counted as ``reserved``. Files whose size line does
+    not declare at least one row are left out.
+    """
+    meta = gf.mtx_header_meta(lines).where("n_rows >= 1")
+    bits = F.when(F.col("n_rows") == 1, 0).otherwise(F.length(F.bin(F.col("n_rows") - 1)))
+    limits = meta.select("file_name", bits.alias("id_bits")).withColumn(
+        "max_weight", F.when(F.col("id_bits") <= 31, F.expr("shiftright(4294967295L, id_bits)")))
+    edges = gf.declared_entries(lines, meta).where(
+        "src != dst and least(src, dst) >= 1 and greatest(src, dst) <= n_rows")
+    edges = edges.withColumn("weight", gf.capped_digit_weight("weight_raw")).join(limits, "file_name")
+    top = F.expr("weight = max_weight and shiftleft(1L, id_bits) in (src, dst)")
+    counts = edges.groupBy("file_name").agg(F.count_if(F.col("weight") > F.col("max_weight")).alias("heavy"),
+                                            F.count_if(top).alias("top"))
+    fits_ids = F.col("max_weight").isNotNull()
+    out = limits.join(counts, "file_name", "left").select(
+        "file_name", "id_bits", "max_weight",
+        F.when(fits_ids, F.coalesce("heavy", F.lit(0))).alias("too_heavy"),
+        F.when(fits_ids, F.coalesce("top", F.lit(0))).alias("reserved"))
+    return out.withColumn("fits", F.coalesce(F.expr("too_heavy = 0 and reserved = 0"), F.lit(False)))
+
+
+def packed_edge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which Matrix Market files have weights that a packed 32-bit edge can hold."""
+    return packed_fit(_lines(spark, data_dir))
+
+
 def write_strict_run_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the strict forest job and overwrite its result CSV: eight fields,
     six-decimal times, embedded quotes doubled."""
@@ -422,6 +468,37 @@ def library_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.col("mean_spark") / F.col("mean_spla")))
 
 
+def backend_speedup_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest speedup of each backend over every other, and the graphs where they occur."""
+    return R.speedup_ranges(stage(bench_results_table(spark, data_dir), "bench-results"))
+
+
+def speedup_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speedup, forest rounds, mean degree and vertices of each graph that both libraries ran on."""
+    speedups = library_speedup(spark, data_dir).where("speedup is not null").select("graph", "speedup")
+    speedups = stage(speedups, "speedups")
+    entries = graph_entries(spark, data_dir).join(speedups, "graph", "left_semi")
+    forest = minimum_spanning_forest(E.forest_edges(entries), ["graph"])
+    rounds = checks.forest_summary(forest, entries.select("graph").distinct())
+    vertices = E.endpoints(entries).groupBy("graph").agg(F.count(F.lit(1)).alias("vertices"))
+    return (speedups.join(rounds, "graph").join(vertices, "graph")
+            .join(checks.graph_dimensions(entries), "graph")
+            .select("graph", "speedup", F.col("iterations").alias("rounds"),
+                    (2 * F.col("undirected_edges") / F.col("vertices")).alias("mean_degree"), "vertices"))
+
+
+def write_speedup_measures(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the table of speedups and measures behind the correlations."""
+    speedup_measures(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def speedup_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the speedup between the two libraries follows rounds, density and size."""
+    table = stage(speedup_measures(spark, data_dir), "speedup-measures")
+    return R.correlations(table, "speedup", ["rounds", "mean_degree", "vertices"])
+
+
 def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count and the distinct libraries, graphs and families."""
     recs = _family_records(spark, data_dir)

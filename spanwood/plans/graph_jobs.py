@@ -18,6 +18,7 @@ from spanwood.operators.forest import (
     connected_components,
     minimum_spanning_forest,
 )
+from spanwood.session import stage
 from spanwood.sources.tables import graph_entries, graph_families, graph_meta, normalized_runs
 
 K = ["graph"]
@@ -92,6 +93,19 @@ def vertex_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "graph", "vertex")
 
 
+def compact_graph_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry with its graph's vertices renumbered from 1 without gaps."""
+    entries = graph_entries(spark, data_dir).select("graph", "ord", "src", "dst", "weight")
+    numbers = stage(E.vertex_numbers(entries), "vertex-numbers")
+    return E.renumber(entries, numbers).select("graph", "ord", "src", "dst", "weight")
+
+
+def write_vertex_numbers(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the table that leads from new numbers back to the original ids."""
+    E.vertex_numbers(graph_entries(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def edge_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where first-seen weights and lightest weights of a pair disagree."""
     entries = graph_entries(spark, data_dir)

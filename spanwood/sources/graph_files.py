@@ -107,6 +107,14 @@ def mtx_entries(lines: DataFrame, meta: DataFrame | None = None) -> DataFrame:
                                  "weight_raw")
 
 
+def declared_entries(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """The first nnz entry lines of every file in ``meta``; lines beyond the declared count are left out."""
+    data = mtx_data_lines(lines, meta).where(F.col("size_line_no").isNotNull())
+    ranked = ordered_rank(data.select("file_name", "line_no", "src", "dst", "weight_raw", "n_rows", "nnz"),
+                          ["file_name"], ["line_no"], "_k")
+    return ranked.where(F.col("_k") < F.col("nnz")).drop("_k")
+
+
 VALIDATION_RULES = ["no_size_line", "bad_size", "not_square", "too_few_entries",
                     "surplus_entries", "bad_entry", "id_out_of_range"]
 
@@ -250,6 +258,13 @@ def finite_token(col="weight_raw"):
     return to_finite_double(col)
 
 
+def capped_digit_weight(col="weight_raw"):
+    """As ``leading_digit_weight``, with integers of 19 and more digits as the largest BIGINT."""
+    digits = F.regexp_extract(col, "^0*([0-9]*)", 1)
+    value = F.when(F.length(digits) > 18, F.lit(2**63 - 1)).otherwise(F.coalesce(digits.try_cast("bigint"), F.lit(0)))
+    return F.when(F.col(col).rlike("^[0-9]"), value).otherwise(F.lit(1))
+
+
 def leading_digit_weight(col="weight_raw"):
     """Integer of the token's leading ASCII digits, 1 when absent or none."""
     return F.coalesce(leading_digits(col), F.lit(1)).cast("bigint")
