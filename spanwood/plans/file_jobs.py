@@ -24,7 +24,7 @@ from spanwood.sources import graph_files as gf
 from spanwood.sources import run_logs as rl
 from spanwood.sources import writers as W
 from spanwood.sources.ledger import BatchLedger
-from spanwood.sources.tables import graph_entries, graph_families, graph_file_lines, run_log_lines
+from spanwood.sources.tables import graph_entries, graph_families, graph_file_lines, graph_meta, run_log_lines
 from spanwood.sources.tables import normalized_runs
 
 FK = ["file_name"]
@@ -96,6 +96,36 @@ def ingest_mtx_files(spark: SparkSession, data_dir: str, root: str) -> dict[str,
     return {"entries": ledger.read("entries"), "quarantine": ledger.read("quarantine")}
 
 
+def load_entries(lines: DataFrame) -> DataFrame:
+    """Entries of graph files in all three formats; the extension decides the format.
+
+    Matrix Market weights are null unless finite, edge lists have none, and
+    DIMACS files with a malformed line yield nothing.
+    """
+    kinds = {
+        "mtx": gf.mtx_entries(lines).withColumn("weight", to_finite_double("weight_raw")),
+        "edgelist": gf.edge_list_entries(lines).withColumn("weight", F.lit(None)),
+        "dimacs": gf.dimacs_entries(lines),
+    }
+    mtx, edge_list, dimacs = (
+        rows.select("file_name", F.lit(kind).alias("source_format"), "ord", "src", "dst",
+                    F.col("weight").cast("double").alias("weight")) for kind, rows in kinds.items())
+    return mtx.unionByName(edge_list).unionByName(dimacs)
+
+
+def graph_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every graph file as text and load the stored files into one entry table."""
+    return load_entries(W.through_files(_lines(spark, data_dir), "graph-files"))
+
+
+def load_graph_folder(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Write the entry table of the files in ``folder``; returns the graph files that yield no entry."""
+    lines = stage(W.read_text_files(spark, folder), "graph-lines")
+    load_entries(lines).write.mode("overwrite").parquet(out_path)
+    files = lines.where(F.col("file_name").rlike("\\.(mtx|txt|gr)$")).select("file_name").distinct()
+    return files.join(spark.read.parquet(out_path), "file_name", "left_anti")
+
+
 # ---------------------------------------------------------------- profiles
 
 def _mtx_rows_and_meta(lines: DataFrame):
@@ -213,6 +243,36 @@ def write_mtx_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return head.unionByName(body)
 
 
+def prepared_lines(entries: DataFrame, meta: DataFrame) -> DataFrame:
+    """Every graph prepared for benchmarking as real symmetric Matrix Market text.
+
+    Zero-based ids are shifted to start at 1. Graphs that preparation leaves
+    out get no file, and kept ones without edges get the first two lines only.
+    """
+    rows = entries.select("graph", "src", "dst", "weight")
+    kept = meta.join(checks.excluded_graphs(rows, meta), "graph", "left_anti")
+    shift = entries.groupBy("graph").agg(
+        F.when(F.min(F.least("src", "dst")) == 0, 1).otherwise(0).alias("shift"))
+    edges = stage(checks.prepare_graphs(rows, meta).join(shift, "graph").select(
+        F.concat("graph", F.lit(".mtx")).alias("file_name"), (F.greatest("src", "dst") + F.col("shift")).alias("high"),
+        (F.least("src", "dst") + F.col("shift")).alias("low"), "weight"), "prepared-edges")
+    sizes = edges.groupBy("file_name").agg(F.max("high").alias("top"), F.count(F.lit(1)).alias("k"))
+    files = kept.select(F.concat("graph", F.lit(".mtx")).alias("file_name"), "n_rows", "n_cols").join(
+        sizes, "file_name", "left")
+    n = F.coalesce(F.greatest("n_rows", "n_cols", "top"), F.lit(0))
+    head = W.header_lines(files, [W.mtx_banner("real", "symmetric"), W.size_line(n, F.coalesce("k", F.lit(0)))])
+    text = F.concat_ws(" ", "high", "low", shortest_decimal("weight"))
+    return head.unionByName(W.number_lines(edges, "file_name", ["low", "high"], text, 3))
+
+
+def prepared_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every prepared graph as a Matrix Market file and read the entries back from the files."""
+    lines = W.through_files(prepared_lines(graph_entries(spark, data_dir), graph_meta(spark, data_dir)), "prepared-files")
+    meta = gf.mtx_header_meta(lines)
+    return gf.mtx_entries(lines, meta).join(meta.select("file_name", F.col("n_rows").alias("n"), "nnz"), "file_name").select(
+        "file_name", "n", "nnz", "src", "dst", to_finite_double("weight_raw").alias("weight"))
+
+
 # ----------------------------------------------------------------- cleaning
 
 def cleaned_pairs(lines: DataFrame, max_weight: int = 1023) -> DataFrame:

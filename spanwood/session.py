@@ -58,6 +58,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have ``path``, which this run has written, deleted when the application ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in shared storage and read it back.
 
@@ -67,6 +73,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

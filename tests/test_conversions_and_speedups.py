@@ -3,7 +3,8 @@
 import pytest
 
 from spanwood.operators.runs import correlations, speedup_ranges
-from spanwood.plans.file_jobs import dimacs_patterns, packed_fit
+from spanwood.plans.file_jobs import dimacs_patterns, load_entries, packed_fit, prepared_lines
+from spanwood.sources.writers import through_files
 
 
 def lines(spark, files):
@@ -65,3 +66,33 @@ def test_correlations_are_null_where_nothing_varies(spark):
     assert got == {"size": (3, pytest.approx(1.0)), "rounds": (3, None)}
     for few in (rows.limit(1), rows.limit(0)):
         assert [row.correlation for row in correlations(few, "speedup", ["size", "rounds"]).collect()] == [None, None]
+
+
+def test_stored_files_load_as_written(spark):
+    files = {
+        "in/a.mtx": ["%%MatrixMarket matrix coordinate real general", "", "3 3 3", "1 2 1e400", "2 2 -.5\r", "x 1", "3 1"],
+        "in/b.txt": ["# pairs", "4 5 9", "5", "4 5"],
+        "in/c.gr": ["p sp 2 1", "a 1 2 7"],
+        "in/d.gr": ["a 1 2 seven"],
+        "7": ["1 2"],
+    }
+    stored = through_files(lines(spark, files).repartition(3), "test-files")
+    assert sorted(map(tuple, stored.collect())) == sorted(
+        (name, i, text) for name, texts in files.items() for i, text in enumerate(texts, 1))
+    assert {tuple(row) for row in load_entries(stored).collect()} == {
+        ("in/a.mtx", "mtx", 4, 1, 2, None), ("in/a.mtx", "mtx", 5, 2, 2, -0.5), ("in/a.mtx", "mtx", 7, 3, 1, None),
+        ("in/b.txt", "edgelist", 2, 4, 5, None), ("in/b.txt", "edgelist", 4, 4, 5, None),
+        ("in/c.gr", "dimacs", 2, 1, 2, 7.0)}
+
+
+def test_prepared_files_shift_ids_and_keep_weights(spark):
+    meta = spark.createDataFrame(
+        [("zero", "real", "symmetric", 2, 2), ("bare", "real", "general", 4, 3), ("minus", "real", "general", 2, 2)],
+        "graph string, field string, symmetry string, n_rows bigint, n_cols bigint")
+    entries = spark.createDataFrame(
+        [("zero", 0, 2, 1e40), ("zero", 1, 0, 1e-7), ("bare", 1, 1, 5.0), ("minus", 1, 2, -1.0)],
+        "graph string, src bigint, dst bigint, weight double")
+    banner = "%%MatrixMarket matrix coordinate real symmetric"
+    assert {tuple(row) for row in prepared_lines(entries, meta).collect()} == {
+        ("zero.mtx", 1, banner), ("zero.mtx", 2, "3 3 2"), ("zero.mtx", 3, "2 1 1e-07"),
+        ("zero.mtx", 4, f"3 1 {int(1e40)}"), ("bare.mtx", 1, banner), ("bare.mtx", 2, "4 4 0")}
