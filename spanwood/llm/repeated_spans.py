@@ -8,7 +8,10 @@ document with a smaller id. The search runs on sorted suffixes:
    stretches of the same lead.
 2. Leads seen once are passed over. The other stretches are grouped by lead;
    equal ones of many texts collapse before the shuffle and again after it, so a
-   passage that stands in a third of all documents is looked at once.
+   passage that stands in a third of all documents is looked at once. A lead
+   with very many different stretches, such as a common phrase amid different
+   words, is busy: its windows are grouped by the hash of all their bytes, so
+   equal ones still meet, but the lead spreads over many tasks.
 3. A task sorts the suffixes of its stretches and derives their common
    prefixes by increasing length: an interval of suffixes that start with W
    gives, one character further back in the Burrows-Wheeler order, those that
@@ -33,6 +36,7 @@ from spanwood.session import stage
 GRAM = 24
 PORTION_BYTES = 1 << 20
 RANGE_BYTES = 48 << 20  # of text for each range of leads
+BUSY_STRETCHES, SAMPLED = 16_384, 64  # different stretches of a busy lead; one in 64 is counted
 
 
 def _slide(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,33 +63,61 @@ def _stretches(part: Texts, length: int) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(new)
     windows = np.diff(np.r_[start, n])
     start, windows = start[whole[start]], windows[whole[start]]
-    return owner[start], start, windows, lead[start], codes
+    # more windows than a gram has around it share a lead only where text repeats itself
+    start, windows, lead = _split(start, windows, lead[start], np.full(len(start), length - GRAM + 1))
+    return owner[start], start, windows, lead, codes
+
+
+def _split(start: np.ndarray, windows: np.ndarray, lead: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches cut into ones of at most ``most`` windows."""
+    pieces = -(-windows // most)
+    again = np.repeat(np.arange(len(start)), pieces)
+    step = (np.arange(len(again)) - (np.cumsum(pieces) - pieces)[again]) * most[again]
+    return start[again] + step, np.minimum(windows[again] - step, most[again]), lead[again]
 
 
 def _leads(length: int, ranges: int):
-    """The leads of each text, by range."""
+    """The leads of each text, by range, and a sample of the different stretches of each lead."""
+    def cut(lead: np.ndarray, values: np.ndarray) -> list[bytes]:
+        bounds = np.searchsorted((lead >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+        return [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch["text"], 1 << 20):
-                owner, _, _, lead, _ = _stretches(part, length)
+                owner, start, windows, lead, codes = _stretches(part, length)
+                name = substring_hashes(codes, start, start + windows + length - 1)
+                drawn = np.flatnonzero(name % np.uint64(SAMPLED) == 0)
+                drawn = drawn[np.argsort(lead[drawn], kind="stable")]
+                drawn_lead = lead[drawn]
+                sample = (drawn_lead << np.uint64(32)) | (name[drawn] >> np.uint64(32))
                 order = np.argsort(lead, kind="stable")
                 lead, owner = lead[order], owner[order]
                 lead = lead[np.r_[True, (lead[1:] != lead[:-1]) | (owner[1:] != owner[:-1])]] if len(lead) else lead
-                bounds = np.searchsorted((lead >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
-                lead = lead.astype(np.uint32)  # range and lower half tell leads apart well enough
+                lead = lead[np.r_[True, True, lead[2:] != lead[:-2]][:len(lead)]]  # two texts are several
+                # the lower half and the range tell leads apart well enough
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(ranges), pa.int64()), pa.array([lead[a:b].tobytes() for a, b in zip(bounds, bounds[1:])])],
-                    names=["range", "leads"])
+                    [pa.array(range(ranges), pa.int64()), pa.array(cut(lead, lead.astype(np.uint32)), pa.binary()),
+                     pa.array(cut(drawn_lead, sample), pa.binary())],
+                    names=["range", "leads", "sample"])
     return collect
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the leads that several texts have; two leads that agree in their lower half count as one."""
-    leads = [np.frombuffer(blob.as_buffer(), np.uint32) for batch in batches for blob in batch["leads"]]
-    leads = np.sort(np.concatenate(leads)) if leads else np.zeros(0, np.uint32)
-    spots = np.unique(leads[1:][leads[1:] == leads[:-1]] % np.uint32(1 << SPOT_BITS)).astype(np.int64)
-    for low in range(0, len(spots), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(spots[low:low + 100_000])], names=["spot"])
+def _repeated(busy_stretches: int):
+    """Places of the leads that several texts have, and whether one is busy; leads that agree in their lower half count as one."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leads, sample = [np.zeros(0, np.uint32)], np.zeros(0, np.uint64)
+        for batch in batches:
+            leads += [np.frombuffer(blob.as_buffer(), np.uint32) for blob in batch["leads"]]
+            sample = np.unique(np.concatenate([sample, *(np.frombuffer(blob.as_buffer(), np.uint64) for blob in batch["sample"])]))
+        leads = np.sort(np.concatenate(leads))
+        spots = np.unique(leads[1:][leads[1:] == leads[:-1]] % np.uint32(1 << SPOT_BITS)).astype(np.int64)
+        lead, count = np.unique(sample >> np.uint64(32), return_counts=True)
+        busy = np.isin(spots, (lead[count > busy_stretches // SAMPLED] % np.uint64(1 << SPOT_BITS)).astype(np.int64))
+        for low in range(0, len(spots), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(spots[low:low + 100_000]), pa.array(busy[low:low + 100_000])],
+                                             names=["spot", "busy"])
+    return find
 
 
 def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
@@ -95,16 +127,21 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
 
 
-def _shared_stretches(length: int, marked, with_bytes: bool):
-    """Stretches whose lead several texts may have."""
+def _shared_stretches(length: int, marked, busy, with_bytes: bool):
+    """Stretches whose lead several texts may have; windows of busy leads one by one, led by their own hash."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch["text"], 1 << 20):
                 owner, start, windows, lead, codes = _stretches(part, length)
                 keep = is_marked(marked.value, lead % np.uint64(1 << SPOT_BITS))
-                owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep].astype(np.uint32).view(np.int32)
+                owner, start, windows, lead = owner[keep], start[keep], windows[keep], lead[keep]
+                single = is_marked(busy.value, lead % np.uint64(1 << SPOT_BITS))
+                pieces = np.where(single, windows, 1)
+                start, windows, lead = _split(start, windows, lead, np.where(single, 1, windows))
+                owner, single = np.repeat(owner, pieces), np.repeat(single, pieces)
                 size = windows + length - 1
                 name = substring_hashes(codes, start, start + size)
+                lead = np.where(single, name >> np.uint64(32), lead).astype(np.uint32).view(np.int32)
                 ids = batch["id"].to_numpy()[owner + part.first]
                 if with_bytes and len(name):
                     order = np.argsort(name, kind="stable")
@@ -184,18 +221,26 @@ def _flat(pieces: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def _different(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One row for each different stretch of a lead, in the order of leads, and the names of the stretches."""
+    lead, least, most = (rows[column].to_numpy() for column in ("lead", "least", "most"))
+    data, ends = _flat(rows["bytes"])
+    name = substring_hashes(prefix_codes(data), ends[:-1], ends[1:]).view(np.int64)
+    order = np.lexsort((name, lead))
+    lead, name = lead[order], name[order]
+    first = np.flatnonzero(np.r_[True, (lead[1:] != lead[:-1]) | (name[1:] != name[:-1])])
+    columns = [pa.array(lead[first]), pa.array(np.minimum.reduceat(least[order], first)),
+               pa.array(np.maximum.reduceat(most[order], first)), rows["bytes"].take(pa.array(order[first]))]
+    return pa.table(columns, names=["lead", "least", "most", "bytes"]), name[first]
+
+
 def _answer(length: int):
     """Runs of windows with one first holder, for each different stretch that a later document repeats."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
+        rows, name = _different(rows)
         lead, least, most = (rows[column].to_numpy() for column in ("lead", "least", "most"))
         data, ends = _flat(rows["bytes"])
-        name = substring_hashes(prefix_codes(data), ends[:-1], ends[1:]).view(np.int64)
-        order = np.lexsort((name, lead))
-        lead, name = lead[order], name[order]
-        first = np.flatnonzero(np.r_[True, (lead[1:] != lead[:-1]) | (name[1:] != name[:-1])])
-        data, ends = _flat(rows["bytes"].take(pa.array(order[first])))
-        size, lead, name = np.diff(ends), lead[first], name[first]
-        least, most = np.minimum.reduceat(least[order], first), np.maximum.reduceat(most[order], first)
+        size = np.diff(ends)
         new = np.r_[True, lead[1:] != lead[:-1]]
         several = ~(new & np.r_[new[1:], True])  # stretches that are not the only one with their lead
         holder, inside = np.repeat(least, size), np.repeat(several, size)
@@ -216,16 +261,19 @@ def _answer(length: int):
                                           names=["lead", "name", "runs"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
+        waiting, enough = None, PORTION_BYTES
         for batch in batches:  # sorted by lead
             rows = pa.Table.from_batches([batch])
             waiting = pa.concat_tables([waiting, rows]) if waiting else rows
-            if waiting["bytes"].nbytes >= PORTION_BYTES:
+            if waiting["bytes"].nbytes >= enough:
                 lead = waiting["lead"].to_numpy()
                 whole = int(np.searchsorted(lead, lead[-1]))  # the last lead may go on in the next batch
                 if whole:
                     yield solve(waiting.slice(0, whole))
                     waiting = waiting.slice(whole)
+                else:  # the same few stretches from many tasks
+                    waiting, _ = _different(waiting)
+                enough = max(PORTION_BYTES, 2 * waiting["bytes"].nbytes)
         if waiting:
             yield solve(waiting)
     return answer
@@ -261,14 +309,16 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // RANGE_BYTES
-    leads = docs.select("text").mapInArrow(_leads(length, ranges), "range long, leads binary")
-    marked = mark_spots(leads.repartition(ranges, "range").mapInArrow(_repeated, "spot long"))
-    pieces = docs.mapInArrow(_shared_stretches(length, marked, True),
+    leads = docs.select("text").mapInArrow(_leads(length, ranges), "range long, leads binary, sample binary")
+    shared = stage(leads.repartition(ranges, "range").mapInArrow(
+        _repeated(BUSY_STRETCHES), "spot long, busy boolean"), "shared-leads")
+    marked, busy = mark_spots(shared.select("spot")), mark_spots(shared.where("busy").select("spot"))
+    pieces = docs.mapInArrow(_shared_stretches(length, marked, busy, True),
                              "lead int, least long, most long, bytes binary")
     grouped = pieces.repartition("lead").sortWithinPartitions("lead")
     answers = stage(grouped.mapInArrow(
         _answer(length), "lead int, name long, runs array<struct<low: long, high: long, holder: long>>"), "first-holders")
-    places = docs.mapInArrow(_shared_stretches(length, marked, False), "lead int, name long, id long, start long")
+    places = docs.mapInArrow(_shared_stretches(length, marked, busy, False), "lead int, name long, id long, start long")
     found = places.join(answers, ["lead", "name"]).select("id", "start", F.inline("runs")).where("holder < id")
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     return found.groupBy("id").agg(F.collect_list(span).alias("spans"))
