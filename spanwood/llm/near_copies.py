@@ -31,7 +31,7 @@ from spanwood.session import stage
 BANDS, ROWS = 21, 6  # a pair at similarity 0.85 shares no band in 5 cases of 100,000; at 0.8 in 2 of 1,000
 CODE_BITS = np.uint64(12)  # a shingle is known by the upper 52 bits of its hash
 CROWDED = 32
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 18, 2000  # a task holds tables of documents by documents
 COMPARE = 18  # signature values compared before each look at the posterior
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 
@@ -211,7 +211,8 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     relatives = families.join(sets, "id").join(marks, "id")
     weight = relatives.groupBy("component").agg(
-        F.ceil(F.sum(F.length("codes")) / 8 / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum(F.length("codes")) / 8 / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS))
+        .cast("int").alias("blocks"))
     relatives = relatives.join(weight, "component").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
     relatives = relatives.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     block_pair = [F.col("component"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
