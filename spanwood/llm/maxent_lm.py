@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +133,8 @@ PACKED = "range long, batch long, codes binary, docs binary, counts binary, ids
 def _count_words(weights, ranges: int):
     """Each batch of documents as one row per range of word hashes, and one row with what is known already."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        first_name = TaskContext.get().partitionId() << 32
+        for name, batch in enumerate(batches, first_name):
             if not len(batch):
                 continue
             ids, held = batch["id"].to_numpy(zero_copy_only=False), batch["held_out"].to_numpy(zero_copy_only=False)
@@ -153,7 +155,6 @@ def _count_words(weights, ranges: int):
                 docs.append((key[first] >> np.uint64(52)).astype(np.uint32) + np.uint32(part.first))
                 counts.append(np.diff(np.r_[first, len(key)]).astype(np.uint32))
             keys, docs, counts = map(np.concatenate, (keys, docs, counts))
-            name = int(mix(np.array([ids[0], ids[-1]]).astype(np.uint64) + np.uint64(len(ids)))[0] >> np.uint64(1))
             signed = np.where(held[docs], 0, 1).astype(np.uint8)
             place = (mix(keys) % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(place.astype(np.uint16) if ranges < 65536 else place, kind="stable")
@@ -234,8 +235,9 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     weights = rows.sparkSession.sparkContext.broadcast(train_weights(rows.where("not held_out")))
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     ranges = 1 + total // RANGE_BYTES
-    sent = rows.mapInArrow(_count_words(weights, ranges), PACKED).repartition(ranges, "range")
-    answers = stage(sent.mapInArrow(_own_ranges, PACKED), "word-sums")
+    # written first, so that a repeated task finds the same batches under the same names
+    sent = stage(rows.mapInArrow(_count_words(weights, ranges), PACKED), "batch-words")
+    answers = stage(sent.repartition(ranges, "range").mapInArrow(_own_ranges, PACKED), "word-sums")
     sizes = np.zeros((2, CLASSES))
     for row in answers.where("range = -1").select("docs").toLocalIterator():  # one row per range
         sizes += np.frombuffer(row["docs"]).reshape(2, -1)
