@@ -13,6 +13,7 @@ one source with a third of all rows spreads over many tasks.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,19 +32,21 @@ STREAM_SEGMENTS = 1024
 def allot(sizes: list[int], weights: list[float], total: float, least: float = 0.0, most: float = 2.0) -> list[float]:
     """Words to take of each source: ``total`` shared by weight.
 
-    Each source gets between ``least`` and ``most`` times its size; what one
-    source cannot take is shared again among the others by weight.
+    Each source gets its weight times a common unit, but at least ``least``
+    and at most ``most`` times its size. The unit is such that the targets
+    add up to ``total``, as far as these bounds allow.
     """
-    targets = [least * size for size in sizes]
-    open_sources = [i for i, size in enumerate(sizes) if size]
-    while open_sources:
-        left = total - sum(targets)
-        unit = left / sum(weights[i] for i in open_sources)
-        full = [i for i in open_sources if targets[i] + unit * weights[i] > most * sizes[i]]
-        for i in full or open_sources:
-            targets[i] = most * sizes[i] if full else targets[i] + unit * weights[i]
-        open_sources = [i for i in open_sources if i not in full] if full else []
-    return targets
+    def held(unit: float) -> list[float]:
+        return [min(max(unit * weight, least * size), most * size) for size, weight in zip(sizes, weights)]
+
+    # between two units at which a source meets a bound, the targets grow evenly
+    turns = sorted(bound * size / weight for size, weight in zip(sizes, weights) if weight for bound in (least, most))
+    at = bisect_right(turns, total, key=lambda unit: sum(held(unit)))
+    if at in (0, len(turns)):
+        return held(turns[-1] if at else 0)
+    low, high = held(turns[at - 1]), held(turns[at])
+    part = (total - sum(low)) / (sum(high) - sum(low))
+    return [a + part * (b - a) for a, b in zip(low, high)]
 
 
 def _running(rows: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
