@@ -26,13 +26,16 @@ from spanwood.session import stage
 MAX_DIRECTORY_BITS = 20
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row id, text) to (row id, key, digest) of the text lower-cased in A-Z."""
-    for batch in batches:
-        digests = [hashlib.sha256((text.as_py() or "").encode().lower()).digest() for text in batch["text"]]
-        keys = [int.from_bytes(hashlib.blake2b(d, digest_size=8).digest(), "big", signed=True) for d in digests]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(keys, pa.int64()), pa.array(digests, pa.binary())],
-                                         names=["id", "key", "digest"])
+def _sign(keep: list[str]):
+    """Columns ``keep`` of each row, with the key and digest of its text lower-cased in A-Z."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [hashlib.sha256((text.as_py() or "").encode().lower()).digest() for text in batch["text"]]
+            keys = [int.from_bytes(hashlib.blake2b(d, digest_size=8).digest(), "big", signed=True) for d in digests]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in keep), pa.array(keys, pa.int64()), pa.array(digests, pa.binary())],
+                names=[*keep, "key", "digest"])
+    return sign
 
 
 def split_directory(prefix_counts: dict[int, int], bits: int, bucket_entries: int) -> list[tuple[int, int, int]]:
@@ -62,12 +65,12 @@ def split_directory(prefix_counts: dict[int, int], bits: int, bucket_entries: in
 
 
 def build_index(signed: DataFrame, bucket_entries: int = 65_536) -> DataFrame:
-    """The index as a table: bucket, key, chain, digest, keep_id, group_size.
+    """The index as a table: bucket, key, chain, digest, keep (id and row), group_size.
 
     ``chain`` numbers the different texts behind one key from 0.
     """
     spark = signed.sparkSession
-    entries = stage(signed.groupBy("key", "digest").agg(F.max("id").alias("keep_id"),
+    entries = stage(signed.groupBy("key", "digest").agg(F.max(F.struct("id", "row")).alias("keep"),
                                                         F.count(F.lit(1)).alias("group_size")), "copy-entries")
     bits = min(MAX_DIRECTORY_BITS, max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_entries)) + 3))
     prefix = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
@@ -78,42 +81,50 @@ def build_index(signed: DataFrame, bucket_entries: int = 65_536) -> DataFrame:
     slot = F.shiftrightunsigned("key", 64 - depth).cast("int") if depth else F.lit(0)
     owners = entries.withColumn("slot", slot).join(directory, "slot").repartition("bucket")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest")) - 1
-    return stage(owners.select("bucket", "key", chain.alias("chain"), "digest", "keep_id", "group_size"), "copy-index")
+    return stage(owners.select("bucket", "key", chain.alias("chain"), "digest", "keep", "group_size"), "copy-index")
 
 
-def _differing(docs: DataFrame, signed: DataFrame, index: DataFrame) -> int:
+def _differing(docs: DataFrame) -> int:
     """Texts that share key and digest with a text of other bytes."""
-    repeated = index.where("group_size > 1").select("key", "digest")
-    members = signed.join(repeated, ["key", "digest"], "left_semi")
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     body = F.translate(F.coalesce("text", F.lit("")), letters, letters.lower())
-    bodies = docs.join(members, "id").groupBy("key", "digest", body.alias("body")).agg(F.count(F.lit(1)))
+    signed = docs.select(body.alias("text")).mapInArrow(_sign(["text"]), "text string, key long, digest binary")
+    bodies = signed.groupBy("key", "digest", "text").agg(F.count(F.lit(1)))
     return bodies.groupBy("key", "digest").count().where("count > 1").count()
 
 
+def _find(docs: DataFrame, bucket_entries: int) -> DataFrame:
+    """Each row (row, id, text) with its group's size and the row that is kept of it."""
+    id_type = docs.schema["id"].dataType.simpleString()
+    signed = stage(docs.mapInArrow(_sign(["row", "id"]), f"row long, id {id_type}, key long, digest binary"), "copy-keys")
+    index = build_index(signed, bucket_entries)
+    if _differing(docs):
+        raise RuntimeError("two different texts have one SHA-256 digest")
+    return (signed.join(index.select("key", "digest", "keep", "group_size"), ["key", "digest"])
+            .withColumn("kept", F.col("row") == F.col("keep.row")))
+
+
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bucket_entries: int = 65_536) -> DataFrame:
     """One row per document: its id, keep_id, group_size, kept, text_sha256.
 
-    Of equal texts the row with the largest id is kept. A null text counts as
-    empty, so null and empty texts are copies of each other. Rows with the
-    same id count as one document for ``kept``; a null id is never kept unless
-    it is alone. An empty table gives an empty result, and other columns of
+    Of equal texts one row is kept, the one with the largest id; of several
+    with that id, any one. A null id is kept only if the group has no other.
+    A null text counts as empty, so null and empty texts are copies of each
+    other. An empty table gives an empty result, and other columns of
     ``docs`` play no part, whatever their names.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    signed = stage(docs.mapInArrow(_sign, f"id {id_type}, key long, digest binary"), "copy-keys")
-    index = build_index(signed, bucket_entries)
-    if _differing(docs, signed, index):
-        raise RuntimeError("two different texts have one SHA-256 digest")
-    rows = signed.join(index.select("key", "digest", "keep_id", "group_size"), ["key", "digest"])
-    kept = F.col("id").eqNullSafe(F.col("keep_id"))
-    return rows.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"),
+    rows = _find(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                             F.col(text_col).alias("text")), bucket_entries)
+    return rows.select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size", "kept",
                        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that repeat another row's text."""
-    dropped = find_copies(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                bucket_entries: int = 65_536) -> DataFrame:
+    """``docs`` with one row for each distinct text."""
+    # written, so that the row numbers are the same whenever they are read
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")), "numbered-rows")
+    named = rows.select("row", F.col("record")[id_col].alias("id"), F.col("record")[text_col].alias("text"))
+    dropped = _find(named, bucket_entries).where("not kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("record.*")
