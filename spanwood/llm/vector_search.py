@@ -103,12 +103,15 @@ def fit_router(vectors: np.ndarray, parts: int, k: int, recall: float, steps: in
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Ids and vectors with finite values, not all zero, and of the usual length."""
+    """One vector for each id, with finite values, not all zero, and of the usual length."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("id").isNotNull() & fine & F.exists("vector", lambda x: x != 0))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    rows = rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    return stage(rows.groupBy("id").agg(F.min("vector").alias("vector")), "distinct-vectors")
 
 
 def _matrix(items: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,16 +128,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     id is no candidate. Scores are inner products in double precision, ties go
     to the smaller id. Null and zero vectors, vectors with null or non-finite
     values or of an unusual length take no part. Rows repeated with one id
-    count once. The router is fitted on the ``sample_rows`` vectors with the
+    count once, with the least of their vectors. The router is fitted on the ``sample_rows`` vectors with the
     smallest hash of the id; every vector is indexed.
     """
     rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas().drop_duplicates("id")
-    count = rows.count()
-    known = np.stack(sample["vector"]) if len(sample) else np.zeros((0, 1))
+    if not len(sample):
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    count, known = rows.count(), np.stack(sample["vector"])
     parts = max(1, min(-(-count // partition_rows), len(sample) // 128))
     router, known_ids = fit_router(known, parts, k, recall), sample["id"].to_numpy()
-    known_part = router.ranked(known)[:, 0] if len(known) else known_ids
+    known_part = router.ranked(known)[:, 0]
 
     def route(visits: int):
         def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -26,3 +26,11 @@ def test_small_and_empty_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<double>")
     assert [(r["query_id"], r["vec_id"]) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1), (0, 2)]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_take_no_place_of_other_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(100, 8)).round(2)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 10, "vec_id long, embedding array<double>")
+    found = nearest(table, table.where("vec_id = 0")).toPandas().sort_values("rank")
+    score = (vectors * vectors[0]).sum(1)
+    assert list(found["vec_id"]) == list(np.argsort(-score[1:], kind="stable")[:20] + 1)
