@@ -14,6 +14,9 @@ from spanwood.llm.quality_trees import score_quality
 from spanwood.llm.repeated_spans import cut_repeats
 from spanwood.llm.shuffled_shards import shuffle_into_shards
 from spanwood.llm.source_mix import mix_sources, words_taken
+from spanwood.llm.target_sample import draw_like_target
+from spanwood.llm.token_alignment import align_tokens
+from spanwood.llm.toxic_passages import score_toxicity
 from spanwood.llm.vector_search import nearest
 
 
@@ -33,6 +36,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = score_toxicity(docs, labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted",
+                         F.size("passages").alias("n_passages"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document in twenty, drawn by its resemblance to the benchmark texts."""
+    return draw_like_target(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    return align_tokens(_documents(spark, data_dir))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture of all sources takes."""
     taken = words_taken(*mix_sources(_documents(spark, data_dir)))
