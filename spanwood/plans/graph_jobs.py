@@ -18,6 +18,8 @@ from spanwood.operators.forest import (
     connected_components,
     minimum_spanning_forest,
 )
+from spanwood.operators.linkage import single_linkage
+from spanwood.operators.rooted import last_on_path, replacements, root_forest
 from spanwood.session import stage
 from spanwood.sources.tables import graph_entries, graph_families, graph_meta, normalized_runs
 
@@ -195,6 +197,43 @@ def forest_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.verify_forest(entries, forest_of(entries))
 
 
+# ------------------------------------------------------- trees and their paths
+
+def _edges_and_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    edges = stage(E.forest_edges(graph_entries(spark, data_dir)).select("graph", "src", "dst", "weight"), "simple-edges")
+    return edges, stage(minimum_spanning_forest(edges, K), "forest")
+
+
+def forest_replacement_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every forest edge, the lightest edge that reconnects its tree if it fails; bridges have none."""
+    found = replacements(*_edges_and_forest(spark, data_dir))
+    return found.select("graph", "src", "dst", "weight", F.col("new").isNull().alias("bridge"), F.col("new.src").alias("new_src"),
+                        F.col("new.dst").alias("new_dst"), F.col("new.weight").alias("new_weight"))
+
+
+def unused_edge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every edge outside the forest, the forest edge that it rivals and how much too heavy it is."""
+    edge, rival = F.col("edge"), F.col("rival")
+    return last_on_path(*_edges_and_forest(spark, data_dir)).select(
+        "graph", edge["src"].alias("src"), edge["dst"].alias("dst"), edge["weight"].alias("weight"), rival["src"].alias("rival_src"),
+        rival["dst"].alias("rival_dst"), rival["weight"].alias("rival_weight"), (edge["weight"] - rival["weight"]).alias("gap"))
+
+
+def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster hierarchy of every graph: which two clusters each forest edge joins, lightest edge first."""
+    return single_linkage(forest_of(graph_entries(spark, data_dir)))
+
+
+def rooted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex with its parent, depth and distance in a tree hung from the smallest id, and what lies behind it."""
+    entries = graph_entries(spark, data_dir)
+    hung = root_forest(stage(forest_of(entries), "forest"))
+    found = E.endpoints(entries).join(hung, ["graph", "vertex"], "left")
+    return found.select("graph", "vertex", F.coalesce("root", "vertex").alias("root"), "parent", "weight",
+                        F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
+                        F.coalesce("behind", F.lit(1)).cast("bigint").alias("behind"))
+
+
 # ---------------------------------------------------------------- components
 
 def components_per_graph(spark: SparkSession, data_dir: str) -> DataFrame:
