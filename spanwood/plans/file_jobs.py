@@ -10,20 +10,22 @@ writes.
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.numbers import fixed_decimals, shortest_decimal
-from spanwood.functions.text import to_finite_double, to_int64
+from spanwood.functions.text import base_name, to_finite_double, to_int64
 from spanwood.operators import checks, edges as E
 from spanwood.operators import runs as R
 from spanwood.operators.forest import connected_components, minimum_spanning_forest
-from spanwood.session import stage
+from spanwood.session import delete_at_exit, scratch_dir, stage
 from spanwood.sources import graph_files as gf
 from spanwood.sources import run_logs as rl
 from spanwood.sources import writers as W
 from spanwood.sources.ledger import BatchLedger
+from spanwood.sources.run_store import RunLogStore
 from spanwood.sources.tables import graph_entries, graph_families, graph_file_lines, graph_meta, run_log_lines
 from spanwood.sources.tables import normalized_runs
 
@@ -374,9 +376,10 @@ def log_mtx_forest_benchmark(spark: SparkSession, data_dir: str, log_dir: str) -
     result = mtx_forest_benchmark(spark, data_dir).persist()
     result.count()
     elapsed_ms = (time.perf_counter() - started) * 1000.0
-    log = result.select("file_name", "vertices", "edges", "mst_weight", "mst_edges",
-                        F.lit(spark.sparkContext.defaultParallelism).alias("cores"),
-                        F.lit(round(elapsed_ms, 2)).alias("time_ms"))
+    log = result.select(
+        F.lit("spanwood").alias("library"), base_name("file_name").alias("graph"), "vertices", "edges",
+        F.lit(spark.sparkContext.defaultParallelism).alias("cores"), "mst_weight", "mst_edges",
+        F.lit(round(elapsed_ms, 2)).alias("time_ms"))
     new = not path_exists(spark, log_dir)
     log.coalesce(1).write.mode("append").option("header", new).csv(log_dir)
     result.unpersist()
@@ -570,17 +573,40 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
                     joined("graph").alias("graphs"), joined("family").alias("families"))
 
 
-def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered runs rendered as one eight-column result CSV per library and graph."""
-    runs = normalized_runs(spark, data_dir).withColumn(
-        "file_name", F.concat("library", F.lit("_"), "graph", F.lit(".csv")))
+def _run_line() -> Column:
+    """The eight fields of a delivered run as a line of a result log."""
     t = F.when(F.col("time_ms").isNull(), F.lit("")).when(
         F.col("library") == "spark", fixed_decimals("time_ms", 2)).otherwise(fixed_decimals("time_ms", 6))
-    text = F.concat_ws(",", W.csv_field(F.col("library")),
+    return F.concat_ws(",", W.csv_field(F.col("library")),
                        W.csv_field(F.concat("graph", F.lit(".mtx"))),
                        W.csv_field(F.col("vertices")), W.csv_field(F.col("edges")),
                        W.csv_field(F.col("cores")), W.csv_field(shortest_decimal("mst_weight")),
                        W.csv_field(F.col("mst_edges")), t)
+
+
+def run_log_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the delivered runs to the existing result logs and read every log that got runs.
+
+    The logs are kept under ``root``. A job that stops and is repeated with the
+    same ``root`` appends no run twice; without one, they last as long as the session.
+    """
+    if root is None:
+        root = scratch_dir(spark, f"run-logs-{uuid.uuid4().hex}")
+        delete_at_exit(spark, root)
+    store = RunLogStore(spark, root)
+    store.take_over(_runs_lines(spark, data_dir))
+    runs = normalized_runs(spark, data_dir)
+    store.append(runs.select("run_id", "started_at", F.concat("library", F.lit("_"), "graph", F.lit(".csv")).alias("log"),
+                             _run_line().alias("text")))
+    lines = store.lines()
+    return rl.run_log_records(lines.join(lines.where("run_id is not null").select("file_name").distinct(), "file_name", "left_semi"))
+
+
+def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered runs rendered as one eight-column result CSV per library and graph."""
+    runs = normalized_runs(spark, data_dir).withColumn(
+        "file_name", F.concat("library", F.lit("_"), "graph", F.lit(".csv")))
+    text = _run_line()
     body = W.number_lines(runs, "file_name", ["started_at", "run_id"], text, 2)
     head = W.header_lines(runs.select("file_name").distinct(), [F.lit(rl.HEADER)])
     return head.unionByName(body)
