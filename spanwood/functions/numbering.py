@@ -1,4 +1,4 @@
-"""Positions of rows in an order, counted across sorted partitions.
+"""Positions of rows in an order, counted across sorted partitions, and quantiles from them.
 
 A window over a group sorts the whole group in one task. Here all rows are
 range-partitioned by group and order together, so a group of any size spreads
@@ -35,3 +35,30 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column | st
     found = join_on(placed, runs, [*group, "_part"])
     position = F.col("_at") - F.col("_first") + F.col("_before") + start
     return found.withColumn(out, position).drop("_at", "_part", "_first", "_before")
+
+
+def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
+                    probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between order
+    statistics at position p(n - 1), as NumPy and pandas compute them.
+
+    Returns (group, n, one column per entry of ``probs``). Only the two order
+    statistics around each position are selected, by a join on rank.
+    """
+    group = list(group)
+    vals = df.select(*group, F.col(value).alias("_x")).where(F.col("_x").isNotNull())
+    ranked = number_rows(vals, group, ["_x"], "_r", start=0)
+    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    targets = counts.select(*group, "n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
+        for name, p in probs.items()])).alias("t")).select(*group, "n", "t.q", "t.pos")
+    targets = targets.withColumns({"_lo": F.floor("pos").cast("bigint"),
+                                   "_hi": F.least(F.ceil("pos"), F.col("n") - 1).cast("bigint")})
+    wanted = targets.select(*group, "q", "pos", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
+    picked = join_on(ranked, wanted, [*group, "_r"], "inner")
+    lohi = picked.groupBy(*group, "q", "pos").agg(
+        F.min_by("_x", "_r").alias("lo_v"), F.max_by("_x", "_r").alias("hi_v"),
+        F.min("_r").alias("lo_r"))
+    value_at = F.col("lo_v") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_v") - F.col("lo_v"))
+    wide = lohi.groupBy(*group).pivot("q", list(probs)).agg(F.first(value_at))
+    return join_on(counts, wide, group, "left")

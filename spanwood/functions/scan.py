@@ -1,4 +1,4 @@
-"""Skew-safe ordered computations: running aggregates, ranks and exact quantiles.
+"""Skew-safe running aggregates.
 
 A window partitioned by a group key sends the whole group to one task, which
 fails when one graph or library holds a large share of the rows. These
@@ -76,39 +76,3 @@ def running_aggregate(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     else:
         combined = F.least("_local", "_carry")
     return joined.withColumn(out, combined).drop("_v", "_seg", "_local", "_carry")
-
-
-def ordered_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                 out: str = "rank", partitions: int | None = None) -> DataFrame:
-    """0-based position of each row within its group by ``order``."""
-    ranked = running_aggregate(df, group, order, F.lit(1), "sum", "_pos",
-                               inclusive=True, partitions=partitions)
-    return ranked.withColumn(out, (F.col("_pos") - 1).cast("bigint")).drop("_pos")
-
-
-def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
-                    probs: dict[str, float], partitions: int | None = None) -> DataFrame:
-    """Exact quantiles per group by linear interpolation between order
-    statistics at position p(n - 1), as NumPy and pandas compute them.
-
-    Returns (group, n, one column per entry of ``probs``). Only the two order
-    statistics around each position are selected, by a join on rank.
-    """
-    group = list(group)
-    vals = df.select(*group, F.col(value).alias("_x")).where(F.col("_x").isNotNull())
-    ranked = ordered_rank(vals.withColumn("_tie", F.monotonically_increasing_id()), group,
-                          ["_x", "_tie"], "_r", partitions)
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(*group, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
-        for name, p in probs.items()])).alias("t")).select(*group, "n", "t.q", "t.pos")
-    targets = targets.withColumns({"_lo": F.floor("pos").cast("bigint"),
-                                   "_hi": F.least(F.ceil("pos"), F.col("n") - 1).cast("bigint")})
-    wanted = targets.select(*group, "q", "pos", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = join_on(ranked, wanted, [*group, "_r"], "inner")
-    lohi = picked.groupBy(*group, "q", "pos").agg(
-        F.min_by("_x", "_r").alias("lo_v"), F.max_by("_x", "_r").alias("hi_v"),
-        F.min("_r").alias("lo_r"))
-    value_at = F.col("lo_v") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_v") - F.col("lo_v"))
-    wide = lohi.groupBy(*group).pivot("q", list(probs)).agg(F.first(value_at))
-    return join_on(counts, wide, group, "left")

@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwood.functions.scan import ordered_rank
+from spanwood.functions.numbering import number_rows
 
 KEYS = ("graph",)
 
@@ -193,7 +193,7 @@ def vertex_set(entries: DataFrame, meta: DataFrame | None = None,
 def vertex_numbers(entries: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """``vertex`` and its ``number``: 1 to the graph's vertex count in ascending order of id."""
     k = _keys(keys)
-    ranked = ordered_rank(endpoints(entries, k), k, ["vertex"], "_r")
+    ranked = number_rows(endpoints(entries, k), k, ["vertex"], "_r", start=0)
     return ranked.select(*k, "vertex", (F.col("_r") + 1).cast("bigint").alias("number"))
 
 

@@ -12,7 +12,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwood.functions.scan import exact_quantiles, join_on, ordered_rank, running_aggregate
+from spanwood.functions.numbering import exact_quantiles, number_rows
+from spanwood.functions.scan import join_on, running_aggregate
 from spanwood.functions.stats import t_critical_975
 from spanwood.session import checkpoint_dir
 
@@ -147,7 +148,7 @@ def regression_alerts(runs: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     keys = list(keys)
     checkpoint_dir(runs.sparkSession)
-    ranked = ordered_rank(runs, keys, list(order), "pos").checkpoint()
+    ranked = number_rows(runs, keys, list(order), "pos", start=0).checkpoint()
     cur = ranked.withColumn("_blk", F.floor(F.col("pos") / window).cast("long"))
     prev = ranked.select(*keys, F.col("pos").alias("_ppos"), F.col("time_ms").alias("_pt"),
                          F.explode(F.array(F.floor(F.col("pos") / window).cast("long"),

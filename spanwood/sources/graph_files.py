@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.text import clean_line, leading_digits, to_finite_double, to_int64, tokens
-from spanwood.functions.scan import ordered_rank
+from spanwood.functions.numbering import number_rows
 
 MTX_BANNER = "%%MatrixMarket"
 
@@ -28,7 +28,7 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("text")))
-    ranked = ordered_rank(raw, ["file_name"], ["_block", "_pos"], "_r")
+    ranked = number_rows(raw, ["file_name"], ["_block", "_pos"], "_r", start=0)
     return ranked.select("file_name", (F.col("_r") + 1).alias("line_no"), "text")
 
 
@@ -110,8 +110,8 @@ def mtx_entries(lines: DataFrame, meta: DataFrame | None = None) -> DataFrame:
 def declared_entries(lines: DataFrame, meta: DataFrame) -> DataFrame:
     """The first nnz entry lines of every file in ``meta``; lines beyond the declared count are left out."""
     data = mtx_data_lines(lines, meta).where(F.col("size_line_no").isNotNull())
-    ranked = ordered_rank(data.select("file_name", "line_no", "src", "dst", "weight_raw", "n_rows", "nnz"),
-                          ["file_name"], ["line_no"], "_k")
+    ranked = number_rows(data.select("file_name", "line_no", "src", "dst", "weight_raw", "n_rows", "nnz"),
+                          ["file_name"], ["line_no"], "_k", start=0)
     return ranked.where(F.col("_k") < F.col("nnz")).drop("_k")
 
 
@@ -127,8 +127,8 @@ def mtx_validation(lines: DataFrame, meta: DataFrame | None = None) -> DataFrame
     """
     meta = mtx_header_meta(lines) if meta is None else meta
     data = mtx_data_lines(lines, meta).where(F.col("size_line_no").isNotNull())
-    ranked = ordered_rank(data.select("file_name", "line_no", "tok", "src", "dst", "n_rows", "nnz"),
-                          ["file_name"], ["line_no"], "_k")
+    ranked = number_rows(data.select("file_name", "line_no", "tok", "src", "dst", "n_rows", "nnz"),
+                          ["file_name"], ["line_no"], "_k", start=0)
     first = F.col("nnz").isNotNull() & (F.col("_k") < F.col("nnz"))
     two_ints = (F.size("tok") >= 2) & F.col("src").isNotNull() & F.col("dst").isNotNull()
     out_range = two_ints & ((F.least("src", "dst") < 1) | (F.greatest("src", "dst") > F.col("n_rows")))
