@@ -16,20 +16,23 @@ associative, so every level joins runs of neighbours in parallel.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import pickle
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from spanwood.llm.text_arrays import texts
 from spanwood.session import stage
@@ -41,86 +44,105 @@ CUT = re.compile(rb"(?<=[^\x00-\x20\x7f])(?<!\xc2[\x85\xa0])(?<!\xe1\x9a\x80)(?<
                  rb"(?<!\xe2\x81\x9f)(?<!\xe3\x80\x80) (?=[\s\S])")
 
 
-class Stretch(NamedTuple):
-    """What lies between two cuts, with the space before it: token counts, groups and linked pairs."""
+# What a byte-level tokenizer takes as one word.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CROWDED = 256  # groups with more links than this are counted by distinct tokens
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str  # a1,a2|b1;a3|b2,b3
-    pairs: dict[int, int]  # first id << 32 | second id, and how often they are linked
 
+class Aligned(NamedTuple):
+    """Aligned stretches, the text between two cuts with the space before it."""
+
+    figures: np.ndarray  # for each stretch: tokens of a, tokens of b, groups, links
+    sound: np.ndarray  # whether both tokenizers give back the text; if not, the rest is empty
+    groups: list[str]  # a1,a2|b1;a3|b2,b3;
+    n_pairs: np.ndarray
+    pairs: np.ndarray  # a id << 32 | b id, stretch by stretch; a pair may come again
+    times: np.ndarray
 
-def group_tokens(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Cut two token sequences over the same bytes wherever both end; sizes are bytes by token id."""
-    groups, i, j = [], 0, 0
-    while i < len(a):
-        from_a, from_b, ahead = i, j, size_a[a[i]] - size_b[b[j]]
-        i, j = i + 1, j + 1
-        while ahead:
-            if ahead < 0:
-                ahead += size_a[a[i]]
-                i += 1
-            else:
-                ahead -= size_b[b[j]]
-                j += 1
-        groups.append((a[from_a:i], b[from_b:j]))
-    return groups
+
+def _byte_ranks(byte_model: str) -> dict[bytes, int]:
+    """Ids by token bytes. Each byte has a printable character of its own in the model file."""
+    model = json.loads(byte_model)["model"]
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    merged = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    ids = [model["vocab"]["".join(pair)] for pair in merged]
+    if ids != sorted(ids):
+        raise ValueError("the ids of the byte-level model do not follow its merges")
+    tokens = [*byte_of, *map("".join, merged)]
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in tokens}
 
 
 class Aligner:
-    """Encodes stretches with both tokenizers and keeps the latest results."""
-
-    def __init__(self, byte_model: str, piece_model: bytes, kept: int = 100_000):
-        self.a, self.b = Tokenizer.from_str(byte_model), SentencePieceProcessor(model_proto=piece_model)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [byte for byte in range(256) if byte not in printable]
-        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.bytes_a[i] = bytes(map(byte_of.get, token)) if all(c in byte_of for c in token) else token.encode()
+    """Encodes stretches with both tokenizers and finds where their tokens end together."""
+
+    def __init__(self, byte_model: str, piece_model: bytes):
+        ranks = _byte_ranks(byte_model)
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(MARK in piece.lstrip(MARK) for piece in pieces):
             raise ValueError("the piece model has pieces that go on beyond a space")
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(MARK, " ").encode()
                         for i, piece in enumerate(pieces)]
-        self.sizes = [list(map(len, tokens)) for tokens in (self.bytes_a, self.bytes_b)]
-        self.kept, self.known = kept, {}
-
-    def align(self, stretches: list[bytes]) -> list[Stretch | None]:
-        """One result for each stretch; None where a tokenizer does not give back the text."""
-        if len(self.known) > self.kept:
-            self.known = {}
-        new = [text for text in stretches if text not in self.known]
-        found = {}
-        if new:
-            plain = [text.decode() for text in new]
-            first = self.a.encode_batch_fast([" " + text for text in plain], add_special_tokens=False)
-            for text, a, b in zip(new, first, self.b.encode(plain)):
-                found[text] = self._align(b" " + text, a.ids, b)
-        result = [self.known[text] if text in self.known else found[text] for text in stretches]
-        self.known |= found
-        return result
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> Stretch | None:
-        if any(b"".join([tokens[i] for i in ids]) != text for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b))):
-            return None
-        groups, pairs, links = group_tokens(a, b, *self.sizes), {}, 0
-        for of_a, of_b in groups:
-            links += len(of_a) * len(of_b)
-            counted = Counter(of_b).items()
-            for x, n in Counter(of_a).items():
-                for y, m in counted:
-                    pairs[x << 32 | y] = pairs.get(x << 32 | y, 0) + n * m
-        text = ";".join([f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}" for of_a, of_b in groups])
-        return Stretch(len(a), len(b), len(groups), links, text, pairs)
+        self.size_a, self.size_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
+        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(pieces))) for mark in ",|;"]
+
+    def align(self, stretches: list[bytes]) -> Aligned:
+        plain = [text.decode() for text in stretches]
+        a, b = [self.a.encode_ordinary(" " + text) for text in plain], self.b.encode(plain)
+        sound = np.array([all(b"".join([tokens[i] for i in ids]) == text for tokens, ids in ((self.bytes_a, x), (self.bytes_b, y)))
+                          for x, y, text in zip(a, b, [b" " + text for text in stretches])], bool)
+        for i in np.flatnonzero(~sound):
+            a[i], b[i] = [], []
+        return self.match(a, b, sound)
+
+    def match(self, a: list[list[int]], b: list[list[int]], sound: np.ndarray) -> Aligned:
+        """Groups and links of token sequences that cover the same bytes, stretch by stretch."""
+        n_a, n_b = (np.array(list(map(len, ids)), np.int64) for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ends = np.zeros((2, (int(end_a[-1]) if len(a) else 0) + 1), bool)
+        ends[0, end_a], ends[1, end_b] = True, True
+        closes_a, closes_b = ends[1, end_a], ends[0, end_b]  # the last tokens of each group
+        of_a, of_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        in_a, in_b = np.bincount(of_a), np.bincount(of_b)
+        links, before_b = in_a * in_b, np.cumsum(in_b) - in_b
+        stretch = np.repeat(np.arange(len(n_a)), n_a)
+        owner = stretch[closes_a]  # of each group
+        sums = np.zeros((len(n_a), 2), np.int64)
+        np.add.at(sums, owner, np.column_stack([np.ones_like(links), links]))
+
+        partners = np.where(links <= CROWDED, in_b, 0)[of_a]
+        at = np.repeat(np.arange(len(a)), partners)
+        other = np.arange(len(at)) - np.repeat(np.cumsum(partners) - partners, partners) + before_b[of_a[at]]
+        pairs, times, holder = [a[at] << 32 | b[other]], [np.ones(len(at), np.int64)], [stretch[at]]
+        for group in np.flatnonzero(links > CROWDED):
+            from_a = int(np.searchsorted(of_a, group))
+            x, n = np.unique(a[from_a:from_a + in_a[group]], return_counts=True)
+            y, m = np.unique(b[before_b[group]:before_b[group] + in_b[group]], return_counts=True)
+            pairs.append((x[:, None] << 32 | y).ravel())
+            times.append(np.outer(n, m).ravel())
+            holder.append(np.full(len(pairs[-1]), owner[group]))
+        pairs, times, holder = map(np.concatenate, (pairs, times, holder))
+        order = np.argsort(holder, kind="stable")
+
+        # All ids in the order in which they are written: the a tokens of a group, then its b tokens.
+        line = np.empty(len(a) + len(b), np.int64)
+        line[np.arange(len(a)) + before_b[of_a]] = 3 * a + closes_a
+        line[np.arange(len(b)) + np.cumsum(in_a)[of_b]] = 3 * b + 2 * closes_b
+        written, to = [self.written[i] for i in line.tolist()], np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(written[i:j]) for i, j in zip([0, *to], to)]
+        return Aligned(np.column_stack([n_a, n_b, sums]), sound, groups, np.bincount(holder, minlength=len(n_a)),
+                       pairs[order], times[order])
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(byte_model, piece_model)
 
 
@@ -196,13 +218,11 @@ def closed_parts(docs: DataFrame, range_bytes: int) -> DataFrame | None:
 
 # --------------------------------------------------- blocks of documents
 
-_LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
-_BLOCK = {"row": _LONGS, "place": _LONGS, "figures": _LONGS, "sound": pa.list_(pa.bool_()), "groups": pa.list_(pa.string()),
-          "n_stretches": _INTS, "stretches": _INTS, "pair": _LONGS, "docs": _INTS, "n_pairs": _INTS, "pairs": _INTS,
-          "times": _LONGS, "part_row": _LONGS, "part_pair": _LONGS}
-_BLOCK_SQL = ("row array<long>, place array<long>, figures array<long>, sound array<boolean>, groups array<string>, "
-              "n_stretches array<int>, stretches array<int>, pair array<long>, docs array<int>, n_pairs array<int>, "
-              "pairs array<int>, times array<long>, part_row array<long>, part_pair array<long>")
+_LONGS = pa.list_(pa.int64())
+_BLOCK = {"row": _LONGS, "sound": pa.list_(pa.bool_()), "pair": _LONGS, "docs": _LONGS, "part_row": _LONGS, "part_pair": _LONGS,
+          "details": pa.binary()}
+_BLOCK_SQL = ("row array<long>, sound array<boolean>, pair array<long>, docs array<long>, part_row array<long>, "
+              "part_pair array<long>, details binary")
 
 
 def _spread(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,55 +238,52 @@ def _align_block(aligner: Aligner, docs: list[bytes], row: np.ndarray) -> dict[s
     for text in docs:
         uses.append([number.setdefault(piece, len(number)) for piece in CUT.split(text)] if text else [])
     known = aligner.align(list(number))
-    sound = [all(known[k] is not None for k in use) for use in uses]
+    sound = [bool(known.sound[use].all()) for use in uses]
     uses = [use if fine else [] for use, fine in zip(uses, sound)]
-    known = [entry or Stretch(0, 0, 0, 0, "", {}) for entry in known]
     groups = []
     for use, at in zip(uses, row.tolist()):
-        text = ";".join([known[k].groups for k in use])
+        text = "".join([known.groups[k] for k in use])[:-1]
         groups.append(text if at >= 0 else hashlib.sha256(text.encode()).hexdigest() if use else "")
     count = np.array(list(map(len, uses)), np.int64)
-    flat = np.fromiter((k for use in uses for k in use), np.int64, count.sum())
+    flat = np.fromiter(chain.from_iterable(uses), np.int64, count.sum())
     owner = np.repeat(np.arange(len(docs)), count)
-    each = np.array([entry[:4] for entry in known], np.int64).reshape(-1, 4)
     figures = np.zeros((len(docs), 4), np.int64)
-    np.add.at(figures, owner, each[flat])
-    n_pairs = np.array([len(entry.pairs) for entry in known], np.int64)
-    offsets = np.concatenate([[0], np.cumsum(n_pairs)])
-    codes = np.fromiter((code for entry in known for code in entry.pairs), np.int64, offsets[-1])
-    times = np.fromiter((n for entry in known for n in entry.pairs.values()), np.int64, offsets[-1])
-    pair, local = np.unique(codes, return_inverse=True)
-    once = np.unique(owner * max(len(known), 1) + flat)  # each stretch once for each document
-    place, of = _spread(offsets, once % max(len(known), 1))
-    held = np.unique((once // max(len(known), 1))[of] * max(len(pair), 1) + local[place])
+    np.add.at(figures, owner, known.figures[flat])
+    offsets = np.concatenate([[0], np.cumsum(known.n_pairs)])
+    pair, local = np.unique(known.pairs, return_inverse=True)
+    size = max(len(number), 1)
+    once = np.unique(owner * size + flat)  # each stretch once for each document
+    place, of = _spread(offsets, once % size)
+    held = np.unique((once // size)[of] * max(len(pair), 1) + local[place])
     holder, held = held // max(len(pair), 1), held % max(len(pair), 1)
     part = row[holder] >= 0
-    return {"figures": figures.ravel(), "sound": sound, "groups": groups, "n_stretches": count, "stretches": flat,
-            "pair": pair, "docs": np.bincount(held[~part], minlength=len(pair)), "n_pairs": n_pairs, "pairs": local,
-            "times": times, "part_row": row[holder[part]], "part_pair": pair[held[part]]}
+    details = {"figures": figures, "groups": groups, "n_stretches": count.astype(np.int32), "stretches": flat.astype(np.int32),
+               "n_pair": len(pair), "n_pairs": known.n_pairs.astype(np.int32), "pairs": local.astype(np.int32), "times": known.times}
+    return {"row": row, "sound": sound, "pair": pair, "docs": np.bincount(held[~part], minlength=len(pair)),
+            "part_row": row[holder[part]], "part_pair": pair[held[part]],
+            "details": zstandard.compress(pickle.dumps(details, protocol=5), 1)}  # for the last step only
 
 
 def _finish_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to the figures of each document how common its links are."""
     for batch in batches:
         for i in range(len(batch)):
-            get = lambda name: batch[name][i].values if batch[name][i].is_valid else pa.array([], pa.int64())
-            ints = lambda name: get(name).to_numpy(zero_copy_only=False).astype(np.int64)
-            common, best = np.zeros(len(get("pair")), np.int64), np.zeros(len(get("pair")), np.int64)
+            block = pickle.loads(zstandard.decompress(batch["details"][i].as_py()))
+            common, best = np.zeros((2, block["n_pair"]), np.int64)
             if batch["answer"][i].is_valid:
-                at, n, top = (get("answer").field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                at, n, top = (batch["answer"][i].values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
                 common[at], best[at] = n, top
-            n_pairs, pairs, times = ints("n_pairs"), ints("pairs"), ints("times")
-            of = np.repeat(np.arange(len(n_pairs)), n_pairs)
+            n_pairs, pairs, times = block["n_pairs"], block["pairs"], block["times"]
             worth = np.zeros((len(n_pairs), 2), np.int64)
-            np.add.at(worth, of, np.column_stack([times * best[pairs], times * common[pairs]]))
-            count, flat = ints("n_stretches"), ints("stretches")
+            np.add.at(worth, np.repeat(np.arange(len(n_pairs)), n_pairs),
+                      np.column_stack([times * best[pairs], times * common[pairs]]))
+            count = block["n_stretches"]
             sums = np.zeros((len(count), 2), np.int64)
-            np.add.at(sums, np.repeat(np.arange(len(count)), count), worth[flat])
-            figures = np.column_stack([ints("figures").reshape(-1, 4), sums])
+            np.add.at(sums, np.repeat(np.arange(len(count)), count), worth[block["stretches"]])
+            figures = np.column_stack([block["figures"], sums])
             yield pa.RecordBatch.from_arrays(
-                [get("id"), get("row"), get("place"), get("sound"), get("groups"), *map(pa.array, figures.T.copy())],
-                names=["id", "row", "place", "sound", "groups", *_FIGURES])
+                [*(batch[name][i].values for name in ("id", "row", "place", "sound")), pa.array(block["groups"], pa.string()),
+                 *map(pa.array, figures.T.copy())], names=["id", "row", "place", "sound", "groups", *_FIGURES])
 
 
 _FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -307,7 +324,7 @@ def model_paths(folder: str | None = None) -> tuple[str, str]:
 
 
 def align_tokens(docs: DataFrame, paths: tuple[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 range_bytes: int = 1 << 20, block_bytes: int = 1 << 21) -> DataFrame:
+                 range_bytes: int = 1 << 20, block_bytes: int = 1 << 20) -> DataFrame:
     """How the tokens of a byte-level (a) and a piece tokenizer (b) match in each document.
 
     Returns id, n_a, n_b, n_groups, n_links (token pairs within a group),
@@ -334,19 +351,19 @@ def align_tokens(docs: DataFrame, paths: tuple[str, str] | None = None, id_col:
         for batch in batches:
             for part in texts(batch["text"], block_bytes):
                 n, raw = len(part.offsets) - 1, part.data.tobytes()
-                here = {name: batch[name].slice(part.first, n) for name in ("id", "row", "place")}
-                block = here | _align_block(aligner, [raw[a:b] for a, b in zip(part.offsets[:-1], part.offsets[1:])],
-                                            here["row"].to_numpy())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays([0, len(block[name])], block[name] if name in here else pa.array(block[name], form.value_type))
-                     for name, form in ({"id": pa.list_(batch["id"].type)} | _BLOCK).items()], names=["id", *_BLOCK])
+                here = {name: batch[name].slice(part.first, n) for name in ("id", "place", "row")}
+                block = _align_block(aligner, [raw[a:b] for a, b in zip(part.offsets[:-1], part.offsets[1:])],
+                                     here["row"].to_numpy())
+                lists = [pa.ListArray.from_arrays([0, n], here[name]) for name in ("id", "place")]
+                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([block[name]], form) for name, form in _BLOCK.items())],
+                                                 names=["id", "place", *_BLOCK])
 
     texts_in = whole if parts is None else whole.unionByName(parts)
-    blocks = texts_in.mapInArrow(align, f"id array<{kind}>, {_BLOCK_SQL}")
+    blocks = texts_in.mapInArrow(align, f"id array<{kind}>, place array<long>, {_BLOCK_SQL}")
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
 
     asked = blocks.select("block", F.posexplode(F.arrays_zip("pair", "docs")).alias("at", "of")).select(
-        "block", "at", "of.pair", F.col("of.docs").cast("long").alias("docs"))
+        "block", "at", "of.pair", "of.docs")
     held = asked.select("pair", "docs")
     if parts is not None:
         checked = blocks.select(F.inline(F.arrays_zip("row", "sound"))).where("row >= 0 and not sound").select("row").distinct()
@@ -358,7 +375,7 @@ def align_tokens(docs: DataFrame, paths: tuple[str, str] | None = None, id_col:
     answers = asked.select("block", "at", "pair").join(counts, "pair").groupBy("block").agg(
         F.collect_list(F.struct("at", "n", "top")).alias("answer"))
     fields = ", ".join(f"{name} long" for name in _FIGURES)
-    found = blocks.drop("docs", "part_row", "part_pair").join(answers, "block", "left").mapInArrow(
+    found = blocks.drop("pair", "docs", "part_row", "part_pair").join(answers, "block", "left").mapInArrow(
         _finish_block, f"id {kind}, row long, place long, sound boolean, groups string, {fields}")
     result = [F.col("id").alias(id_col), *_FIGURES, F.col("groups").alias("groups_sha256")]
     if parts is None:
