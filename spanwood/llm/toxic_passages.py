@@ -103,14 +103,15 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def choose_teachers(docs: DataFrame, labels: DataFrame, training_rows: int = 50_000) -> DataFrame:
     """Labelled documents to learn from (id, label, terms): ``docs`` (id, text), ``labels`` (id, label 0 or 1).
 
-    About ``training_rows`` labels are used, chosen by a hash of their id. Near
+    About ``training_rows`` labels are used, chosen by a hash of their id, which
+    bounds what is sent to all tasks whatever the number of documents. Near
     copies with the same label count as one, so that a large group of them
     cannot make its words, or texts without toxic words, look toxic.
     """
     bound = max(labels.count(), training_rows)
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(bound)) < training_rows)
     kind = docs.schema["id"].dataType.simpleString()
-    seen = docs.join(chosen, "id").select("id", "label", "text").mapInArrow(
+    seen = docs.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(
         _terms, f"id {kind}, label int, sketch long, terms array<long>")
     return stage(seen.groupBy("label", "sketch").agg(F.min("id").alias("id"), F.min_by("terms", "id").alias("terms")), "teachers")
 
@@ -217,14 +218,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     lexicon = learn_lexicon(teachers)
     found = stage(find_passages(rows, lexicon), "passages")
     best = F.coalesce(F.array_max(F.transform("passages", lambda p: p["score"])), F.lit(0.0))
-    clean = found.join(teachers.where("label = 0").select("id"), "id").agg(
+    clean = found.join(F.broadcast(teachers.where("label = 0").select("id")), "id").agg(
         F.count(F.lit(1)), F.sum(F.col("n_words") * F.exp(-lexicon.decay * best))).first()
     rarity = float(np.log((clean[0] + 1) / ((clean[1] or 0.0) + 1)))
     chance = rarity + F.log(F.greatest("n_words", F.lit(1)))
     beyond = F.transform("passages", lambda p: F.greatest(lexicon.decay * p["score"] - F.greatest(chance, F.lit(0.0)), F.lit(0.0)))
     evidence = F.log1p(F.aggregate(beyond, F.lit(0.0), lambda a, b: a + b))
     found = found.withColumn("evidence", evidence)
-    base, slope = _fit_link(found.join(teachers.select("id", "label"), "id").select("evidence", "label").toPandas())
+    base, slope = _fit_link(found.join(F.broadcast(teachers.select("id", "label")), "id").select("evidence", "label").toPandas())
     score = 1 / (1 + F.exp(-(base + slope * F.col("evidence"))))
     return found.select(F.col("id").alias(id_col), score.alias("score"), (score >= accept).cast("int").alias("predicted"),
                         "n_words", "passages")
