@@ -237,7 +237,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     ranges = 1 + total // RANGE_BYTES
     # written first, so that a repeated task finds the same batches under the same names
     sent = stage(rows.mapInArrow(_count_words(weights, ranges), PACKED), "batch-words")
-    answers = stage(sent.repartition(ranges, "range").mapInArrow(_own_ranges, PACKED), "word-sums")
+    answers = stage(sent.repartitionById(ranges, F.col("range").cast("int")).mapInArrow(_own_ranges, PACKED), "word-sums")
     sizes = np.zeros((2, CLASSES))
     for row in answers.where("range = -1").select("docs").toLocalIterator():  # one row per range
         sizes += np.frombuffer(row["docs"]).reshape(2, -1)
