@@ -88,17 +88,31 @@ def hourly_stats_stream(stream: DataFrame) -> DataFrame:
                     "timed_runs", "mean_ms", "max_ms"))
 
 
-def run_stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly run-time statistics maintained by a stateful stream."""
-    root = _fresh(spark, "run-hourly")
-    store = VersionedTable(spark, os.path.join(root, "stats"))
+def hourly_stats_into(stream: DataFrame, root: str) -> None:
+    """Take in what is new in ``stream`` and write the hours that changed under ``root``.
 
+    The stream's state lies there too, so a stopped stream goes on where it
+    was. A batch that is repeated after a stop writes the same rows again.
+    """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.commit(batch)
+        batch.withColumn("epoch", F.lit(epoch_id)).write.parquet(os.path.join(root, "changed", f"{epoch_id}-{uuid.uuid4().hex}"))
 
-    _run_to_end(hourly_stats_stream(table_stream(spark, data_dir, "bench_runs")), handle,
-                os.path.join(root, "ckpt"), mode="complete")
-    return store.read()
+    _run_to_end(hourly_stats_stream(stream), handle, os.path.join(root, "ckpt"), mode="update")
+
+
+def read_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The latest statistics of every hour, library and graph that ``hourly_stats_into`` has written."""
+    keys, values = ["window_start", "library", "graph"], ["runs", "timed_runs", "mean_ms", "max_ms"]
+    changed = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "changed"))
+    latest = changed.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("now"))
+    return latest.select(*keys, "now.*")
+
+
+def run_stream_hourly_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly run-time statistics maintained by a stateful stream, which resumes when ``root`` is given again."""
+    root = root or _fresh(spark, "run-hourly")
+    hourly_stats_into(table_stream(spark, data_dir, "bench_runs"), root)
+    return read_hourly_stats(spark, root)
 
 
 # ---------------------------------------------------- component labels
