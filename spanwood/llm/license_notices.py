@@ -100,6 +100,14 @@ for _code, _title in {
     TEMPLATES[f"CC-{_code}-4.0"] = f"Licensed under CC {_code} 4.0"
     TEMPLATES[f"CC-{_code}-4.0 whole notice"] = (
         f"This work is licensed under a Creative Commons {_title} 4.0 International License")
+TEMPLATES["MIT title"] = "The MIT License (MIT)"
+for _short in ("AGPL", "BSD", "GPL", "ISC", "LGPL", "MPL"):
+    TEMPLATES[_short] = f"Released under the {_short} License"
+# Words that say which licence it is. A notice that names its licence counts only if all of its naming words are there.
+NAMES = frozenset("agpl apache bsd cc commons gnu gpl isc lgpl mit mozilla mpl".split())
+VERSIONS = frozenset("2 2.0 2.1 3 4.0 affero lesser by by-sa by-nc by-nd by-nc-sa by-nc-nd attribution attribution-sharealike "
+                     "attribution-noncommercial attribution-noderivatives attribution-noncommercial-sharealike "
+                     "attribution-noncommercial-noderivatives".split())
 FILLERS = frozenset("a and any as be by in is it of or that the this to under with without you".split())
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 REACH = 12  # words looked at before the first telling word of a notice
@@ -150,6 +158,17 @@ def telling_words(templates: dict[str, list[str]]) -> dict[str, Counter]:
     return {name: Counter(word for word in template if word not in FILLERS) for name, template in templates.items()}
 
 
+def naming_words(template: list[str]) -> frozenset[str]:
+    """The words of a notice that name its licence and version; none if it names no licence."""
+    return (NAMES | VERSIONS).intersection(template) if NAMES.intersection(template) else frozenset()
+
+
+def _lower(text: str) -> str:
+    """Lower case with as many characters as before, so that places stay the same."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join([c.lower() if len(c.lower()) == 1 else c for c in text])
+
+
 def _closest(words: list[str], template: list[str], low: int, high: int) -> list[int]:
     """Places of the matched words between ``low`` and ``high``, in the last copy of the notice's first word that serves."""
     places = [low + i for i, _ in align(words[low:high], template)]
@@ -168,7 +187,7 @@ def _matches(words: list[str], template: list[str], telling: Counter, coverage:
     A window of twice the template's length starts at each telling word in
     turn; only where it holds enough of the template's words are they aligned.
     """
-    needed = coverage * len(template) - (len(template) - telling.total())
+    needed, naming = coverage * len(template) - (len(template) - telling.total()), naming_words(template)
     places = [i for i, word in enumerate(words) if word in telling]
     inside, common, end, low = Counter(), 0, 0, 0
     for place in places:
@@ -183,6 +202,8 @@ def _matches(words: list[str], template: list[str], telling: Counter, coverage:
                 earlier = _closest(words, template, start, stop)
                 if len(earlier) < coverage * len(template) or len(earlier) < (earlier[-1] - earlier[0] + 1) / 2:
                     break
+                if not naming.issubset([words[i] for i in earlier]):
+                    break
                 found, stop = earlier, earlier[0]
             if found:
                 yield len(found), found[0], found[-1]
@@ -197,7 +218,8 @@ def find_notices(text: str, templates: dict[str, list[str]], telling: dict[str,
 
     Of matches that overlap, the one with the largest coverage counts, then the longest.
     """
-    words = WORD.findall(text.lower())
+    text = _lower(text)
+    words = WORD.findall(text)
     present, found = {*words}, []
     for name, template in templates.items():
         missing = sum(telling[name][word] for word in telling[name].keys() - present)
@@ -211,7 +233,7 @@ def find_notices(text: str, templates: dict[str, list[str]], telling: dict[str,
         at = bisect_left(kept, (start,))
         if (at == 0 or kept[at - 1][1] < start) and (at == len(kept) or kept[at][0] > stop):
             kept.insert(at, (start, stop, name, -share))
-    spans = [match.span() for match in WORD.finditer(text.lower())]
+    spans = [match.span() for match in WORD.finditer(text)]
     return [(name, share, spans[a][0], spans[b][1]) for a, b, name, share in kept]
 
 
@@ -220,7 +242,8 @@ def scan_notices(docs: DataFrame, templates: dict[str, str] | None = None, cover
     """One row per notice found: id, license, coverage, and the characters ``start`` to ``end``.
 
     A notice counts when at least ``coverage`` of its template's words align
-    and they make up half of the stretch that they span; each stretch counts
+    and they make up half of the stretch that they span; a notice that names
+    its licence must match in the name and version too. Each stretch counts
     for the template that it is closest to. Null and empty
     texts hold none; repeated rows are scanned each; an empty table gives an
     empty result.

@@ -30,3 +30,24 @@ def test_common_families_are_known():
     text = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General " \
            "Public License as published by the Free Software Foundation; either version 2.1 of the License, or later."
     assert [name for name, _ in notices(text)] == ["LGPL-2.1 program notice"]
+
+
+@pytest.mark.parametrize("name", ["GPL", "BSD", "ISC", "MIT"])
+def test_a_sentence_counts_for_the_licence_that_it_names(name):
+    sentence = f"Released under the {name} License"
+    assert notices(f"First {sentence}. More text.") == [(name, sentence)]
+    other = "BSD" if name == "MIT" else "MIT"
+    assert [found for found, _ in notices(f"{sentence}. Released under the {other} License.")] == [name, other]
+
+
+def test_unknown_names_are_not_taken_for_others():
+    assert notices("Released under the Fancy License. Licensed under the Apache License, Version 1.1") == []
+
+
+def test_the_title_of_a_licence_file_is_found():
+    assert notices("The MIT License (MIT)\n\nCopyright") == [("MIT title", "The MIT License (MIT")]
+
+
+def test_places_are_those_of_the_text_as_given():
+    text = "İİİ İstanbul. Released under the MIT License."
+    assert notices(text) == [("MIT", "Released under the MIT License")]
