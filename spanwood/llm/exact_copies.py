@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwood.llm.rows import number_documents
 from spanwood.session import stage
 
 MAX_DIRECTORY_BITS = 20
@@ -123,8 +124,6 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bucket_entries: int = 65_536) -> DataFrame:
     """``docs`` with one row for each distinct text."""
-    # written, so that the row numbers are the same whenever they are read
-    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")), "numbered-rows")
-    named = rows.select("row", F.col("record")[id_col].alias("id"), F.col("record")[text_col].alias("text"))
+    rows, named = number_documents(docs, id_col, text_col)
     dropped = _find(named, bucket_entries).where("not kept").select("row")
     return rows.join(dropped, "row", "left_anti").select("record.*")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.llm.links import components
+from spanwood.llm.rows import number_documents
 from spanwood.llm.spots import ID_SPOT, is_marked, mark_spots
 from spanwood.llm.text_arrays import mix, shingles, texts
 from spanwood.session import stage
@@ -227,7 +228,12 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group of near copies."""
-    dropped = link_near_copies(docs, id_col, **options).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group of near copies.
+
+    Rows are judged each for itself, so different texts that share an id, or
+    have none, do not stand for each other. Of a group, its first row stays.
+    """
+    rows, named = number_documents(docs, id_col, text_col)
+    dropped = link_near_copies(named, "row", "text", **options).where("not kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("record.*")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanwood.llm.rows import number_documents
+from spanwood.llm.samples import first_by_hash
 from spanwood.llm.text_arrays import split_words, texts
 from spanwood.session import stage
 
@@ -129,6 +131,23 @@ def score_rows(model: Trees, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margin))
 
 
+def _scored(rows: DataFrame, labels: DataFrame, training_rows: int) -> DataFrame:
+    """``rows`` (key, a struct that holds the id, and text) as the fields of the key and a score."""
+    found = text_statistics(rows, "key", "text").select("id.*", *STATISTICS)
+    found, keys = stage(found, "text-statistics"), found.columns[:-len(STATISTICS)]
+    known = labels.where("label in (0, 1)")
+    sample = first_by_hash(found.join(known, "id"), known.count(), training_rows).toPandas()
+    sample = sample.sort_values(["id", *STATISTICS])
+    model = fit_trees(sample[STATISTICS].to_numpy(float), sample["label"].to_numpy(float))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[keys].assign(score=score_rows(model, frame[STATISTICS].to_numpy(float)))
+
+    return found.mapInPandas(score, "".join(f"{key} {found.schema[key].dataType.simpleString()}, " for key in keys)
+                             + "score double")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", training_rows: int = 50_000, accept: float = 0.7) -> DataFrame:
     """Quality of every document: id, score from 0 to 1, and predicted (1 from ``accept`` on).
@@ -139,21 +158,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     is scored. Empty and null texts get a score like any other. Repeated rows
     are scored each; an empty table gives an empty result.
     """
-    found = stage(text_statistics(docs, id_col, text_col), "text-statistics")
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label in (0, 1)")
-    sample = found.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(training_rows).toPandas()
-    sample = sample.sort_values(["id", *STATISTICS])
-    model = fit_trees(sample[STATISTICS].to_numpy(float), sample["label"].to_numpy(float))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "score": score_rows(model, frame[STATISTICS].to_numpy(float))})
-
-    scored = found.mapInPandas(score, f"id {found.schema['id'].dataType.simpleString()}, score double")
+    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("key"), F.col(text_col).alias("text"))
+    scored = _scored(rows, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), training_rows)
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
 
 
-def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents whose quality score is below ``accept``."""
-    poor = score_quality(docs, labels, id_col, **options).where("predicted = 0").select(id_col).distinct()
-    return docs.join(poor, id_col, "left_anti")
+def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "quality", training_rows: int = 50_000, accept: float = 0.7) -> DataFrame:
+    """``docs`` without the rows whose quality score is below ``accept``, each judged by its own text."""
+    rows, named = number_documents(docs, id_col, text_col)
+    scored = _scored(named.select(F.struct("row", "id").alias("key"), "text"),
+                     labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), training_rows)
+    return rows.join(scored.where(F.col("score") < accept).select("row"), "row", "left_anti").select("record.*")

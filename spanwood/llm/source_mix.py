@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwood.llm.rows import number_documents
 from spanwood.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,13 +131,18 @@ def words_taken(documents: DataFrame, mixture: DataFrame) -> DataFrame:
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 
-def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                     **options) -> DataFrame:
     """``docs`` with each row as often as the mixture takes its first word.
 
     Every source is passed over once at least, so no document is lost;
-    documents without words stay as they are.
+    documents without words stay as they are. Rows that share an id are
+    documents of their own.
     """
-    _, mixture = mix_sources(docs, least=1.0, id_col=id_col, **options)
-    again = mixture.where("first_word = 0").groupBy("id").count().where("count > 1")
-    extra = again.select(F.col("id").alias(id_col), F.explode(F.expr("sequence(2, count)")).alias("copy"))
-    return docs.unionByName(docs.join(extra.drop("copy"), id_col).select(*docs.columns))
+    rows, _ = number_documents(docs, id_col, text_col)
+    named = rows.select(F.col("row").alias("id"), F.col("record")[text_col].alias("text"),
+                        F.col("record")[source_col].alias("source"))
+    _, mixture = mix_sources(named, least=1.0, id_col="id", **options)
+    times = mixture.where("first_word = 0").groupBy(F.col("id").alias("row")).count().where("count > 1")
+    copies = F.explode(F.expr("sequence(1, coalesce(count, 1))"))
+    return rows.join(times, "row", "left").select("record", copies.alias("copy")).select("record.*")
