@@ -24,7 +24,8 @@ Every step's table is written as parquet under the shared checkpoint folder
 executor only recomputes one step. Component maps are broadcast only
 when their row count, measured on the materialising job, is below
 ``broadcast_rows``; otherwise the joins shuffle and AQE splits skewed keys.
-Nothing is collected to the driver except counts.
+Nothing is collected to the driver except counts. Once at most ``task_edges``
+live edges are left, one job does all remaining rounds inside its tasks.
 """
 
 from __future__ import annotations
@@ -37,11 +38,16 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spanwood.operators.contraction import last_picks, last_roots
 from spanwood.operators.edges import forest_edges
 from spanwood.session import scratch_dir
 
 MAX_ROUNDS = 64
 BROADCAST_ROWS = 1_000_000
+TASK_EDGES = 1 << 18  # so many edges, of 32 bytes each, fit into any task
+
+
+GROUP_ID = "_gid"
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -94,7 +100,7 @@ class Materializer:
         observed = df.observe(obs, F.count(F.lit(1)).alias("n")) if count else df
         path = os.path.join(self.state_dir, name, self.run)
         observed.write.parquet(path)
-        return self.spark.read.parquet(path), (obs.get["n"] if count else None)
+        return self.spark.read.schema(df.schema).parquet(path), (obs.get["n"] if count else None)
 
 
 def fingerprint(frames: Sequence[DataFrame]) -> str:
@@ -119,58 +125,41 @@ def _both_directions(live: DataFrame, keys: list[str], payload: list[str]) -> Da
 
 
 def _parents(picks: DataFrame, keys: list[str], n: int, limit: int) -> DataFrame:
-    """Join each pick to the pick of its target to detect mutual pairs.
-
-    Adds ``chosen`` (the pick enters the forest; of a mutual pair only the
-    smaller component's copy does) and the parent pointer ``p``.
-    """
+    """Parent pointers (keys, c, p): the component picked, but of a mutual pair the smaller one is a root."""
     back = picks.select(*keys, F.col("c").alias("o"), F.col("o").alias("_oo"))
-    joined = picks.join(_maybe_broadcast(back, n, limit), [*keys, "o"], "inner")
     mutual = F.col("_oo") == F.col("c")
-    return joined.withColumns({
-        "chosen": ~mutual | (F.col("c") < F.col("o")),
-        "p": F.when(mutual & (F.col("c") < F.col("o")), F.col("c")).otherwise(F.col("o")),
-    }).drop("_oo")
+    parent = F.when(mutual & (F.col("c") < F.col("o")), F.col("c")).otherwise(F.col("o"))
+    return (picks.select(*keys, "c", "o").join(_maybe_broadcast(back, n, limit), [*keys, "o"], "inner")
+            .select(*keys, "c", parent.alias("p")))
 
 
-def _jump(table: DataFrame, keys: list[str], n: int, limit: int) -> DataFrame:
-    """One pointer-jumping step: p becomes p(p); ``_prev`` keeps the old p."""
-    up = table.select(*keys, F.col("c").alias("p"), F.col("p").alias("_pp"))
-    return (table.join(_maybe_broadcast(up, n, limit), [*keys, "p"], "inner")
-            .withColumns({"_prev": F.col("p"), "p": F.col("_pp")}).drop("_pp"))
+HOPS_BROADCAST, HOPS_SHUFFLED = 8, 3
 
 
-JUMPS_PER_JOB = 2
+def _resolve(picks: DataFrame, keys: list[str], n: int, mat: Materializer,
+             tag: str, limit: int) -> DataFrame:
+    """Roots (keys, c, p) of all components, from the written table of their picks (keys, c, o).
 
-
-def _resolve(table: DataFrame, keys: list[str], n: int, mat: Materializer,
-             tag: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Pointer jumping until every ``p`` is a root; ``table`` holds (keys, c, p, ...).
-
-    The pick table is written first (it also yields the round's forest
-    edges). Each step applies two jumps to the previous step's written
-    table, counts the rows whose pointer moved in the last jump (zero means
-    all pointers are roots) and is written in turn. Writing every step cuts
-    the plan: a self-join of an unwritten step would carry, and re-analyse,
-    the whole jump history. Each step covers four times the depth of the
-    previous one. Returns (written pick table, written root table).
+    Each job follows several pointers of one map in a row and writes where
+    they lead; that is the map of the next job, so depth is covered in
+    powers. All hops join the same map: a broadcast one is sent once and
+    used by every hop, a shuffled one costs a shuffle per hop, hence fewer.
+    When nothing moves in the last hop, all pointers are at roots.
     """
-    current, _ = mat.save(table, f"{tag}-picks", count=False)
-    picks = current
-    step = 0
-    while True:
-        step += 1
-        nxt = current
-        for _ in range(JUMPS_PER_JOB):
-            nxt = _jump(nxt.drop("_prev") if "_prev" in nxt.columns else nxt, keys, n, limit)
+    hops = HOPS_BROADCAST if n <= limit else HOPS_SHUFFLED
+    pointers = _parents(picks, keys, n, limit)
+    for step in range(1, MAX_ROUNDS + 1):
+        up = _maybe_broadcast(pointers.select(*keys, F.col("c").alias("p"), F.col("p").alias("_next")), n, limit)
+        reached = pointers
+        for _ in range(hops):
+            reached = (reached.join(up, [*keys, "p"], "inner")
+                       .select(*keys, "c", F.col("p").alias("_prev"), F.col("_next").alias("p")))
         obs = Observation(f"{tag}-{step}-{uuid.uuid4().hex[:8]}")
-        nxt = (nxt.observe(obs, F.sum((F.col("_prev") != F.col("p")).cast("long")).alias("moved"))
-               .drop("_prev"))
-        current, _ = mat.save(nxt, f"{tag}-{step}", count=False, reuse=False)
+        moved = F.sum((F.col("_prev") != F.col("p")).cast("long")).alias("moved")
+        pointers, _ = mat.save(reached.observe(obs, moved).drop("_prev"), f"{tag}-{step}", count=False, reuse=False)
         if not (obs.get["moved"] or 0):
-            return picks, current
-        if step > MAX_ROUNDS:
-            raise RoundLimitExceeded(f"pointer jumping did not converge in {tag}")
+            return pointers
+    raise RoundLimitExceeded(f"pointers did not reach their roots in {tag}")
 
 
 def _relabel(live: DataFrame, roots: DataFrame, keys: list[str], n: int,
@@ -197,19 +186,17 @@ def rank_edges(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
-                 broadcast_rows: int, max_rounds: int) -> DataFrame:
+                 broadcast_rows: int, max_rounds: int, task_edges: int) -> DataFrame:
     """Forest rounds over edges keyed by one long group id.
 
     Edges are ranked once; the live table then carries only (keys, a, b, k).
-    Per round, one job aggregates the picks and detects mutual pairs
-    (written, so the round's forest edges are a filter of it), pointer
-    jumping resolves roots, and one job relabels and collapses the live
-    edges. The picked ranks are joined back to the edges at the end.
+    Per round, one job aggregates the picks (written, since they are also the
+    round's forest edges), one or a few find the roots, and one relabels and
+    collapses the live edges. The picked ranks are joined back to the edges
+    at the end.
     """
-    ranked, _ = mat.save(rank_edges(edges.select(*keys, "src", "dst", "weight"), keys), "ranked",
-                         count=False)
-    live0 = ranked.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "k")
-    live, n_live = mat.save(live0, "live-0")
+    ranked, n_live = mat.save(rank_edges(edges.select(*keys, "src", "dst", "weight"), keys), "ranked")
+    live = ranked.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "k")
     rounds: list[DataFrame] = []
     r = 0
     if mat.resumable:
@@ -220,23 +207,28 @@ def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
         if r:
             live = mat.load(f"live-{r}")
             n_live = live.count()
-    while n_live > 0:
+    while n_live > task_edges:
         r += 1
         if r > max_rounds:
             raise RoundLimitExceeded(f"spanning forest needs more than {max_rounds} rounds")
         bound = 2 * n_live  # components with a live edge: a proven size bound
         picks = (_both_directions(live, keys, ["k"])
                  .groupBy(*keys, "c").agg(F.min("k").alias("k"), F.min_by("o", "k").alias("o")))
-        saved_picks, resolved = _resolve(_parents(picks, keys, bound, broadcast_rows), keys, bound,
-                            mat, f"roots-{r}", broadcast_rows)
-        chosen = saved_picks.where("chosen").select(*keys, "k", F.lit(r).cast("int").alias("round"))
+        picks, _ = mat.save(picks, f"picks-{r}", count=False, reuse=False)
+        roots = _resolve(picks, keys, bound, mat, f"roots-{r}", broadcast_rows)
+        # the two components of a mutual pick chose the same edge
+        chosen = picks.select(*keys, "k").distinct().withColumn("round", F.lit(r).cast("int"))
         if mat.resumable:
             chosen, _ = mat.save(chosen, f"forest-{r}", count=False)
         rounds.append(chosen)
-        nxt = (_relabel(live, resolved.select(*keys, "c", "p"), keys, bound, broadcast_rows)
+        nxt = (_relabel(live, roots, keys, bound, broadcast_rows)
                .groupBy(*keys, "a", "b").agg(F.min("k").alias("k")))
         live, n_live = mat.save(nxt, f"live-{r}")
-    picked = rounds[0] if rounds else ranked.select(*keys, "k", F.lit(0).cast("int").alias("round")).limit(0)
+    if n_live or not rounds:
+        last = (live.select(*keys, "a", "b", "k").repartition(*keys)
+                .mapInArrow(last_picks(r), f"{GROUP_ID} long, k long, round int"))
+        rounds.append(mat.save(last, "forest-last", count=False, reuse=False)[0])
+    picked = rounds[0]
     for part in rounds[1:]:
         picked = picked.unionByName(part)
     return ranked.join(picked, [*keys, "k"], "inner").select(*keys, "src", "dst", "weight", "round")
@@ -250,7 +242,7 @@ def msf_of_entries(entries: DataFrame, keys: Sequence[str] = ("graph",),
 
 
 def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[str],
-                     mat: Materializer, broadcast_rows: int, max_rounds: int) -> DataFrame:
+                     mat: Materializer, broadcast_rows: int, max_rounds: int, task_edges: int) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
     ``edges`` has (keys, src, dst); direction and repeats do not matter and
@@ -271,33 +263,31 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     if r:
         live = mat.load(f"cc-live-{r}")
         n_live = live.count()
-    while n_live > 0:
+    while n_live > task_edges:
         r += 1
         if r > max_rounds:
             raise RoundLimitExceeded(f"components need more than {max_rounds} rounds")
         bound = 2 * n_live
         picks = (_both_directions(live, keys, [])
                  .groupBy(*keys, "c").agg(F.min("o").alias("o")))
-        _, resolved = _resolve(_parents(picks, keys, bound, broadcast_rows).select(*keys, "c", "p"),
-                               keys, bound, mat, f"cc-roots-{r}", broadcast_rows)
-        roots = resolved.select(*keys, "c", "p")
+        picks, _ = mat.save(picks, f"cc-picks-{r}", count=False, reuse=False)
+        roots = _resolve(picks, keys, bound, mat, f"cc-roots-{r}", broadcast_rows)
         if mat.resumable:
             roots, _ = mat.save(roots, f"cc-map-{r}", count=False)
         maps.append(roots)
         nxt = _relabel(live, roots, keys, bound, broadcast_rows).distinct()
         live, n_live = mat.save(nxt, f"cc-live-{r}")
-    if maps:
-        # Compose the per-round root maps from the last round backwards; the
-        # first map then covers every vertex that has a loop-free edge.
-        composed = maps[-1]
-        for earlier in reversed(maps[:-1]):
-            later = composed.select(*keys, F.col("c").alias("p"), F.col("p").alias("_final"))
-            composed = (earlier.join(later, [*keys, "p"], "left")
-                        .select(*keys, "c", F.coalesce("_final", "p").alias("p")))
-        labels = composed.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
-    else:
-        labels = edges.select(*keys, F.col("src").alias("vertex"),
-                              F.col("dst").alias("component")).limit(0)
+    if n_live or not maps:
+        last = live.select(*keys, "a", "b").repartition(*keys).mapInArrow(last_roots, f"{GROUP_ID} long, c long, p long")
+        maps.append(mat.save(last, "cc-map-last", count=False, reuse=False)[0])
+    # Compose the root maps from the last one backwards; the first map then
+    # covers every vertex that has a loop-free edge.
+    composed = maps[-1]
+    for earlier in reversed(maps[:-1]):
+        later = composed.select(*keys, F.col("c").alias("p"), F.col("p").alias("_final"))
+        composed = (earlier.join(later, [*keys, "p"], "left")
+                    .select(*keys, "c", F.coalesce("_final", "p").alias("p")))
+    labels = composed.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
     if vertices is None:
         vertices = (edges.select(*keys, F.explode(F.array("src", "dst")).alias("vertex"))
                     .distinct())
@@ -307,9 +297,6 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     return labels.unionByName(alone)
 
 
-GROUP_ID = "_gid"
-
-
 def _group_ids(frames: list[DataFrame], keys: list[str], mat: Materializer) -> DataFrame:
     """A dense long id per distinct key tuple, written once per run, so the
     loop joins and aggregates on (long, long) instead of on the key columns."""
@@ -324,7 +311,7 @@ def _group_ids(frames: list[DataFrame], keys: list[str], mat: Materializer) -> D
 def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
                             state_dir: str | None = None,
                             broadcast_rows: int = BROADCAST_ROWS,
-                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                            max_rounds: int = MAX_ROUNDS, task_edges: int = TASK_EDGES) -> DataFrame:
     """The unique minimum spanning forest under the order (weight, src, dst).
 
     ``edges`` holds one row per unordered pair: keys, ``src`` < ``dst`` and a
@@ -340,7 +327,7 @@ def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
     mat = Materializer(edges.sparkSession, state_dir, [edges])
     ids = _group_ids([edges], keys, mat)
     inner = edges.join(ids, keys, "inner").drop(*keys)
-    out = _forest_core(inner, [GROUP_ID], mat, broadcast_rows, max_rounds)
+    out = _forest_core(inner, [GROUP_ID], mat, broadcast_rows, max_rounds, task_edges)
     return out.join(ids, GROUP_ID, "inner").select(*keys, "src", "dst", "weight", "round")
 
 
@@ -348,7 +335,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          keys: Sequence[str] = ("graph",),
                          state_dir: str | None = None,
                          broadcast_rows: int = BROADCAST_ROWS,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, task_edges: int = TASK_EDGES) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
     ``edges`` has (keys, src, dst); direction and repeats do not matter and
@@ -365,7 +352,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     inner_edges = edges.join(ids, keys, "inner").select(GROUP_ID, "src", "dst")
     inner_vertices = (None if vertices is None
                       else vertices.join(ids, keys, "inner").select(GROUP_ID, "vertex"))
-    out = _components_core(inner_edges, inner_vertices, [GROUP_ID], mat, broadcast_rows, max_rounds)
+    out = _components_core(inner_edges, inner_vertices, [GROUP_ID], mat, broadcast_rows, max_rounds, task_edges)
     return out.join(ids, GROUP_ID, "inner").select(*keys, "vertex", "component")
 
 

@@ -7,7 +7,8 @@ from spanwood.operators.forest import RoundLimitExceeded, connected_components
 from tests.brute import components
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 10_000])
+def test_components_match_union_find(spark, task_edges):
     rng = random.Random(3)
     rows, vertices = [], {}
     for g in range(5):
@@ -21,7 +22,7 @@ def test_components_match_union_find(spark):
     rows += [("chain", i + 1, i, ) for i in range(500)]
     vertices["chain"] = set(range(501))
     df = spark.createDataFrame(rows, "graph string, src bigint, dst bigint")
-    got = {(r.graph, r.vertex): r.component for r in connected_components(df).collect()}
+    got = {(r.graph, r.vertex): r.component for r in connected_components(df, task_edges=task_edges).collect()}
     want = {}
     for g, vs in vertices.items():
         labels = components(vs, [(s, d) for gg, s, d in rows if gg == g])
@@ -44,7 +45,7 @@ def test_stopped_run_resumes_and_other_edges_start_anew(spark, scratch):
     # Each of two pairs picks its own edge first; the edge between them needs a second round.
     pairs = [(1, 5), (2, 3), (3, 5), (7, 8)]
     with pytest.raises(RoundLimitExceeded):
-        labels(pairs, max_rounds=1)
-    assert labels(pairs) == {1: 1, 2: 1, 3: 1, 5: 1, 7: 7, 8: 7}
+        labels(pairs, max_rounds=1, task_edges=0)
+    assert labels(pairs, task_edges=0) == {1: 1, 2: 1, 3: 1, 5: 1, 7: 7, 8: 7}
     assert len(list(Path(scratch).glob("*/cc-roots-1-1/*/_SUCCESS"))) == 1
     assert labels([*pairs, (5, 7)]) == dict.fromkeys([1, 2, 3, 5, 7, 8], 1)

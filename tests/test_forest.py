@@ -45,10 +45,12 @@ CASES = {
 }
 
 
-def test_reference_cases_in_one_job(spark):
+# Rounds over distributed tables only, a few of them, and none.
+@pytest.mark.parametrize("task_edges", [0, 15, 1000])
+def test_reference_cases_in_one_job(spark, task_edges):
     rows = [(name, s, d, float(w)) for name, (edges, _, _) in CASES.items()
             for s, d, w in both_ways(edges)]
-    got = forest_rows(spark, rows)
+    got = forest_rows(spark, rows, task_edges=task_edges)
     for name, (_, weight, count) in CASES.items():
         mine = [r for r in got if r[0] == name]
         assert len(mine) == count, name
@@ -80,10 +82,10 @@ def random_graphs(seed, graphs=6, max_vertices=60):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_graphs_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, task_edges", [(1, 0), (2, 0), (3, 0), (1, 100), (2, 100), (3, 10_000)])
+def test_random_graphs_match_brute_force(spark, seed, task_edges):
     rows = random_graphs(seed)
-    got = forest_rows(spark, rows)
+    got = forest_rows(spark, rows, task_edges=task_edges)
     assert got == expected(rows)
     for g, pairs in forest_input(rows).items():
         total, count = kruskal_weight(pairs)
@@ -95,7 +97,7 @@ def test_random_graphs_match_brute_force(spark, seed):
 def test_tiny_broadcast_limit_uses_shuffle_joins(spark):
     rows = random_graphs(7, graphs=3)
     df = spark.createDataFrame(rows, SCHEMA)
-    out = minimum_spanning_forest(forest_edges(df), broadcast_rows=0)
+    out = minimum_spanning_forest(forest_edges(df), broadcast_rows=0, task_edges=0)
     assert sorted((r.graph, r.src, r.dst, r.weight, r.round) for r in out.collect()) == expected(rows)
 
 
@@ -112,9 +114,9 @@ def copies_written(folder, table):
 def test_stopped_forest_resumes_after_its_last_round(spark, scratch):
     rows = random_graphs(11, graphs=3)
     with pytest.raises(RoundLimitExceeded):
-        forest_rows(spark, rows, state_dir=scratch, max_rounds=1)
+        forest_rows(spark, rows, state_dir=scratch, max_rounds=1, task_edges=0)
     assert copies_written(scratch, "live-1") == 1 and copies_written(scratch, "live-2") == 0
-    assert forest_rows(spark, rows[::-1], state_dir=scratch) == expected(rows)
+    assert forest_rows(spark, rows[::-1], state_dir=scratch, task_edges=0) == expected(rows)
     assert copies_written(scratch, "live-1") == copies_written(scratch, "roots-1-1") == 1
 
 
@@ -130,7 +132,7 @@ def test_round_limit_fails_instead_of_partial_forest(spark):
     rows = [("g", 1, 2, 1.0), ("g", 3, 4, 1.0), ("g", 2, 3, 5.0)]
     df = spark.createDataFrame(rows, SCHEMA)
     with pytest.raises(RoundLimitExceeded):
-        minimum_spanning_forest(forest_edges(df), max_rounds=1).collect()
+        minimum_spanning_forest(forest_edges(df), max_rounds=1, task_edges=0).collect()
 
 
 def test_plan_has_no_python_evaluation(spark):
