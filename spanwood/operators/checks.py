@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.operators.forest import connected_components
+from spanwood.session import stage
 
 
 def _graphs(entries: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,13 +86,13 @@ def verify_forest(entries: DataFrame, forest: DataFrame,
     by an extra ``side`` column, over the same vertex set.
     """
     keys = list(keys)
-    vertices = (entries.select(*keys, F.explode(F.array("src", "dst")).alias("vertex"))
-                .distinct())
+    forest = stage(forest, "checked-forest")
+    vertices = stage(entries.select(*keys, F.explode(F.array("src", "dst")).alias("vertex")).distinct(), "vertices")
     sides = (entries.select(*keys, "src", "dst").withColumn("side", F.lit("input"))
              .unionByName(forest.select(*keys, "src", "dst").withColumn("side", F.lit("forest"))))
     both_vertices = vertices.withColumn("side", F.explode(F.array(F.lit("input"), F.lit("forest"))))
     labels = connected_components(sides, both_vertices, keys=[*keys, "side"])
-    comps = (labels.groupBy(*keys, "side").agg(F.count_distinct("component").alias("n"))
+    comps = (labels.groupBy(*keys, "side").agg(F.count_if(F.col("vertex") == F.col("component")).alias("n"))
              .groupBy(*keys).pivot("side", ["input", "forest"]).agg(F.first("n")))
     counts = vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("input_vertices"))
     linked = (entries.where(F.col("src") != F.col("dst"))
@@ -161,21 +162,20 @@ def graph_profile(rows: DataFrame, meta: DataFrame, keys: Sequence[str] = ("grap
     """
     keys = list(keys)
     seen = profile_rows(rows, meta, keys)
-    summed = (seen.groupBy(*keys, "src", "dst").agg(F.sum("weight").alias("weight"))
-              .where(F.col("weight") != 0))
+    summed = stage(seen.groupBy(*keys, "src", "dst").agg(F.sum("weight").alias("weight"))
+                   .where(F.col("weight") != 0), "summed-entries")
     m = meta.select(*keys, "field", "symmetry", "n_rows")
     undirected = F.col("symmetry").isin(*UNDIRECTED_SYMMETRIES)
     ends = seen.select(*keys, F.explode(F.array("src", "dst")).alias("v")).distinct() \
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("endpoints"))
-    covered = summed.select(*keys, F.explode(F.array("src", "dst")).alias("v")).distinct() \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("covered"))
     coords = summed.groupBy(*keys).agg(F.count(F.lit(1)).alias("coords"),
                                        F.bool_and(F.col("weight") >= 0).alias("nonneg"))
     pairs = (summed.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
              .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("pairs")))
     labels = connected_components(summed.select(*keys, "src", "dst"), keys=keys)
-    comps = labels.groupBy(*keys).agg(F.count_distinct("component").alias("touched_components"))
-    out = (m.join(ends, keys, "left").join(covered, keys, "left").join(coords, keys, "left")
+    comps = labels.groupBy(*keys).agg(F.count(F.lit(1)).alias("covered"),
+                                      F.count_if(F.col("vertex") == F.col("component")).alias("touched_components"))
+    out = (m.join(ends, keys, "left").join(coords, keys, "left")
            .join(pairs, keys, "left").join(comps, keys, "left"))
     vertices = F.coalesce(F.col("n_rows"), F.col("endpoints"), F.lit(0))
     edges = F.when(undirected, F.col("pairs")).otherwise(F.col("coords"))

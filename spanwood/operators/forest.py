@@ -357,8 +357,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 
 
 def component_sizes(labels: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
-    """Per graph: number of components and the size of the largest."""
+    """Per graph: number of components, the size of the largest and all vertices (``linked``)."""
     keys = list(keys)
     sizes = labels.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy(*keys).agg(F.count(F.lit(1)).alias("components"),
-                                    F.max("size").alias("largest"))
+                                    F.max("size").alias("largest"), F.sum("size").alias("linked"))

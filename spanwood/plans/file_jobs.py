@@ -141,7 +141,7 @@ def _mtx_rows_and_meta(lines: DataFrame):
 def mtx_file_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph profile of every Matrix Market file read from its raw lines."""
     rows, meta = _mtx_rows_and_meta(_lines(spark, data_dir))
-    return checks.graph_profile(rows, meta).withColumnRenamed("graph", "file_name")
+    return checks.graph_profile(stage(rows, "parsed-entries"), meta).withColumnRenamed("graph", "file_name")
 
 
 # --------------------------------------------------------------- converters

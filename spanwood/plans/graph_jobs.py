@@ -297,10 +297,9 @@ def threshold_components(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("graph", "src", "dst", F.explode(F.filter(cuts, lambda c: w <= c)).alias("cut")))
     labels = connected_components(kept, keys=["graph", "cut"])
     sizes = component_sizes(labels, ["graph", "cut"])
-    linked = labels.groupBy("graph", "cut").agg(F.count(F.lit(1)).alias("linked"))
     nverts = E.endpoints(entries).groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
     grid = nverts.withColumn("cut", F.explode(cuts))
-    out = grid.join(sizes, ["graph", "cut"], "left").join(linked, ["graph", "cut"], "left")
+    out = grid.join(sizes, ["graph", "cut"], "left")
     alone = F.col("n") - F.coalesce("linked", F.lit(0))
     largest = F.greatest(F.coalesce("largest", F.lit(0)), F.when(alone > 0, 1).otherwise(0))
     return out.select("graph", F.col("cut").cast("int").alias("cut"),
