@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwood.llm.samples import first_by_hash
 from spanwood.session import stage
 
 BLOCK_ROWS, QUERY_ROWS = 4096, 1024
@@ -41,7 +42,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for low in range(0, len(vectors), 128):  # the driver holds few rows of the product at once
         near = vectors[low:low + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(low, low + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would hold the whole product
     return np.concatenate(found)
 
 
@@ -132,16 +133,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     smallest hash of the id; every vector is indexed.
     """
     rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas().drop_duplicates("id")
+    count = rows.count()
+    sample = first_by_hash(rows, count, sample_rows).toPandas()
     if not len(sample):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    count, known = rows.count(), np.stack(sample["vector"])
+    known = np.stack(sample["vector"])
     parts = max(1, min(-(-count // partition_rows), len(sample) // 128))
     router, known_ids = fit_router(known, parts, k, recall), sample["id"].to_numpy()
-    known_part = router.ranked(known)[:, 0]
+    shared = rows.sparkSession.sparkContext.broadcast((router, known, known_ids, router.ranked(known)[:, 0]))
 
     def route(visits: int):
         def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            router, known, known_ids, known_part = shared.value
             for frame in frames:
                 if len(frame):
                     matrix = np.stack(frame["vector"])
