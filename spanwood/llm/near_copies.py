@@ -32,7 +32,8 @@ from spanwood.session import stage
 BANDS, ROWS = 21, 6  # a pair at similarity 0.85 shares no band in 5 cases of 100,000; at 0.8 in 2 of 1,000
 CODE_BITS = np.uint64(12)  # a shingle is known by the upper 52 bits of its hash
 CROWDED = 32
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 18, 2000  # a task holds tables of documents by documents
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 18, 2000  # a task marks links in a table of documents by documents
+TILE = 512  # documents, and shingles, of which a task holds shared counts at once
 COMPARE = 18  # signature values compared before each look at the posterior
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 
@@ -116,19 +117,24 @@ def _family_links(percent: int, needed: list[int]):
         _, codes, count = np.unique(codes, return_inverse=True, return_counts=True)
         shared = count[codes] > 1  # a shingle of one document only is in no intersection
         codes, owner = (np.cumsum(count > 1) - 1)[codes[shared]], owner[shared]
-        common = np.zeros((n, n), np.float32)
-        for low in range(0, int(codes.max(initial=-1)) + 1, 4096):
-            now = (codes >= low) & (codes < low + 4096)
-            table = np.zeros((n, 4096), np.float32)
-            table[owner[now], codes[now] - low] = 1
-            common += table @ table.T
+        order = np.argsort(codes, kind="stable")
+        codes, owner = codes[order], owner[order]
+        cuts = np.searchsorted(codes, np.arange(0, int(codes[-1]) + 1 + TILE, TILE)) if len(codes) else [0]
         root = np.arange(n)
-        near = np.zeros((n, n), bool)
-        for i in range(n):
-            others = np.arange(i + 1, n)
-            kept = others[_plausible(np.broadcast_to(marks[i], (len(others), marks.shape[1])), marks[others], needed)]
-            near[i, kept] = _alike(common[i, kept].astype(np.int64), size[i], size[kept], percent)
-        near |= near.T | np.eye(n, dtype=bool)
+        near = np.eye(n, dtype=bool)
+        for top in range(0, n, TILE):  # few rows of the product at once, each with the documents after it
+            common = np.zeros((min(TILE, n - top), n - top), np.float32)
+            for low, (first, last) in enumerate(zip(cuts[:-1], cuts[1:])):
+                row, column = owner[first:last] - top, codes[first:last] - low * TILE
+                table = np.zeros((n - top, TILE), np.float32)
+                table[row[row >= 0], column[row >= 0]] = 1
+                common += table[:len(common)] @ table.T
+            for i in range(top, top + len(common)):
+                others = np.arange(i + 1, n)
+                kept = others[_plausible(np.broadcast_to(marks[i], (len(others), marks.shape[1])), marks[others], needed)]
+                near[i, kept] = _alike(common[i - top, kept - top].astype(np.int64), size[i], size[kept], percent)
+        for top in range(0, n, TILE):
+            near[:, top:top + TILE] |= near[top:top + TILE].T
         while True:
             lower = np.array([root[row].min() for row in near])
             if (lower == root).all():
