@@ -1,14 +1,14 @@
 """Exact duplicate documents, found with an extendible-hash index on shared files.
 
-Every text, lower-cased in A-Z only, gets a 64-bit address key and a SHA-256
-digest. The index holds one entry per distinct text. Its directory starts as
-one slot and doubles whenever an overfull bucket must be split by one more
-key bit, so buckets stay near ``bucket_entries`` at any corpus size. Owner
-tasks hold whole buckets: entries that share a key are chained in digest
-order. Texts that claim to be copies are then compared byte by byte.
-
-Copies collapse before every shuffle, so a text that makes up a third of the
-corpus costs one row per task.
+Every text, lower-cased in A-Z only, gets a 64-bit address key. A directory of
+key prefixes says which bucket a key belongs to. It starts as one slot and
+doubles whenever an overfull bucket must be split by one more key bit. Owner
+tasks hold whole buckets and go through them key by key: different texts
+behind one key are chained, and a text joins a group only if all its bytes
+are those of the group's text.
+
+Copies collapse before the shuffle, so a text that makes up a third of the
+corpus costs one row per batch of documents.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import hashlib
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.llm.rows import number_documents
@@ -27,16 +28,14 @@ from spanwood.session import stage
 MAX_DIRECTORY_BITS = 20
 
 
-def _sign(keep: list[str]):
-    """Columns ``keep`` of each row, with the key and digest of its text lower-cased in A-Z."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = [hashlib.sha256((text.as_py() or "").encode().lower()).digest() for text in batch["text"]]
-            keys = [int.from_bytes(hashlib.blake2b(d, digest_size=8).digest(), "big", signed=True) for d in digests]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in keep), pa.array(keys, pa.int64()), pa.array(digests, pa.binary())],
-                names=[*keep, "key", "digest"])
-    return sign
+def _bodies(column: pa.Array) -> list[bytes]:
+    return [(text.as_py() or "").encode().lower() for text in column]
+
+
+def _keys(bodies: list[bytes], key_bits: int) -> np.ndarray:
+    """Address keys: the first ``key_bits`` bits of a hash, the others zero."""
+    found = b"".join(hashlib.blake2b(body, digest_size=8).digest() for body in bodies)
+    return np.frombuffer(found, ">u8").astype(np.uint64) >> np.uint64(64 - key_bits) << np.uint64(64 - key_bits)
 
 
 def split_directory(prefix_counts: dict[int, int], bits: int, bucket_entries: int) -> list[tuple[int, int, int]]:
@@ -65,48 +64,102 @@ def split_directory(prefix_counts: dict[int, int], bits: int, bucket_entries: in
     return [(slot, numbers[bucket], depth) for slot, bucket in enumerate(directory)]
 
 
-def build_index(signed: DataFrame, bucket_entries: int = 65_536) -> DataFrame:
-    """The index as a table: bucket, key, chain, digest, keep (id and row), group_size.
+def build_directory(docs: DataFrame, bucket_entries: int, key_bits: int) -> np.ndarray:
+    """The bucket of each directory slot, for the keys of ``docs``; slots are as many as a power of two."""
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.unique(_keys(_bodies(batch["text"]), key_bits))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
-    ``chain`` numbers the different texts behind one key from 0.
-    """
-    spark = signed.sparkSession
-    entries = stage(signed.groupBy("key", "digest").agg(F.max(F.struct("id", "row")).alias("keep"),
-                                                        F.count(F.lit(1)).alias("group_size")), "copy-entries")
-    bits = min(MAX_DIRECTORY_BITS, max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_entries)) + 3))
+    keys = stage(docs.select("text").mapInArrow(address, "key long").distinct(), "copy-keys")
+    bits = min(MAX_DIRECTORY_BITS, max(0, math.ceil(math.log2(max(1, keys.count()) / bucket_entries)) + 3))
     prefix = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
-    counts = {row.p: row["count"] for row in entries.groupBy(prefix.alias("p")).count().collect()}
-    slots = split_directory(counts, bits, bucket_entries)
-    depth = slots[0][2]
-    directory = spark.createDataFrame([(slot, bucket) for slot, bucket, _ in slots], "slot int, bucket int")
-    slot = F.shiftrightunsigned("key", 64 - depth).cast("int") if depth else F.lit(0)
-    owners = entries.withColumn("slot", slot).join(directory, "slot").repartition("bucket")
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest")) - 1
-    return stage(owners.select("bucket", "key", chain.alias("chain"), "digest", "keep", "group_size"), "copy-index")
-
-
-def _differing(docs: DataFrame) -> int:
-    """Texts that share key and digest with a text of other bytes."""
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    body = F.translate(F.coalesce("text", F.lit("")), letters, letters.lower())
-    signed = docs.select(body.alias("text")).mapInArrow(_sign(["text"]), "text string, key long, digest binary")
-    bodies = signed.groupBy("key", "digest", "text").agg(F.count(F.lit(1)))
-    return bodies.groupBy("key", "digest").count().where("count > 1").count()
-
-
-def _find(docs: DataFrame, bucket_entries: int) -> DataFrame:
-    """Each row (row, id, text) with its group's size and the row that is kept of it."""
-    id_type = docs.schema["id"].dataType.simpleString()
-    signed = stage(docs.mapInArrow(_sign(["row", "id"]), f"row long, id {id_type}, key long, digest binary"), "copy-keys")
-    index = build_index(signed, bucket_entries)
-    if _differing(docs):
-        raise RuntimeError("two different texts have one SHA-256 digest")
-    return (signed.join(index.select("key", "digest", "keep", "group_size"), ["key", "digest"])
-            .withColumn("kept", F.col("row") == F.col("keep.row")))
+    counts = {row.p: row["count"] for row in keys.groupBy(prefix.alias("p")).count().collect()}
+    return np.array([bucket for _, bucket, _ in split_directory(counts, bits, bucket_entries)])
+
+
+def _collapse(buckets: np.ndarray, key_bits: int):
+    """One entry for each different text of a batch, with the rows (row, id) that have it."""
+    depth = len(buckets).bit_length() - 1
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = {}
+            for i, body in enumerate(_bodies(batch["text"])):
+                places.setdefault(body, []).append(i)
+            keys = _keys(list(places), key_bits)
+            slots = keys >> np.uint64(64 - depth) if depth else np.zeros(len(keys), np.int64)
+            order = pa.array([i for rows in places.values() for i in rows], pa.int64())
+            members = pa.StructArray.from_arrays([batch[name].take(order) for name in ("row", "id")], ["row", "id"])
+            ends = np.cumsum([0, *map(len, places.values())]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(buckets[slots.astype(np.int64)]), pa.array(keys.view(np.int64)), pa.array(list(places), pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), members)], names=["bucket", "key", "body", "members"])
+    return collapse
+
+
+def _rank(member: dict) -> tuple:
+    """Order in which rows of equal texts are kept: the largest id, null last."""
+    return (member["id"] is not None, member["id"], member["row"]) if member["id"] is not None else (False, 0, member["row"])
+
+
+def _chain(schema: pa.Schema):
+    """Groups of the entries of whole buckets, which come sorted by key.
+
+    Each entry is passed on with the name of its group. When a key is
+    through, each group of its chain gives one more row with what is kept.
+    """
+    def close(key: tuple, chain: dict) -> Iterator[dict]:
+        for place, (body, (group, keep, size)) in enumerate(chain.items()):
+            yield {"bucket": key[0], "key": key[1], "chain": place, "group": group, "keep": keep, "group_size": size,
+                   "digest": hashlib.sha256(body).digest()}
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, chain = None, {}  # a dictionary compares the bytes of texts that hash alike
+        for batch in batches:
+            done = []
+            for bucket, key, body, members in zip(*(batch[name] for name in ("bucket", "key", "body", "members"))):
+                key, body, members = (bucket.as_py(), key.as_py()), body.as_py(), members.as_py()
+                if key != now:
+                    done += close(now, chain)
+                    now, chain = key, {}
+                best = max(members, key=_rank)
+                group, keep, size = chain.get(body, (best["row"], best, 0))
+                chain[body] = group, max(keep, best, key=_rank), size + len(members)
+                done.append({"group": group, "members": members})
+            yield pa.RecordBatch.from_pylist(done, schema)
+        yield pa.RecordBatch.from_pylist(list(close(now, chain)), schema)
+    return link
+
+
+def build_index(docs: DataFrame, bucket_entries: int = 4096, key_bits: int = 64) -> DataFrame:
+    """The index of ``docs`` (row, id, text) as a table.
+
+    Rows with ``members`` name the group of some documents (row, id). Rows
+    with ``keep`` describe a group: bucket, key, place in the key's chain,
+    the document that stays, group_size and the SHA-256 digest of the text.
+    """
+    kind = f"struct<row: long, id: {docs.schema['id'].dataType.simpleString()}>"
+    buckets = build_directory(docs, bucket_entries, key_bits)
+    entries = docs.select("row", "id", "text").mapInArrow(
+        _collapse(buckets, key_bits), f"bucket long, key long, body binary, members array<{kind}>")
+    owned = entries.repartition("bucket").sortWithinPartitions("bucket", "key")
+    columns = (f"bucket long, key long, chain long, group long, members array<{kind}>, keep {kind}, group_size long, "
+               "digest binary")
+    empty = docs.sparkSession.createDataFrame([], columns)
+    return stage(owned.mapInArrow(_chain(empty.toArrow().schema), columns), "copy-index")
+
+
+def _find(docs: DataFrame, **options) -> DataFrame:
+    """Each row (row, id) with its group's size and digest, and the row that is kept of it."""
+    index = build_index(docs, **options)
+    groups = index.where("keep is not null").select("group", "keep", "group_size", "digest")
+    rows = index.where("members is not null").select("group", F.inline("members"))
+    return rows.join(groups, "group").withColumn("kept", F.col("row") == F.col("keep.row"))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bucket_entries: int = 65_536) -> DataFrame:
+                bucket_entries: int = 4096, key_bits: int = 64) -> DataFrame:
     """One row per document: its id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts one row is kept, the one with the largest id; of several
@@ -116,14 +169,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``docs`` play no part, whatever their names.
     """
     rows = _find(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                             F.col(text_col).alias("text")), bucket_entries)
+                             F.col(text_col).alias("text")),
+                 bucket_entries=bucket_entries, key_bits=key_bits)
     return rows.select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size", "kept",
                        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bucket_entries: int = 65_536) -> DataFrame:
+                bucket_entries: int = 4096, key_bits: int = 64) -> DataFrame:
     """``docs`` with one row for each distinct text."""
     rows, named = number_documents(docs, id_col, text_col)
-    dropped = _find(named, bucket_entries).where("not kept").select("row")
+    dropped = _find(named, bucket_entries=bucket_entries).where("not kept").select("row")
     return rows.join(dropped, "row", "left_anti").select("record.*")
