@@ -91,7 +91,10 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     """The same tokenizer, for the ``tokenizers`` library."""
     unknown = next((i for i, piece in enumerate(model.pieces) if piece[2] == UNKNOWN), 0)
     if model.kind == UNIGRAM:
-        backend = models.Unigram([piece[:2] for piece in model.pieces], unknown, model.byte_fallback)
+        # marked text has no spaces, so names with a space keep these pieces from matching it
+        names = {UNKNOWN: " \u2047 ", CONTROL: " {}"}
+        pieces = [(names.get(kind, "{}").replace("{}", piece), score) for piece, score, kind in model.pieces]
+        backend = models.Unigram(pieces, unknown, model.byte_fallback)
     elif model.kind == BPE:
         vocabulary = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
         backend = models.BPE(vocabulary, _merges(model), unk_token=model.pieces[unknown][0], fuse_unk=True,
