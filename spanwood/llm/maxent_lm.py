@@ -1,10 +1,12 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a token is that of its class, given the words before it,
-times its share of the class. Classes come from word endings. A class is
-predicted by a softmax over hashed features: the last word, the last two
-words, and the word before the last with a gap. Tasks update the weights by
-gradient steps on their documents, and the updates are averaged.
+A token is predicted in three steps: its class, which comes from the ending
+of the word; its group within the class; and the word within the group. Class
+and group are each predicted by a softmax over hashed features of the words
+before: the last word, the last two words, and the word before the last with a
+gap. The last step is the word's share of its group, in which all words unseen
+in training count as one word seen once. Tasks update the weights by gradient
+steps on their documents, and the updates are averaged.
 
 Word counts never meet in one place: tasks own ranges of word hashes, add up
 the counts of their range and send each batch of documents its share of the
@@ -26,19 +28,26 @@ from pyspark.sql import functions as F
 from spanwood.llm.text_arrays import LOWER, mix, prefix_codes, split_words, substring_hashes, texts
 from spanwood.session import stage
 
-CLASSES, FEATURE_ROWS, FEATURES = 32, 4096, 3
-END = np.uint64(0)  # code and class of the end of a text
-STEP_TOKENS = 16_384
+CLASSES, FEATURE_ROWS, FEATURES = 32, 8192, 3  # each class has as many groups as there are classes
+GROUPS = CLASSES * CLASSES
+END = np.uint64(0)  # code and class of the end of a text; it is alone in its class
+STEP_CHOICES = 4096
 RANGE_BYTES = 48 << 20  # of text for each range of word hashes
-WEIGHT_PARTS = 16
+WEIGHT_PARTS = 64
+TASKS_AVERAGED = 1024  # by one task at a time
 
 
 class Tokens(NamedTuple):
-    """Tokens of several texts in order, each text closed by an end: text number, word code, and hashed features."""
+    """Tokens of several texts in order, each text closed by an end, and the choices that lead to them.
 
-    owner: np.ndarray
-    code: np.ndarray  # the lowest bits are the class
-    features: np.ndarray  # (tokens, FEATURES) rows of the weight table
+    A choice is that of a token's class or, except for ends, that of its group.
+    """
+
+    owner: np.ndarray  # text number
+    code: np.ndarray  # the lowest bits are the class, the next ones the group
+    chooser: np.ndarray  # token number of each choice
+    chosen: np.ndarray
+    features: np.ndarray  # (choices, FEATURES + 1) rows of the weight table; the last has no context
 
 
 def _tokens(part) -> Tokens:
@@ -55,70 +64,92 @@ def _tokens(part) -> Tokens:
     gap = np.r_[END, last[:-1]]
     gap = np.where(last == END, END, gap)
     keys = np.column_stack([mix(last), mix(last * np.uint64(3) + mix(gap)), mix(gap + np.uint64(7))])
+    kind = codes % np.uint64(CLASSES)
+    inner = np.flatnonzero(codes != END)
+    keys = np.concatenate([keys, mix(keys[inner] + kind[inner, None])])
     rows = (keys % np.uint64(FEATURE_ROWS)).astype(np.int64) + np.arange(FEATURES) * FEATURE_ROWS
-    return Tokens(owner, codes, rows)
+    alone = FEATURES * FEATURE_ROWS + np.r_[np.zeros(len(codes), np.int64), kind[inner].astype(np.int64)]
+    chosen = np.r_[kind, codes[inner] // np.uint64(CLASSES) % np.uint64(CLASSES)].astype(np.int64)
+    return Tokens(owner, codes, np.r_[np.arange(len(codes)), inner], chosen, np.column_stack([rows, alone]))
 
 
-def _class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    margin = weights[-1] + sum(weights[features[:, i]] for i in range(FEATURES))
-    chances = np.exp(margin - margin.max(1, keepdims=True))
-    return chances / chances.sum(1, keepdims=True)
+def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    margin = weights[features[:, 0]]
+    for i in range(1, FEATURES + 1):
+        margin += weights[features[:, i]]
+    margin -= margin.max(1, keepdims=True)
+    np.exp(margin, out=margin)
+    margin /= margin.sum(1, keepdims=True)
+    return margin
 
 
 def _take_steps(weights: np.ndarray, past: np.ndarray, tokens: Tokens, rate: float) -> None:
-    """Adaptive gradient steps over the tokens, in place."""
-    columns = np.arange(CLASSES)
-    for low in range(0, len(tokens.code), STEP_TOKENS):
-        features, kind = tokens.features[low:low + STEP_TOKENS], tokens.code[low:low + STEP_TOKENS] % CLASSES
-        slope = _class_chances(weights, features)
-        slope[np.arange(len(kind)), kind.astype(np.int64)] -= 1
-        total = np.zeros(weights.size)
-        for i in range(FEATURES):
-            total += np.bincount((features[:, i:i + 1] * CLASSES + columns).ravel(), slope.ravel(), weights.size)
-        total = total.reshape(weights.shape)
-        total[-1] = slope.sum(0)
-        past += total**2
-        weights -= rate * total / np.sqrt(past + 1)
-
-
-def train_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Class weights learned from all ``docs`` (id, text); each round takes its share of the documents.
-
-    In a round every task starts from the common weights; afterwards the
-    tasks' weights are averaged by the number of tokens they saw.
+    """Adaptive gradient steps over the choices, in place."""
+    for low in range(0, len(tokens.chosen), STEP_CHOICES):
+        features, chosen = tokens.features[low:low + STEP_CHOICES], tokens.chosen[low:low + STEP_CHOICES]
+        slope = _chances(weights, features)
+        slope[np.arange(len(chosen)), chosen] -= 1
+        order = np.argsort(features, axis=None)
+        rows = features.ravel()[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        total, rows = np.add.reduceat(slope[order // (FEATURES + 1)], first), rows[first]
+        past[rows] += total**2
+        weights[rows] -= rate * total / np.sqrt(past[rows] + 1)
+
+
+def _log_chances(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Log10 probability of every choice."""
+    found = np.empty(len(tokens.chosen))
+    for low in range(0, len(found), STEP_CHOICES):
+        chosen = tokens.chosen[low:low + STEP_CHOICES]
+        chances = _chances(weights, tokens.features[low:low + STEP_CHOICES])
+        found[low:low + STEP_CHOICES] = np.log10(chances[np.arange(len(chosen)), chosen])
+    return found
+
+
+def train_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights learned from all ``docs`` (id, text), and the number of tokens in each group.
+
+    Each round takes its share of the documents. In a round every task starts
+    from the common weights; afterwards the tasks' weights are averaged by the
+    number of tokens they saw.
     """
-    weights = np.zeros((FEATURES * FEATURE_ROWS + 1, CLASSES))
+    weights = np.zeros((FEATURES * FEATURE_ROWS + CLASSES, CLASSES), np.float32)
+    sizes = np.zeros(GROUPS, np.int64)
     for turn in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(weights)  # of fixed size
 
         def train(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            own, past, seen = start.value.copy(), np.zeros_like(start.value), 0
+            own, past, seen = start.value.copy(), np.zeros_like(start.value), np.zeros(GROUPS, np.int64)
             for batch in batches:
                 for part in texts(batch["text"]):
                     tokens = _tokens(part)
                     _take_steps(own, past, tokens, rate)
-                    seen += len(tokens.code)
-            if seen:
-                pieces = np.array_split((own - start.value).astype(np.float32).ravel(), WEIGHT_PARTS)
+                    seen += np.bincount((tokens.code % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+            if seen.any():
+                pieces = np.array_split((own - start.value).ravel(), WEIGHT_PARTS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(WEIGHT_PARTS)), pa.array([seen % 64] * WEIGHT_PARTS), pa.array([float(seen)] * WEIGHT_PARTS),
-                     pa.array([piece.tobytes() for piece in pieces])], names=["piece", "salt", "seen", "change"])
+                    [pa.array(range(WEIGHT_PARTS)), pa.array([TaskContext.get().partitionId()] * WEIGHT_PARTS, pa.int64()),
+                     pa.array([float(seen.sum())] * WEIGHT_PARTS), pa.array([piece.tobytes() for piece in pieces]),
+                     pa.array([part.tobytes() for part in np.array_split(seen, WEIGHT_PARTS)])],
+                    names=["piece", "task", "seen", "change", "sizes"])
 
         def average(frame: pd.DataFrame) -> pd.DataFrame:
             seen = frame["seen"].sum()
             change = sum(np.frombuffer(c, np.float32) * (n / seen) for c, n in zip(frame["change"], frame["seen"]))
-            return pd.DataFrame({"piece": frame["piece"].iloc[:1], "salt": 0, "seen": seen,
-                                 "change": [change.astype(np.float32).tobytes()]})
+            counted = sum(np.frombuffer(c, np.int64) for c in frame["sizes"])
+            return pd.DataFrame({"piece": frame["piece"].iloc[:1], "task": 0, "seen": seen,
+                                 "change": [change.astype(np.float32).tobytes()], "sizes": [counted.tobytes()]})
 
-        kind = "piece long, salt long, seen double, change binary"
+        kind = "piece long, task long, seen double, change binary, sizes binary"
         share = docs.where(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(rounds)) == turn)
-        changes = share.select("text").mapInArrow(train, kind)
-        changes = changes.groupBy("piece", "salt").applyInPandas(average, kind).groupBy("piece").applyInPandas(average, kind)
+        changes = share.select("text").mapInArrow(train, kind).withColumn("task", F.expr(f"task div {TASKS_AVERAGED}"))
+        changes = changes.groupBy("piece", "task").applyInPandas(average, kind).groupBy("piece").applyInPandas(average, kind)
         found = changes.toPandas().sort_values("piece")
         if len(found):
-            change = np.concatenate([np.frombuffer(c, np.float32) for c in found["change"]])
-            weights = weights + change.reshape(weights.shape)
-    return weights
+            weights = weights + np.frombuffer(b"".join(found["change"]), np.float32).reshape(weights.shape)
+            sizes += np.frombuffer(b"".join(found["sizes"]), np.int64)
+    return weights, sizes
 
 
 def _pack(rows: list[tuple]) -> pa.RecordBatch:
@@ -130,8 +161,10 @@ def _pack(rows: list[tuple]) -> pa.RecordBatch:
 PACKED = "range long, batch long, codes binary, docs binary, counts binary, ids binary"
 
 
-def _count_words(weights, ranges: int):
+def _count_words(weights, group_sizes: np.ndarray, ranges: int):
     """Each batch of documents as one row per range of word hashes, and one row with what is known already."""
+    group_logs = np.log10(group_sizes + 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_name = TaskContext.get().partitionId() << 32
         for name, batch in enumerate(batches, first_name):
@@ -142,13 +175,9 @@ def _count_words(weights, ranges: int):
             for part in texts(batch["text"]):
                 tokens = _tokens(part)
                 n = len(part.offsets) - 1
-                kind = (tokens.code % CLASSES).astype(np.int64)
-                context = np.concatenate([
-                    np.log10(_class_chances(weights.value, tokens.features[low:low + STEP_TOKENS])[
-                        np.arange(len(kind[low:low + STEP_TOKENS])), kind[low:low + STEP_TOKENS]])
-                    for low in range(0, len(kind), STEP_TOKENS)])
-                facts.append(np.column_stack([np.bincount(tokens.owner, context, n),
-                                              np.bincount(tokens.owner * CLASSES + kind, minlength=n * CLASSES).reshape(n, -1)]))
+                context = np.bincount(tokens.owner[tokens.chooser], _log_chances(weights.value, tokens), n)
+                context -= np.bincount(tokens.owner, group_logs[(tokens.code % np.uint64(GROUPS)).astype(np.int64)], n)
+                facts.append(np.column_stack([context, np.bincount(tokens.owner, minlength=n)]))
                 key = np.sort((tokens.owner.astype(np.uint64) << np.uint64(52)) | tokens.code)
                 first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
                 keys.append(key[first] & np.uint64(2**52 - 1))
@@ -186,36 +215,31 @@ def _own_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, words, _, counts, learned in asked:
         places.append(np.searchsorted(codes, words).astype(np.uint32))
         total += np.bincount(places[-1], counts * learned, len(codes))
-    kind = (codes % np.uint64(CLASSES)).astype(np.int64)
-    sizes = np.stack([np.bincount(kind, total, CLASSES), np.bincount(kind, total > 0, CLASSES)])
-    yield _pack([(-1, 0, None, sizes.tobytes(), None, None)])
-    logs = np.log10(total + 1)
+    yield _pack([(-1, np.count_nonzero(total), None, None, None, None)])
+    logs, shares = np.log10(total + 1), np.log10(np.maximum(total, 1))
     for (name, _, docs, counts, _), place in zip(asked, places):
         found, at = np.unique(docs, return_inverse=True)
-        sums = np.stack([np.bincount(at, counts * logs[place]), np.bincount(at, counts * (total[place] > 0))])
+        sums = np.stack([np.bincount(at, counts * of_word[place]) for of_word in (logs, total > 0, shares)])
         yield _pack([(0, name, b"", found.tobytes(), sums.tobytes(), None)])
 
 
-def _finish(sizes: np.ndarray):
+def _finish(n_tokens: int, n_words: int):
     """Put the sums of all ranges together, for each batch of documents."""
-    n_tokens, n_words = sizes.sum(1)
-    class_logs = np.log10(sizes.sum(0) + 1)
-
     def finish(frame: pd.DataFrame) -> pd.DataFrame:
         facts = frame[frame["ids"].notna()]
         out = []
         for row in facts.itertuples():
             ids, held = np.frombuffer(row.ids, np.int64), np.frombuffer(row.counts, np.uint8)
             known = np.frombuffer(row.docs).reshape(len(ids), -1)
-            sums = np.zeros((2, len(ids)))
+            sums = np.zeros((3, len(ids)))
             for other in frame[frame["ids"].isna()].itertuples():
-                sums[:, np.frombuffer(other.docs, np.uint32)] += np.frombuffer(other.counts).reshape(2, -1)
-            tokens = known[:, 1:].sum(1)
+                sums[:, np.frombuffer(other.docs, np.uint32)] += np.frombuffer(other.counts).reshape(3, -1)
+            context, tokens = known.T
             out.append(pd.DataFrame({
                 "id": ids, "held_out": held.astype(bool), "n_tokens": tokens.astype(np.int64),
-                "n_known": sums[1].round().astype(np.int64), "train_tokens": int(n_tokens),
+                "n_known": sums[1].round().astype(np.int64), "train_tokens": n_tokens,
                 "base_score": sums[0] - tokens * np.log10(n_tokens + n_words + 1),
-                "score": sums[0] - known[:, 1:] @ class_logs + known[:, 0]}))
+                "score": sums[2] + context}))
         return pd.concat(out)
     return finish
 
@@ -226,21 +250,20 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     Returns id, held_out, n_tokens (words lower-cased in A-Z, and one end),
     n_known (tokens seen in training), train_tokens, base_score (add-one word
     frequencies alone) and score (the model). All words unseen in training
-    share one unseen word of their class. A null text counts as empty, which
+    share one unseen word of their group. A null text counts as empty, which
     is a single end. Ids must be whole numbers and not null; repeated rows
     are scored each. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out")).where("id is not null")
-    weights = rows.sparkSession.sparkContext.broadcast(train_weights(rows.where("not held_out")))
+    weights, group_sizes = train_weights(rows.where("not held_out"))
+    weights = rows.sparkSession.sparkContext.broadcast(weights)
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     ranges = 1 + total // RANGE_BYTES
     # written first, so that a repeated task finds the same batches under the same names
-    sent = stage(rows.mapInArrow(_count_words(weights, ranges), PACKED), "batch-words")
+    sent = stage(rows.mapInArrow(_count_words(weights, group_sizes, ranges), PACKED), "batch-words")
     answers = stage(sent.repartitionById(ranges, F.col("range").cast("int")).mapInArrow(_own_ranges, PACKED), "word-sums")
-    sizes = np.zeros((2, CLASSES))
-    for row in answers.where("range = -1").select("docs").toLocalIterator():  # one row per range
-        sizes += np.frombuffer(row["docs"]).reshape(2, -1)
+    n_words = answers.where("range = -1").agg(F.sum("batch")).first()[0] or 0
     result = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return (answers.where("range >= 0").groupBy("batch").applyInPandas(_finish(sizes), result)
+    return (answers.where("range >= 0").groupBy("batch").applyInPandas(_finish(int(group_sizes.sum()), n_words), result)
             .withColumnRenamed("id", id_col))
