@@ -201,3 +201,31 @@ def correlations(rows: DataFrame, target: str, measures: Sequence[str]) -> DataF
     found = [F.struct(F.lit(m).alias("measure"), F.count(F.lit(1)).alias("graphs"), correlation(m).alias("correlation"))
              for m in measures]
     return rows.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+
+def time_differences(runs: DataFrame) -> DataFrame:
+    """Which of two libraries is faster on a graph, beyond the noise of its runs.
+
+    ``runs`` has graph, library and time_ms; null times are left out, and so
+    is a library with fewer than two times on a graph. One row per graph and
+    pair of libraries: the difference of their mean times, the half-width of
+    its 95% interval (Welch, for unequal variances), and the faster library,
+    null when the interval holds 0.
+    """
+    times = runs.groupBy("graph", "library").agg(
+        F.count("time_ms").alias("n"), F.avg("time_ms").alias("mean"), F.var_samp("time_ms").alias("variance"),
+        F.min("time_ms").alias("least")).where("n >= 2")
+    times = times.select("graph", "library", (F.col("n") - 1).alias("free"), (F.col("variance") / F.col("n")).alias("u"),
+                         F.when(F.col("variance") == 0, F.col("least")).otherwise(F.col("mean")).alias("mean"))
+    one, two = (times.select("graph", *[F.col(c).alias(f"{c}{i}") for c in times.columns[1:]]) for i in (1, 2))
+    pairs = one.join(two, "graph").where("library1 < library2")
+    both = F.col("u1") + F.col("u2")
+    # in shares of their sum, so that tiny variances do not vanish when squared; rounding must not take it below 1
+    free = 1 / ((F.col("u1") / both) ** 2 / F.col("free1") + (F.col("u2") / both) ** 2 / F.col("free2"))
+    pairs = pairs.withColumns({"both": both, "free": F.when(both > 0, F.greatest(F.lit(1.0), free))})
+    half = F.when(F.col("both") == 0, 0.0).otherwise(t_critical_975("free") * F.sqrt("both"))
+    pairs = pairs.withColumns({"difference_ms": F.col("mean1") - F.col("mean2"), "ci95_half_ms": half})
+    faster = F.when(F.abs("difference_ms") > F.col("ci95_half_ms"),
+                    F.when(F.col("difference_ms") < 0, F.col("library1")).otherwise(F.col("library2")))
+    return pairs.select("graph", F.col("library1").alias("first"), F.col("library2").alias("second"),
+                        "difference_ms", "ci95_half_ms", faster.alias("faster"))

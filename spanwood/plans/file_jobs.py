@@ -420,13 +420,11 @@ def packed_fit(lines: DataFrame) -> DataFrame:
     not declare at least one row are left out.
     """
     meta = gf.mtx_header_meta(lines).where("n_rows >= 1")
-    bits = F.when(F.col("n_rows") == 1, 0).otherwise(F.length(F.bin(F.col("n_rows") - 1)))
-    limits = meta.select("file_name", bits.alias("id_bits")).withColumn(
-        "max_weight", F.when(F.col("id_bits") <= 31, F.expr("shiftright(4294967295L, id_bits)")))
+    limits = gf.packed_limits(meta).select("file_name", "id_bits", "max_weight")
     edges = gf.declared_entries(lines, meta).where(
         "src != dst and least(src, dst) >= 1 and greatest(src, dst) <= n_rows")
     edges = edges.withColumn("weight", gf.capped_digit_weight("weight_raw")).join(limits, "file_name")
-    top = F.expr("weight = max_weight and shiftleft(1L, id_bits) in (src, dst)")
+    top = gf.reserved_edge()
     counts = edges.groupBy("file_name").agg(F.count_if(F.col("weight") > F.col("max_weight")).alias("heavy"),
                                             F.count_if(top).alias("top"))
     fits_ids = F.col("max_weight").isNotNull()
@@ -442,6 +440,26 @@ def packed_edge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_fit(_lines(spark, data_dir))
 
 
+def load_strict_mtx(lines: DataFrame, out_path: str) -> DataFrame:
+    """Write the edges of all acceptable Matrix Market files to ``out_path`` and report on every file.
+
+    Returns file_name, fault, line_no and edges; a refused file has none, and
+    no edge of it is written.
+    """
+    edges, faults = gf.strict_load(lines)
+    edges.write.parquet(out_path)
+    loaded = lines.sparkSession.read.schema(edges.schema).parquet(out_path).groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
+    return faults.join(loaded, "file_name", "left").select("file_name", "fault", "line_no", F.coalesce("_n", F.lit(0)).alias("edges"))
+
+
+def strict_mtx_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Matrix Market files under the limits of packed 32-bit edges, and name the first fault of each refused one."""
+    path = scratch_dir(spark, f"strict-edges-{uuid.uuid4().hex}")
+    report = load_strict_mtx(_lines(spark, data_dir), path)
+    delete_at_exit(spark, path)
+    return report
+
+
 def write_strict_run_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the strict forest job and overwrite its result CSV: eight fields,
     six-decimal times, embedded quotes doubled."""
@@ -505,6 +523,12 @@ def bench_results_table(spark: SparkSession, data_dir: str, n: int = 15) -> Data
         "mst_weight", "mst_vertices", "mst_edges")
 
 
+def backend_time_differences(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Which backend is faster on each graph over its last ``n`` runs, and which differences are noise."""
+    recs = rl.with_prefix_graph_name(rl.run_log_records(_runs_lines(spark, data_dir)))
+    return R.time_differences(R.last_n(recs, ["graph", "library"], ["file_name", "line_no"], n))
+
+
 def _family_records(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = rl.with_lib_graph_name(rl.run_log_records(_runs_lines(spark, data_dir)))
     return R.tag_family(recs, graph_families(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.operators import checks, edges as E, graph as G
+from spanwood.operators.coarsening import coarsen
 from spanwood.operators.runs import tag_family
 from spanwood.operators.forest import (
     component_sizes,
@@ -349,6 +350,11 @@ def crossing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         "graph", "ord", "src", "dst", "weight", "src_block", "dst_block")
 
 
+def coarse_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of ever coarser versions of every graph, one level per contraction round."""
+    return coarsen(E.forest_edges(graph_entries(spark, data_dir)))[0]
+
+
 # ------------------------------------------------------- profiles, prepare
 
 def graph_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ and lower-cased. Each job takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.scan import join_on
 from spanwood.operators import runs as R
+from spanwood.operators.day_summaries import day_summaries, rolling_quantiles, store_day_summaries
+from spanwood.session import delete_at_exit, scratch_dir
 from spanwood.sources.tables import graph_families, normalized_runs, table
 
 GROUP = ["library", "backend", "graph"]
@@ -205,3 +209,11 @@ def merge_runs_into_table(spark: SparkSession, batch: DataFrame, table_path: str
     current = store.read()
     merged = merge_runs(current, batch)
     return store.commit(merged)
+
+
+def rolling_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of run time over the last 28 days, for every day with runs, from stored summaries."""
+    path = scratch_dir(spark, f"day-summaries-{uuid.uuid4().hex}")
+    store_day_summaries(normalized_runs(spark, data_dir), path, batch=0)
+    delete_at_exit(spark, path)
+    return rolling_quantiles(day_summaries(spark, path))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanwood.functions.text import clean_line, leading_digits, to_finite_double, to_int64, tokens
 from spanwood.functions.numbering import number_rows
+from spanwood.session import stage
 
 MTX_BANNER = "%%MatrixMarket"
 
@@ -268,3 +269,56 @@ def capped_digit_weight(col="weight_raw"):
 def leading_digit_weight(col="weight_raw"):
     """Integer of the token's leading ASCII digits, 1 when absent or none."""
     return F.coalesce(leading_digits(col), F.lit(1)).cast("bigint")
+
+
+# ------------------------------------------------------------ packed edges
+
+def packed_limits(meta: DataFrame) -> DataFrame:
+    """Adds what 32 bits that hold an id and a weight leave for each: ``id_bits`` and ``max_weight``.
+
+    Ids 0 to n_rows - 1 take ``id_bits`` bits; above 31 there is no room for
+    weights and ``max_weight`` is null.
+    """
+    bits = F.when(F.col("n_rows") == 1, 0).otherwise(F.length(F.bin(F.col("n_rows") - 1)))
+    return meta.withColumn("id_bits", bits).withColumn(
+        "max_weight", F.when(F.col("id_bits") <= 31, F.expr("shiftright(4294967295L, id_bits)")))
+
+
+def reserved_edge():
+    """True for an edge whose packed form means "no edge": the greatest weight with the id 2 ** id_bits."""
+    return F.expr("weight = max_weight and shiftleft(1L, id_bits) in (src, dst)")
+
+
+def strict_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of Matrix Market files that a strict loader accepts, and the first fault of every other file.
+
+    Edges are (file_name, line_no, src, dst, weight) from the declared number
+    of entry lines, without loops. Faults are (file_name, fault, line_no),
+    one row per file, with a null fault for accepted files. The size line is
+    judged first, then one entry line after the other, last their number.
+    """
+    meta = mtx_header_meta(lines)
+    sizes_ok = "n_rows >= 1 and n_cols >= 1 and nnz >= 0"
+    meta = packed_limits(meta).withColumn("head_fault", F.when(F.col("size_line_no").isNull(), "no_size_line")
+                                          .when(~F.coalesce(F.expr(sizes_ok), F.lit(False)), "bad_size")
+                                          .when(F.col("n_rows") != F.col("n_cols"), "not_square")
+                                          .when(F.col("id_bits") > 31, "too_many_vertices"))
+    meta = stage(meta, "mtx-headers")
+    good = meta.where("head_fault is null")
+    entries = declared_entries(lines, good).withColumn("weight", capped_digit_weight("weight_raw"))
+    entries = entries.join(good.select("file_name", "id_bits", "max_weight"), "file_name")
+    fault = (F.when(F.col("src").isNull() | F.col("dst").isNull(), "bad_entry")
+             .when((F.least("src", "dst") < 1) | (F.greatest("src", "dst") > F.col("n_rows")), "id_out_of_range")
+             .when((F.col("src") != F.col("dst")) & (F.col("weight") > F.col("max_weight")), "weight_too_large")
+             .when((F.col("src") != F.col("dst")) & reserved_edge(), "reserved_weight"))
+    entries = entries.withColumn("fault", fault)
+    found = entries.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.min(F.when(F.col("fault").isNotNull(), F.struct("line_no", "fault"))).alias("first"))
+    missing = F.when(F.col("nnz") > F.coalesce("present", F.lit(0)), "too_few_entries")
+    at_head = F.when(F.col("head_fault").isNotNull(), F.col("size_line_no"))
+    faults = stage(meta.join(found, "file_name", "left").select(
+        "file_name", F.coalesce("head_fault", "first.fault", missing).alias("fault"),
+        F.coalesce(at_head, "first.line_no").alias("line_no")), "mtx-faults")
+    edges = entries.where("src != dst").join(faults.where("fault is null"), "file_name", "left_semi")
+    return edges.select("file_name", "line_no", "src", "dst", "weight"), faults
