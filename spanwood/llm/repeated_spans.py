@@ -310,7 +310,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // RANGE_BYTES
     leads = docs.select("text").mapInArrow(_leads(length, ranges), "range long, leads binary, sample binary")
-    shared = stage(leads.repartition(ranges, "range").mapInArrow(
+    shared = stage(leads.repartitionById(ranges, F.col("range").cast("int")).mapInArrow(
         _repeated(BUSY_STRETCHES), "spot long, busy boolean"), "shared-leads")
     marked, busy = mark_spots(shared.select("spot")), mark_spots(shared.where("busy").select("spot"))
     pieces = docs.mapInArrow(_shared_stretches(length, marked, busy, True),
