@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spanwood.operators import checks, edges as E, graph as G
 from spanwood.operators.coarsening import coarsen
+from spanwood.operators.cut_points import cut_vertices as find_cut_vertices
 from spanwood.operators.runs import tag_family
 from spanwood.operators.forest import (
     component_sizes,
@@ -355,6 +356,11 @@ def coarse_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coarsen(E.forest_edges(graph_entries(spark, data_dir)))[0]
 
 
+def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices whose loss splits their network, and how much each loss cuts off."""
+    return find_cut_vertices(graph_entries(spark, data_dir))
+
+
 # ------------------------------------------------------- profiles, prepare
 
 def graph_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

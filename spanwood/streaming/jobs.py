@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spanwood.operators import edges as E
 from spanwood.operators.forest import connected_components, minimum_spanning_forest
-from spanwood.session import scratch_dir
+from spanwood.session import scratch_dir, stage
 from spanwood.sources.tables import table
 from spanwood.sources.versioned import VersionedTable, path_exists
 
@@ -36,7 +36,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(data_dir)
 
 
-def _run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     q = (stream.writeStream.outputMode(mode).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -62,7 +62,7 @@ def dedup_runs_into(stream: DataFrame, table_path: str, checkpoint: str) -> None
             fresh = fresh.join(spark.read.parquet(table_path).select("run_id"), "run_id", "left_anti")
         fresh.write.mode("append").parquet(table_path)
 
-    _run_to_end(stream, handle, checkpoint)
+    run_to_end(stream, handle, checkpoint)
 
 
 def run_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def hourly_stats_into(stream: DataFrame, root: str) -> None:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.withColumn("epoch", F.lit(epoch_id)).write.parquet(os.path.join(root, "changed", f"{epoch_id}-{uuid.uuid4().hex}"))
 
-    _run_to_end(hourly_stats_stream(stream), handle, os.path.join(root, "ckpt"), mode="update")
+    run_to_end(hourly_stats_stream(stream), handle, os.path.join(root, "ckpt"), mode="update")
 
 
 def read_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def components_stream_into(stream: DataFrame, root: str) -> VersionedTable:
             return
         store.commit(update_components(store.read(), batch))
 
-    _run_to_end(stream, handle, os.path.join(root, "ckpt"))
+    run_to_end(stream, handle, os.path.join(root, "ckpt"))
     return store
 
 
@@ -162,33 +162,29 @@ def streaming_components(spark: SparkSession, data_dir: str) -> DataFrame:
 class ForestUpserter:
     """Keeps a forest table current as batches of entries land.
 
-    Entries are stored append-only per batch; the forest table is versioned.
-    A batch recomputes the forests of the graphs it touches from all their
-    entries and keeps every other graph's rows. The forest version is
-    committed before the batch's entries, so a stop in between is repaired
-    by re-applying the batch, and applying a batch twice changes nothing.
+    An edge that was left out once closes a cycle in which it comes last, and
+    new edges do not change that. So the forests of the graphs in a batch come
+    from their old forests and the batch alone; older entries are never read
+    again. Every contraction round picks forest edges only, so the rounds are
+    those of a full run too. Applying a batch twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.entries_root = os.path.join(root, "entries")
         self.forest = VersionedTable(spark, os.path.join(root, "forest"))
-        self.seen = VersionedTable(spark, self.entries_root)
 
     def apply(self, batch: DataFrame) -> None:
-        seen = self.seen.read()
-        new = batch if seen is None else batch.join(seen.select("entry_id"), "entry_id", "left_anti")
+        new = stage(E.forest_edges(batch), "upsert-edges")
         if new.isEmpty():
             return
-        all_entries = new if seen is None else seen.unionByName(new)
-        changed = new.select("graph").distinct()
-        rows = all_entries.join(changed, "graph", "left_semi")
-        fresh = minimum_spanning_forest(E.forest_edges(rows), ["graph"])
         old = self.forest.read()
-        kept = None if old is None else old.join(changed, "graph", "left_anti")
-        merged = fresh if kept is None else kept.unionByName(fresh)
+        if old is None:
+            merged = minimum_spanning_forest(new)
+        else:
+            changed = stage(new.select("graph").distinct(), "upsert-graphs")
+            known = old.join(changed, "graph", "left_semi").select("graph", "src", "dst", "weight")
+            fresh = minimum_spanning_forest(E.symmetrize_min(known.unionByName(new)))
+            merged = old.join(changed, "graph", "left_anti").unionByName(fresh)
         self.forest.commit(merged.select("graph", "src", "dst", "weight", "round"))
-        self.seen.commit(all_entries)
 
     def read(self) -> DataFrame | None:
         return self.forest.read()
@@ -197,7 +193,7 @@ class ForestUpserter:
 def forest_upsert_stream(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Run the forest upsert over graph_entries read as a stream."""
     upserter = ForestUpserter(spark, root)
-    _run_to_end(table_stream(spark, data_dir, "graph_entries"),
+    run_to_end(table_stream(spark, data_dir, "graph_entries"),
                 lambda batch, epoch_id: upserter.apply(batch), os.path.join(root, "ckpt"))
     return upserter.read()
 
