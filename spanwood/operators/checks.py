@@ -120,13 +120,29 @@ def verify_forest(entries: DataFrame, forest: DataFrame,
     })
 
 
-def compare_edge_sets(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+DIGEST_BUCKETS = 1 << 14
+
+
+def compare_edge_sets(left: DataFrame, right: DataFrame, cols: Sequence[str], buckets: int = DIGEST_BUCKETS) -> DataFrame:
     """Multiset difference both ways: (cols, side, copies) for each tuple whose
-    multiplicity differs; NULLs compare equal."""
+    multiplicity differs; NULLs compare equal.
+
+    Rows fall into buckets by their hash. Each side's hashes are summed per
+    bucket first, so only rows of buckets whose sums differ are shuffled: two
+    tables that differ in a few rows exchange little more than those. Both
+    inputs are read twice; write them first if they are costly to compute.
+    """
     cols = list(cols)
     tagged = (left.select(*cols, F.lit(1).alias("_d"))
               .unionByName(right.select(*cols, F.lit(-1).alias("_d"))))
-    diff = tagged.groupBy(*cols).agg(F.sum("_d").alias("_net")).where(F.col("_net") != 0)
+    # Two hashes of 64 bits, each added up in halves, which cannot overflow.
+    digest = {f"_h{i}": F.xxhash64(*extra, *cols) for i, extra in enumerate(([], [F.lit(1)]))}
+    tagged = tagged.withColumns(digest).withColumn("_bucket", F.pmod("_h0", F.lit(buckets)))
+    halves = [half for h in digest for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = tagged.groupBy("_bucket").agg(F.sum("_d").alias("_n"), *[F.sum(F.col("_d") * half).alias(f"_s{i}") for i, half in enumerate(halves)])
+    changed = sums.where(" or ".join(f"{c} != 0" for c in sums.columns[1:])).select("_bucket")
+    rows = tagged.join(F.broadcast(changed), "_bucket", "left_semi")  # at most one row per bucket
+    diff = rows.groupBy(*cols).agg(F.sum("_d").alias("_net")).where(F.col("_net") != 0)
     return diff.select(*cols,
                        F.when(F.col("_net") > 0, "left_only").otherwise("right_only").alias("side"),
                        F.abs("_net").cast("bigint").alias("copies"))

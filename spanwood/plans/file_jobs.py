@@ -21,6 +21,7 @@ from spanwood.operators import checks, edges as E
 from spanwood.operators import runs as R
 from spanwood.operators.forest import connected_components, minimum_spanning_forest
 from spanwood.session import delete_at_exit, scratch_dir, stage
+from spanwood.sources.plain_files import read_files, write_files
 from spanwood.sources import graph_files as gf
 from spanwood.sources import run_logs as rl
 from spanwood.sources import writers as W
@@ -122,7 +123,7 @@ def graph_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_graph_folder(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Write the entry table of the files in ``folder``; returns the graph files that yield no entry."""
-    lines = stage(W.read_text_files(spark, folder), "graph-lines")
+    lines = stage(read_files(spark, folder), "graph-lines")
     load_entries(lines).write.mode("overwrite").parquet(out_path)
     files = lines.where(F.col("file_name").rlike("\\.(mtx|txt|gr)$")).select("file_name").distinct()
     return files.join(spark.read.parquet(out_path), "file_name", "left_anti")
@@ -221,8 +222,8 @@ def dimacs_pattern_to_mtx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_converted(lines: DataFrame, out_dir: str) -> None:
-    """Write converted files (one folder of ordered parts per file)."""
-    W.write_text_files(lines, out_dir)
+    """Write converted files, each under its own name."""
+    write_files(lines, out_dir)
 
 
 def write_mtx_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +299,7 @@ def write_cleaned_mtx(spark: SparkSession, data_dir: str, out_dir: str, backup_d
     keep the original lines as a backup."""
     lines = _lines(spark, data_dir)
     mtx = lines.where(F.col("file_name").endswith(".mtx"))
-    W.write_text_files(mtx, backup_dir)
+    write_files(mtx, backup_dir)
     pairs = cleaned_pairs(lines)
     meta = gf.mtx_header_meta(lines).select("file_name", "n_rows")
     sizes = (pairs.groupBy("file_name").agg(F.max("dst").alias("_max"), F.count(F.lit(1)).alias("k"))
@@ -307,7 +308,7 @@ def write_cleaned_mtx(spark: SparkSession, data_dir: str, out_dir: str, backup_d
     head = W.header_lines(sizes, [W.mtx_banner("integer", "symmetric"),
                                   W.size_line(F.col("n"), F.col("k"))])
     body = W.number_lines(pairs, "file_name", ["src", "dst"], F.concat_ws(" ", "dst", "src", "weight"), 3)
-    W.write_text_files(head.unionByName(body), out_dir)
+    write_files(head.unionByName(body), out_dir)
 
 
 def cleaned_mtx_forest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,5 +638,5 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_run_log_files(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the rendered run logs, replacing earlier output."""
-    W.write_text_files(write_run_log(spark, data_dir), out_dir)
+    """Write the rendered run logs, replacing earlier logs of the same names."""
+    write_files(write_run_log(spark, data_dir), out_dir)

@@ -115,6 +115,7 @@ def edge_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = graph_entries(spark, data_dir)
     left = E.dedup_first(entries.select("graph", "ord", "src", "dst", "weight"))
     right = E.symmetrize_min(entries)
+    left, right = stage(left, "first-weights"), stage(right, "least-weights")
     diff = checks.compare_edge_sets(left, right, ["graph", "src", "dst", "weight"])
     return diff.select("graph", "side", "src", "dst", "weight", "copies")
 
