@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spanwood.functions.scan import join_on
 from spanwood.operators import runs as R
 from spanwood.operators.day_summaries import day_summaries, rolling_quantiles, store_day_summaries
-from spanwood.session import delete_at_exit, scratch_dir
+from spanwood.operators.forecasts import advise, fit_options, observe
+from spanwood.session import delete_at_exit, scratch_dir, stage
 from spanwood.sources.tables import graph_families, normalized_runs, table
 
 GROUP = ["library", "backend", "graph"]
@@ -217,3 +218,20 @@ def rolling_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     store_day_summaries(normalized_runs(spark, data_dir), path, batch=0)
     delete_at_exit(spark, path)
     return rolling_quantiles(day_summaries(spark, path))
+
+
+def backend_advisor(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Expected time of every backend on every graph, learned from other graphs, and the backend to choose.
+
+    The model of all runs, for graphs yet to come, is written to
+    ``model_path``; read it back for :func:`spanwood.operators.forecasts.forecast`.
+    Without a path it lasts as long as the application.
+    """
+    runs = normalized_runs(spark, data_dir).where("seq > 3 and time_ms is not null and not isnan(time_ms) and abs(time_ms) < double('inf')")
+    edges = F.when(F.col("library") == "spla", F.col("edges") / 2).otherwise(F.col("edges"))
+    observed = stage(observe(runs.withColumn("edges", edges.cast("double"))), "run-medians")
+    if model_path:
+        fit_options(observed).write.parquet(model_path)
+    else:
+        stage(fit_options(observed), "forecast-model")
+    return advise(observed)

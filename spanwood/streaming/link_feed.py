@@ -8,8 +8,8 @@ costs now. The forest after a batch comes from the forest before it:
 * where a forest edge became dearer or closed, the forest falls into fragments,
   and only links between two fragments can come in.
 
-So a batch that closes nothing and raises no price never reads older changes
-beyond those of its own pairs.
+So a batch that closes nothing and raises no price needs of the older changes
+only those of its own pairs.
 """
 
 from __future__ import annotations
