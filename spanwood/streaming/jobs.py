@@ -23,17 +23,19 @@ from spanwood.operators import edges as E
 from spanwood.operators.forest import connected_components, minimum_spanning_forest
 from spanwood.session import scratch_dir, stage
 from spanwood.sources.tables import table
-from spanwood.sources.versioned import VersionedTable, path_exists
+from spanwood.sources.versioned import VersionedTable, is_folder, path_exists
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A parquet table as a stream source."""
+    """A parquet table, a single file or a folder of part files, as a stream source."""
     schema = table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader, path = spark.readStream.schema(schema), os.path.join(data_dir, f"{name}.parquet")
+    if not is_folder(spark, path):  # a stream reads folders only
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), data_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
