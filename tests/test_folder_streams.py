@@ -17,3 +17,9 @@ def write_runs(spark, folder):
 def test_runs_in_part_files(spark, scratch):
     write_runs(spark, scratch)
     assert sorted(row["run_id"] for row in jobs.run_stream_dedup(spark, scratch).collect()) == [1, 2]
+
+
+def test_hours_of_runs_in_part_files(spark, scratch):
+    write_runs(spark, scratch)
+    stats = jobs.run_stream_hourly_stats(spark, scratch).collect()
+    assert [(row["library"], row["runs"], row["mean_ms"]) for row in stats] == [("a", 2, 3.0)]
