@@ -1,6 +1,8 @@
 """Minimum spanning forests and connected components by Boruvka contraction.
 
-Both algorithms keep one distributed table of *live* edges between current
+Tasks first drop the edges that cannot matter from what they read, so entries
+that lie near their neighbours in the input are never shuffled in full. Both
+algorithms then keep one distributed table of *live* edges between current
 components and repeat rounds until it is empty:
 
 1. every component picks its least outgoing edge (a partial-then-final
@@ -37,14 +39,17 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spanwood.operators.contraction import last_picks, last_roots
-from spanwood.operators.edges import forest_edges
+from spanwood.operators.contraction import drop_cycles, last_picks, last_roots, whole_forest
+from spanwood.operators.edges import canonicalize, drop_self_loops, unit_or_weight
 from spanwood.session import scratch_dir
 
 MAX_ROUNDS = 64
 BROADCAST_ROWS = 1_000_000
 TASK_EDGES = 1 << 18  # so many edges, of 32 bytes each, fit into any task
+GRAPH_SHARE = 4  # a graph of so many times task_edges is finished as a whole
+CHUNK_EDGES = 1 << 19  # edges that a task reduces at a time before the first round
 
 
 GROUP_ID = "_gid"
@@ -189,13 +194,22 @@ def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
                  broadcast_rows: int, max_rounds: int, task_edges: int) -> DataFrame:
     """Forest rounds over edges keyed by one long group id.
 
-    Edges are ranked once; the live table then carries only (keys, a, b, k).
+    Edges are reduced where they are read and then ranked once; the live table then carries only (keys, a, b, k).
     Per round, one job aggregates the picks (written, since they are also the
     round's forest edges), one or a few find the roots, and one relabels and
     collapses the live edges. The picked ranks are joined back to the edges
     at the end.
     """
-    ranked, n_live = mat.save(rank_edges(edges.select(*keys, "src", "dst", "weight"), keys), "ranked")
+    edges = edges.select(*keys, "src", "dst", "weight")
+    reduced, _ = mat.save(edges.mapInArrow(drop_cycles(CHUNK_EDGES), edges.schema), "reduced", count=False)
+    # A graph that fits into a task needs one shuffle; only larger ones take part in the rounds below.
+    large = reduced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GRAPH_SHARE * task_edges).select(*keys)
+    large, n_large = mat.save(large, "large-graphs")
+    small, _ = mat.save(reduced.join(large, keys, "left_anti").groupBy(*keys).applyInArrow(
+        whole_forest, StructType([*reduced.schema, StructField("round", IntegerType())])), "small-forests", count=False)
+    if not n_large:
+        return small
+    ranked, n_live = mat.save(rank_edges(reduced.join(large, keys, "left_semi"), keys), "ranked")
     live = ranked.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "k")
     rounds: list[DataFrame] = []
     r = 0
@@ -231,14 +245,14 @@ def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
     picked = rounds[0]
     for part in rounds[1:]:
         picked = picked.unionByName(part)
-    return ranked.join(picked, [*keys, "k"], "inner").select(*keys, "src", "dst", "weight", "round")
+    return small.unionByName(ranked.join(picked, [*keys, "k"], "inner").select(*keys, "src", "dst", "weight", "round"))
 
 
 def msf_of_entries(entries: DataFrame, keys: Sequence[str] = ("graph",),
                    state_dir: str | None = None) -> DataFrame:
     """Forest of raw entries: loops dropped, missing weight 1, least weight
     per unordered pair."""
-    return minimum_spanning_forest(forest_edges(entries, keys), keys, state_dir)
+    return minimum_spanning_forest(canonicalize(drop_self_loops(unit_or_weight(entries))), keys, state_dir)
 
 
 def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[str],
@@ -314,8 +328,8 @@ def minimum_spanning_forest(edges: DataFrame, keys: Sequence[str] = ("graph",),
                             max_rounds: int = MAX_ROUNDS, task_edges: int = TASK_EDGES) -> DataFrame:
     """The unique minimum spanning forest under the order (weight, src, dst).
 
-    ``edges`` holds one row per unordered pair: keys, ``src`` < ``dst`` and a
-    non-null ``weight`` (see :func:`spanwood.operators.edges.forest_edges`).
+    ``edges`` holds keys, ``src`` < ``dst`` and a non-null ``weight``; of
+    several rows for a pair the lightest counts.
     Returns (keys, src, dst, weight, round) where ``round`` is the 1-based
     contraction round in which the edge was picked. A graph without edges
     has no rows. Raises :class:`RoundLimitExceeded` rather than returning a
