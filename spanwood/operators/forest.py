@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spanwood.operators.contraction import drop_cycles, last_picks, last_roots, whole_forest
+from spanwood.operators.contraction import chunk_roots, drop_cycles, last_picks, last_roots, whole_forest
 from spanwood.operators.edges import canonicalize, drop_self_loops, unit_or_weight
 from spanwood.session import scratch_dir
 
@@ -264,11 +264,10 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     vertices; by default the vertex set is the edge endpoints. Returns
     (keys, vertex, component).
     """
-    pairs = (edges.where(F.col("src") != F.col("dst"))
-             .select(*keys, F.least("src", "dst").alias("a"),
-                     F.greatest("src", "dst").alias("b"))
-             .distinct())
-    live, n_live = mat.save(pairs, "cc-live-0")
+    # Every vertex that a task reads, tied to the least vertex that it is connected with there.
+    near, _ = mat.save(edges.select(*keys, "src", "dst").mapInArrow(
+        chunk_roots(CHUNK_EDGES), f"{GROUP_ID} long, c long, p long"), "cc-near", count=False)
+    live, n_live = mat.save(near.where("c != p").select(*keys, F.col("p").alias("a"), F.col("c").alias("b")).distinct(), "cc-live-0")
     maps: list[DataFrame] = []
     r = 0
     while mat.done(f"cc-live-{r + 1}"):  # written after the round's root map
@@ -302,9 +301,8 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
         composed = (earlier.join(later, [*keys, "p"], "left")
                     .select(*keys, "c", F.coalesce("_final", "p").alias("p")))
     labels = composed.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
-    if vertices is None:
-        vertices = (edges.select(*keys, F.explode(F.array("src", "dst")).alias("vertex"))
-                    .distinct())
+    if vertices is None:  # one without a link is its own root wherever it is read
+        vertices = near.where("c = p").select(*keys, F.col("c").alias("vertex"))
     alone = (vertices.select(*keys, "vertex").distinct()
              .join(labels, [*keys, "vertex"], "left_anti")
              .withColumn("component", F.col("vertex")))

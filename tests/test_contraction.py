@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from spanwood.operators.contraction import drop_cycles
+from spanwood.operators.contraction import chunk_roots, drop_cycles
 
 
 def test_edges_that_close_a_cycle_stay_behind():
@@ -14,3 +14,9 @@ def test_edges_that_close_a_cycle_stay_behind():
 
     assert kept(100) == [(0, 1, 2, 1.0), (0, 2, 3, 2.0), (0, 3, 4, 9.0), (7, 1, 3, 9.0)]
     assert kept(3) == [(0, 1, 2, 1.0), (0, 1, 2, 5.0), (0, 2, 3, 2.0), (0, 3, 4, 9.0), (7, 1, 3, 9.0)]
+
+
+def test_vertices_of_a_chunk_know_their_least_neighbour():
+    edges = pa.RecordBatch.from_arrays([pa.array([0, 0, 0, 1]), pa.array([5, 4, 8, 5]), pa.array([4, 3, 8, 6])], names=["_gid", "src", "dst"])
+    found = {tuple(row.values()) for batch in chunk_roots(10)(iter([edges])) for row in batch.to_pylist()}
+    assert found == {(0, 3, 3), (0, 4, 3), (0, 5, 3), (0, 8, 8), (1, 5, 5), (1, 6, 5)}
