@@ -265,7 +265,8 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     (keys, vertex, component).
     """
     # Every vertex that a task reads, tied to the least vertex that it is connected with there.
-    near, _ = mat.save(edges.select(*keys, "src", "dst").mapInArrow(
+    missing = F.col("src").isNull() | F.col("dst").isNull()
+    near, _ = mat.save(edges.where(~missing).select(*keys, "src", "dst").mapInArrow(
         chunk_roots(CHUNK_EDGES), f"{GROUP_ID} long, c long, p long"), "cc-near", count=False)
     live, n_live = mat.save(near.where("c != p").select(*keys, F.col("p").alias("a"), F.col("c").alias("b")).distinct(), "cc-live-0")
     maps: list[DataFrame] = []
@@ -302,7 +303,8 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
                     .select(*keys, "c", F.coalesce("_final", "p").alias("p")))
     labels = composed.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
     if vertices is None:  # one without a link is its own root wherever it is read
-        vertices = near.where("c = p").select(*keys, F.col("c").alias("vertex"))
+        vertices = near.where("c = p").select(*keys, F.col("c").alias("vertex")).unionByName(
+            edges.where(missing).select(*keys, F.explode(F.array("src", "dst")).alias("vertex")))
     alone = (vertices.select(*keys, "vertex").distinct()
              .join(labels, [*keys, "vertex"], "left_anti")
              .withColumn("component", F.col("vertex")))
