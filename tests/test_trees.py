@@ -8,7 +8,7 @@ import pytest
 from spanwood.operators.edges import forest_edges
 from spanwood.operators.forest import minimum_spanning_forest
 from spanwood.operators.linkage import single_linkage
-from spanwood.operators.rooted import last_on_path, replacements, root_forest
+from spanwood.operators.rooted import last_on_path, replacements, root_forest, sum_to_end
 from spanwood.session import stage
 
 
@@ -90,6 +90,15 @@ def test_rooted_trees_match_a_walk_from_the_root(graphs):
     assert {tuple(row[:2]): list(row[2:]) for row in found} == want and len(found) == len(want)
 
 
+def test_lists_beyond_the_size_of_a_task(spark):
+    rows = [("list", i, i + 1 if i < 39 else None, 1, float(i)) for i in range(40)]
+    rows += [("star", 100 + i, 100 if i else None, 1, 2.0) for i in range(30)]
+    links = spark.createDataFrame(rows, "graph string, id long, next long, steps long, way double")
+    found = {tuple(row) for row in sum_to_end(links, ["steps", "way"], task_links=25).collect()}
+    want = {("list", i, 40 - i, float(sum(range(i, 40)))) for i in range(40)} | {("star", 100 + i, 1 + (i > 0), 2.0 + 2.0 * (i > 0)) for i in range(30)}
+    assert found == want
+
+
 def test_every_forest_edge_has_the_replacement_that_deleting_it_shows(graphs):
     edges, forest, pairs = graphs
     want = {}
