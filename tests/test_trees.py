@@ -99,7 +99,8 @@ def test_lists_beyond_the_size_of_a_task(spark):
     assert found == want
 
 
-def test_every_forest_edge_has_the_replacement_that_deleting_it_shows(graphs):
+@pytest.mark.parametrize("task_edges", [1 << 21, 20])
+def test_every_forest_edge_has_the_replacement_that_deleting_it_shows(graphs, task_edges):
     edges, forest, pairs = graphs
     want = {}
     for graph, all_edges in pairs.items():
@@ -107,7 +108,7 @@ def test_every_forest_edge_has_the_replacement_that_deleting_it_shows(graphs):
         for w, a, b in tree:
             new = set(kruskal(all_edges, skip=(a, b))) - tree
             want[graph, a, b] = (w, new.pop() if new else None)
-    found = {(r["graph"], r["src"], r["dst"]): (r["weight"], r["new"] and tuple(r["new"])) for r in replacements(edges, forest).collect()}
+    found = {(r["graph"], r["src"], r["dst"]): (r["weight"], r["new"] and tuple(r["new"])) for r in replacements(edges, forest, task_edges=task_edges).collect()}
     assert found == want
 
 
