@@ -112,9 +112,10 @@ def test_every_forest_edge_has_the_replacement_that_deleting_it_shows(graphs, ta
     assert found == want
 
 
-def test_rivals_prove_the_forest_minimal(graphs):
+@pytest.mark.parametrize("task_edges", [1 << 21, 20])
+def test_rivals_prove_the_forest_minimal(graphs, task_edges):
     edges, forest, pairs = graphs
-    found = {(r["graph"], *r["edge"]): tuple(r["rival"]) for r in last_on_path(edges, forest).collect()}
+    found = {(r["graph"], *r["edge"]): tuple(r["rival"]) for r in last_on_path(edges, forest, task_edges=task_edges).collect()}
     want = {}
     for graph, all_edges in pairs.items():
         tree = kruskal(all_edges)
@@ -126,6 +127,12 @@ def test_rivals_prove_the_forest_minimal(graphs):
     assert found == want and all(edge[1:] > rival for edge, rival in found.items())
 
 
+def test_edges_at_no_cost_show_a_plain_zero(spark):
+    edges = spark.createDataFrame([("g", 1, 2, -1.0), ("g", 2, 3, -2.0), ("g", 1, 3, -0.0)], "graph string, src long, dst long, weight double")
+    found = last_on_path(edges, edges.where("weight < 0")).collect()
+    assert [(str(r["edge"]["weight"]), tuple(r["rival"])) for r in found] == [("0.0", (-1.0, 1, 2))]
+
+
 def test_no_edges(spark):
     none = spark.createDataFrame([], "graph string, src long, dst long, weight double")
     assert single_linkage(none).count() == root_forest(none).count() == replacements(none, none).count() == 0
