@@ -49,13 +49,25 @@ def contract(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarr
 def _vertices(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Graph and id of each vertex in order, and the edges' ends as places in that list."""
     graph, a, b = (edges[name].to_numpy() for name in edges.column_names[:3])
-    graphs, ids = np.r_[graph, graph], np.r_[a, b]
-    order = np.lexsort((ids, graphs))
-    graphs, ids = graphs[order], ids[order]
-    new = np.r_[True, (graphs[1:] != graphs[:-1]) | (ids[1:] != ids[:-1])]
+    known = np.unique(graph[np.r_[True, graph[1:] != graph[:-1]]])
+    ids = np.r_[a, b]
+    low = int(ids.min())
+    span = int(ids.max()) - low + 1
+    if len(known) * span < 1 << 63:  # graph and id as one number, which sorts faster
+        number = ids - low
+        if len(known) > 1:
+            number += np.tile(np.searchsorted(known, graph) * span, 2)
+        order = np.argsort(number)
+        number = number[order]
+        new = np.r_[True, number[1:] != number[:-1]]
+    else:
+        graphs = np.r_[graph, graph]
+        order = np.lexsort((ids, graphs))
+        new = np.r_[True, (np.diff(graphs[order]) != 0) | (ids[order[1:]] != ids[order[:-1]])]
     place = np.empty(len(order), np.int64)
     place[order] = np.cumsum(new) - 1
-    return graphs[new], ids[new], place[:len(a)], place[len(a):]
+    first = order[new]
+    return graph[first % len(graph)], ids[first], place[:len(a)], place[len(a):]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -120,3 +132,8 @@ def last_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graphs, ids, a, b = _vertices(edges)
         _, root = contract(a, b, len(ids))
         yield pa.RecordBatch.from_arrays([graphs, ids, ids[root]], names=[edges.column_names[0], "c", "p"])
+
+
+def whole_roots(edges: pa.Table) -> pa.Table:
+    """As ``last_roots``, for all edges of a graph."""
+    return pa.Table.from_batches(last_roots(iter(edges.to_batches())))

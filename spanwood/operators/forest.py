@@ -26,8 +26,10 @@ Every step's table is written as parquet under the shared checkpoint folder
 executor only recomputes one step. Component maps are broadcast only
 when their row count, measured on the materialising job, is below
 ``broadcast_rows``; otherwise the joins shuffle and AQE splits skewed keys.
-Nothing is collected to the driver except counts. Once at most ``task_edges``
-live edges are left, one job does all remaining rounds inside its tasks.
+Nothing is collected to the driver except counts. Graphs of up to
+``GRAPH_SHARE * task_edges`` rows need no rounds: each is finished inside a
+task. Once at most ``task_edges`` live edges of the larger graphs are left, one
+job does all remaining rounds inside its tasks.
 """
 
 from __future__ import annotations
@@ -41,18 +43,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spanwood.operators.contraction import chunk_roots, drop_cycles, last_picks, last_roots, whole_forest
+from spanwood.operators.contraction import chunk_roots, drop_cycles, last_picks, last_roots, whole_forest, whole_roots
 from spanwood.operators.edges import canonicalize, drop_self_loops, unit_or_weight
 from spanwood.session import scratch_dir
 
 MAX_ROUNDS = 64
 BROADCAST_ROWS = 1_000_000
 TASK_EDGES = 1 << 18  # so many edges, of 32 bytes each, fit into any task
-GRAPH_SHARE = 4  # a graph of so many times task_edges is finished as a whole
+GRAPH_SHARE = 4  # a graph of up to so many times task_edges is finished as a whole
 CHUNK_EDGES = 1 << 19  # edges that a task reduces at a time before the first round
 
 
 GROUP_ID = "_gid"
+ROOTS = f"{GROUP_ID} long, c long, p long"
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -205,7 +208,8 @@ def _forest_core(edges: DataFrame, keys: list[str], mat: Materializer,
     # A graph that fits into a task needs one shuffle; only larger ones take part in the rounds below.
     large = reduced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GRAPH_SHARE * task_edges).select(*keys)
     large, n_large = mat.save(large, "large-graphs")
-    small, _ = mat.save(reduced.join(large, keys, "left_anti").groupBy(*keys).applyInArrow(
+    whole = reduced.join(large, keys, "left_anti") if n_large else reduced
+    small, _ = mat.save(whole.groupBy(*keys).applyInArrow(
         whole_forest, StructType([*reduced.schema, StructField("round", IntegerType())])), "small-forests", count=False)
     if not n_large:
         return small
@@ -264,10 +268,34 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
     vertices; by default the vertex set is the edge endpoints. Returns
     (keys, vertex, component).
     """
-    # Every vertex that a task reads, tied to the least vertex that it is connected with there.
-    missing = F.col("src").isNull() | F.col("dst").isNull()
-    near, _ = mat.save(edges.where(~missing).select(*keys, "src", "dst").mapInArrow(
-        chunk_roots(CHUNK_EDGES), f"{GROUP_ID} long, c long, p long"), "cc-near", count=False)
+    # Every vertex that a task reads, tied to the least vertex that it is connected with there. Without its other end an edge is a loop.
+    ends = edges.select(*keys, F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst")).where("src is not null")
+    near, _ = mat.save(ends.mapInArrow(chunk_roots(CHUNK_EDGES), ROOTS), "cc-near", count=False)
+    if vertices is not None:  # those that have only loops are not asked for
+        near = near.where("c != p")
+    # A graph that fits into a task needs one shuffle; only larger ones take part in the rounds below.
+    large = near.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GRAPH_SHARE * task_edges).select(*keys)
+    large, n_large = mat.save(large, "cc-large-graphs")
+    whole = near.join(large, keys, "left_anti") if n_large else near
+    labels, _ = mat.save(whole.groupBy(*keys).applyInArrow(whole_roots, ROOTS), "cc-small", count=False)
+    labels = labels.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
+    if n_large:
+        labels = labels.unionByName(_label_large(near.join(large, keys, "left_semi"), keys, mat, broadcast_rows, max_rounds, task_edges))
+    if vertices is None:  # a missing end counts as one vertex without links
+        missing = edges.where(F.col("src").isNull() | F.col("dst").isNull()).select(*keys).distinct()
+        return labels.unionByName(missing.withColumns({name: F.lit(None).cast("long") for name in ("vertex", "component")}))
+    return labels.unionByName(_alone(vertices, labels, keys))
+
+
+def _alone(vertices: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
+    """The vertices that have no label yet, each as its own component."""
+    return (vertices.select(*keys, "vertex").distinct().join(labels, [*keys, "vertex"], "left_anti")
+            .withColumn("component", F.col("vertex")))
+
+
+def _label_large(near: DataFrame, keys: list[str], mat: Materializer, broadcast_rows: int, max_rounds: int,
+                 task_edges: int) -> DataFrame:
+    """Labels (keys, vertex, component) of all vertices ``c`` that are tied to vertices ``p``, in rounds."""
     live, n_live = mat.save(near.where("c != p").select(*keys, F.col("p").alias("a"), F.col("c").alias("b")).distinct(), "cc-live-0")
     maps: list[DataFrame] = []
     r = 0
@@ -292,7 +320,7 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
         nxt = _relabel(live, roots, keys, bound, broadcast_rows).distinct()
         live, n_live = mat.save(nxt, f"cc-live-{r}")
     if n_live or not maps:
-        last = live.select(*keys, "a", "b").repartition(*keys).mapInArrow(last_roots, f"{GROUP_ID} long, c long, p long")
+        last = live.select(*keys, "a", "b").repartition(*keys).mapInArrow(last_roots, ROOTS)
         maps.append(mat.save(last, "cc-map-last", count=False, reuse=False)[0])
     # Compose the root maps from the last one backwards; the first map then
     # covers every vertex that has a loop-free edge.
@@ -302,13 +330,8 @@ def _components_core(edges: DataFrame, vertices: DataFrame | None, keys: list[st
         composed = (earlier.join(later, [*keys, "p"], "left")
                     .select(*keys, "c", F.coalesce("_final", "p").alias("p")))
     labels = composed.select(*keys, F.col("c").alias("vertex"), F.col("p").alias("component"))
-    if vertices is None:  # one without a link is its own root wherever it is read
-        vertices = near.where("c = p").select(*keys, F.col("c").alias("vertex")).unionByName(
-            edges.where(missing).select(*keys, F.explode(F.array("src", "dst")).alias("vertex")))
-    alone = (vertices.select(*keys, "vertex").distinct()
-             .join(labels, [*keys, "vertex"], "left_anti")
-             .withColumn("component", F.col("vertex")))
-    return labels.unionByName(alone)
+    # one without a link is its own root wherever it is read
+    return labels.unionByName(_alone(near.where("c = p").select(*keys, F.col("c").alias("vertex")), labels, keys))
 
 
 def _group_ids(frames: list[DataFrame], keys: list[str], mat: Materializer) -> DataFrame:

@@ -49,3 +49,16 @@ def test_stopped_run_resumes_and_other_edges_start_anew(spark, scratch):
     assert labels(pairs, task_edges=0) == {1: 1, 2: 1, 3: 1, 5: 1, 7: 7, 8: 7}
     assert len(list(Path(scratch).glob("*/cc-roots-1-1/*/_SUCCESS"))) == 1
     assert labels([*pairs, (5, 7)]) == dict.fromkeys([1, 2, 3, 5, 7, 8], 1)
+
+
+def test_graphs_that_fit_into_a_task_need_no_rounds(spark):
+    rows = [(f"g{g}", i, i + 1) for g in range(6) for i in range(20)]
+    edges = spark.createDataFrame(rows, "graph string, src bigint, dst bigint")
+    found = connected_components(edges, max_rounds=0, task_edges=10).collect()
+    assert sorted(map(tuple, found)) == [(f"g{g}", v, 0) for g in range(6) for v in range(21)]
+
+
+def test_missing_end_is_a_vertex_of_its_own(spark):
+    edges = spark.createDataFrame([("g", 4, None), ("g", 2, 3), ("g", None, 3)], "graph string, src bigint, dst bigint")
+    found = {(r.vertex, r.component) for r in connected_components(edges).collect()}
+    assert found == {(None, None), (2, 2), (3, 2), (4, 4)}
