@@ -49,7 +49,7 @@ from spanwood.session import scratch_dir
 
 MAX_ROUNDS = 64
 BROADCAST_ROWS = 1_000_000
-TASK_EDGES = 1 << 18  # so many edges, of 32 bytes each, fit into any task
+TASK_EDGES = 1 << 20  # so many edges, of 32 bytes each, fit into any task
 GRAPH_SHARE = 4  # a graph of up to so many times task_edges is finished as a whole
 CHUNK_EDGES = 1 << 19  # edges that a task reduces at a time before the first round
 

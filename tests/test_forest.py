@@ -141,3 +141,8 @@ def test_plan_has_no_python_evaluation(spark):
     plan = minimum_spanning_forest(forest_edges(df))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_graph_of_a_million_edges_needs_no_rounds(spark):
+    path = spark.range(1_100_000).selectExpr("'g' AS graph", "id AS src", "id + 1 AS dst", "double(id % 7) AS weight")
+    assert minimum_spanning_forest(path, max_rounds=0).count() == 1_100_000
