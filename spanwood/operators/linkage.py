@@ -20,7 +20,7 @@ from spanwood.functions.numbering import number_rows
 from spanwood.operators.forest import connected_components
 from spanwood.session import stage
 
-TASK_EDGES = 1 << 18
+TASK_EDGES = 1 << 20
 
 
 def _join_in_order(frame: pd.DataFrame) -> pd.DataFrame:
@@ -36,19 +36,21 @@ def _join_in_order(frame: pd.DataFrame) -> pd.DataFrame:
             x = root[x]
         return x
 
-    found = []
+    lows, highs, low_sizes, high_sizes = found = [], [], [], []
     for x, y in zip(codes[:len(frame)].tolist(), codes[len(frame):].tolist()):
         x, y = find(x), find(y)
         if labels[x] > labels[y]:
             x, y = y, x
-        found.append((labels[x], labels[y], sizes[x], sizes[y]))
+        lows.append(labels[x])
+        highs.append(labels[y])
+        low_sizes.append(sizes[x])
+        high_sizes.append(sizes[y])
         # The larger cluster stays the root, so that chains stay short; the smaller label goes with it.
         low, total = labels[x], sizes[x] + sizes[y]
         if sizes[x] < sizes[y]:
             x, y = y, x
         root[y], labels[x], sizes[x] = x, low, total
-    frame[["low", "high", "low_size", "high_size"]] = found
-    return frame
+    return frame.assign(**dict(zip(("low", "high", "low_size", "high_size"), found)))
 
 
 def single_linkage(forest: DataFrame, keys: Sequence[str] = ("graph",), task_edges: int = TASK_EDGES) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from spanwood.operators.edges import forest_edges
 from spanwood.operators.forest import minimum_spanning_forest
+from spanwood.operators import linkage
 from spanwood.operators.linkage import single_linkage
 from spanwood.operators.rooted import last_on_path, replacements, root_forest, sum_to_end
 from spanwood.session import stage
@@ -137,3 +138,10 @@ def test_no_edges(spark):
     none = spark.createDataFrame([], "graph string, src long, dst long, weight double")
     assert single_linkage(none).count() == root_forest(none).count() == replacements(none, none).count() == 0
     assert last_on_path(none, none).count() == 0
+
+
+def test_hierarchy_of_a_long_path_is_built_in_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "connected_components", None)
+    path = spark.range(300_000).selectExpr("'g' AS graph", "id AS src", "id + 1 AS dst", "1.0D AS weight")
+    last = single_linkage(path).where("step = 300000").first()
+    assert (last["low"], last["high"], last["low_size"], last["high_size"]) == (0, 300_000, 300_000, 1)
