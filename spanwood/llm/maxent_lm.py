@@ -32,6 +32,7 @@ CLASSES, FEATURE_ROWS, FEATURES = 32, 8192, 3  # each class has as many groups a
 GROUPS = CLASSES * CLASSES
 END = np.uint64(0)  # code and class of the end of a text; it is alone in its class
 STEP_CHOICES = 4096
+SHORT_RUN = 6  # rows of the weight table that are this often in a step are added up together
 RANGE_BYTES = 48 << 20  # of text for each range of word hashes
 WEIGHT_PARTS = 64
 TASKS_AVERAGED = 1024  # by one task at a time
@@ -74,9 +75,9 @@ def _tokens(part) -> Tokens:
 
 
 def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    margin = weights[features[:, 0]]
+    margin = weights.take(features[:, 0], 0)
     for i in range(1, FEATURES + 1):
-        margin += weights[features[:, i]]
+        margin += weights.take(features[:, i], 0)
     margin -= margin.max(1, keepdims=True)
     np.exp(margin, out=margin)
     margin /= margin.sum(1, keepdims=True)
@@ -92,9 +93,31 @@ def _take_steps(weights: np.ndarray, past: np.ndarray, tokens: Tokens, rate: flo
         order = np.argsort(features, axis=None)
         rows = features.ravel()[order]
         first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        total, rows = np.add.reduceat(slope[order // (FEATURES + 1)], first), rows[first]
-        past[rows] += total**2
-        weights[rows] -= rate * total / np.sqrt(past[rows] + 1)
+        total, rows = _add_runs(slope, order // (FEATURES + 1), first), rows[first]
+        seen = past.take(rows, 0)
+        seen += total**2
+        past[rows] = seen
+        seen += 1
+        total *= rate
+        total /= np.sqrt(seen, out=seen)
+        weights[rows] = weights.take(rows, 0) - total
+
+
+def _add_runs(values: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``at`` of ``values``, from each place in ``first`` to the next.
+
+    Most runs are short: their rows are added place by place, and only long runs one by one.
+    """
+    total, length = values.take(at[first], 0), np.diff(np.r_[first, len(at)])
+    short = np.flatnonzero((length > 1) & (length <= SHORT_RUN))
+    rest = values.take(at[first[short] + 1], 0)
+    for place in range(2, SHORT_RUN):
+        longer = np.flatnonzero(length[short] > place)
+        rest[longer] += values.take(at[first[short[longer]] + place], 0)
+    total[short] += rest
+    for run in np.flatnonzero(length > SHORT_RUN):
+        total[run] = np.add.reduceat(values.take(at[first[run]:first[run] + length[run]], 0), [0])[0]
+    return total
 
 
 def _log_chances(weights: np.ndarray, tokens: Tokens) -> np.ndarray:

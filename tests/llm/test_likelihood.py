@@ -2,9 +2,10 @@
 
 from math import log10
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from spanwood.llm.maxent_lm import score_texts
+from spanwood.llm.maxent_lm import SHORT_RUN, _add_runs, score_texts
 
 
 def test_batches_with_equal_ids_keep_their_own_sums(spark):
@@ -31,3 +32,10 @@ def test_chances_of_all_texts_of_one_word_stay_below_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = score_texts(docs, F.col("doc_id") >= 100_000).where("held_out").collect()
     assert 0.5 < sum(10 ** row["score"] for row in found) <= 1
+
+
+def test_runs_of_any_length_are_added_up():
+    lengths = [1, 2, SHORT_RUN, SHORT_RUN + 1, 40, 1]
+    first, at = np.cumsum([0, *lengths[:-1]]), np.arange(sum(lengths))[::-1]
+    values = np.arange(3 * len(at)).reshape(-1, 3)
+    assert (_add_runs(values, at, first) == np.add.reduceat(values[at], first)).all()
