@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 MARK = "▁"  # stands for a space
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 18  # text encoded at a time; its tokens take far more memory than the text
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -142,7 +142,7 @@ def _loaded(tokenizer: str, threads: int) -> Tokenizer:
     return Tokenizer.from_str(tokenizer)
 
 
-def _portions(texts: list[str], most: int = BATCH_BYTES) -> Iterator[list[str]]:
+def _portions(texts: Iterable[str], most: int = BATCH_BYTES) -> Iterator[list[str]]:
     """Whole texts in runs of about ``most`` characters."""
     run, size = [], 0
     for text in texts:
@@ -175,7 +175,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "do
         tokenizer = _loaded(ready, threads)
         for batch in batches:
             at = 0
-            for run in _portions([text or "" for text in batch["text"].to_pylist()]):
+            for run in _portions(text.as_py() or "" for text in batch["text"]):
                 ids = _encode(tokenizer, start, run)
                 decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
