@@ -109,6 +109,23 @@ def chunk_roots(rows: int):
     return reduce
 
 
+def first_per_vertex(rows: int):
+    """For each vertex of a chunk of edges (keys, src, dst, weight), its first edge in the chunk by (weight, src, dst)."""
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for edges in _chunks(batches, rows):
+            edges = edges.sort_by([(name, "ascending") for name in ("weight", "src", "dst")])
+            graph = np.zeros(len(edges), np.int64)
+            for key in edges.column_names[:-3]:
+                coded = edges[key].combine_chunks().dictionary_encode(null_encoding="encode")
+                graph = graph * len(coded.dictionary) + coded.indices.to_numpy()
+            _, ids, a, b = _vertices(pa.table({"graph": graph, "src": edges["src"], "dst": edges["dst"]}))
+            first = np.full(len(ids), len(edges))
+            for side in (a, b):
+                np.minimum.at(first, side, np.arange(len(edges)))
+            yield from edges.take(first).append_column("vertex", pa.array(ids)).to_batches()
+    return reduce
+
+
 def last_picks(after_round: int):
     """Picked edges (graph, k, round) of all edges (graph, a, b, k) of a task; ``k`` is their order."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,15 +11,24 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from spanwood.operators.contraction import first_per_vertex
 from spanwood.operators.edges import block_of
 
+CHUNK_EDGES = 1 << 19  # edges of which a task keeps the lightest per vertex at a time
+
 
 def lightest_edge_per_vertex(edges: DataFrame, keys: Sequence[str] = ("graph",)) -> DataFrame:
-    """Each vertex's least incident edge; ``edges`` is one row per pair src < dst."""
+    """Each vertex's least incident edge; ``edges`` has src < dst, and of several rows for a pair the lightest counts.
+
+    Tasks first keep one edge per vertex of each chunk that they read, so
+    neither the sort nor the shuffle of the aggregate sees all edges twice.
+    """
     keys = list(keys)
-    ends = F.array(F.struct(F.col("src").alias("vertex")), F.struct(F.col("dst").alias("vertex")))
-    return (edges.select(*keys, F.inline(ends), "src", "dst", "weight")
+    edges = edges.select(*keys, "src", "dst", "weight")
+    schema = StructType([*edges.schema, StructField("vertex", LongType())])
+    return (edges.mapInArrow(first_per_vertex(CHUNK_EDGES), schema)
             .groupBy(*keys, "vertex")
             .agg(F.min(F.struct("weight", "src", "dst")).alias("m"))
             .select(*keys, "vertex", "m.src", "m.dst", "m.weight"))

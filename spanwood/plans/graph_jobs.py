@@ -314,7 +314,8 @@ def threshold_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lightest_edge_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's least incident edge."""
-    return G.lightest_edge_per_vertex(E.forest_edges(graph_entries(spark, data_dir))).select(
+    pairs = E.canonicalize(E.drop_self_loops(E.unit_or_weight(graph_entries(spark, data_dir))))
+    return G.lightest_edge_per_vertex(pairs).select(
         "graph", "vertex", "src", "dst", "weight")
 
 
